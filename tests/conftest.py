@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from wardscreen.session import build_session
+from wardscreen.session import build_session, ship_package
 
 TABLES = ["patients", "chartevents", "prescriptions", "transfers", "bedside_vitals", "videos", "frames",
           "detections", "object_classes", "utterances", "model_responses", "upload_archives"]
@@ -26,13 +26,10 @@ def sf_dir(sf: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[4]", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "4g",
-                                   "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024)})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
+                            extra={"spark.driver.memory": "4g", "spark.checkpoint.dir": folder})
+    ship_package(session)
     yield session
     session.stop()
 

@@ -43,39 +43,46 @@ def lag_in_order(df: DataFrame, partition_cols: Sequence[str], order: Sequence[C
 
     ``order`` is ascending with nulls last and must be a total order within a partition; ``bucket``
     must never decrease along it. The first row of a partition gets nulls.
+
+    Rows after the first of their bucket take the lag inside the bucket. Only the edge rows of
+    each bucket (its first and last) go through a second window across buckets, which therefore
+    sees at most two rows per bucket; the two parts are unioned, with no join.
     """
     parts = list(partition_cols)
     d = df.withColumn(_BUCKET, bucket).withColumn("_seg_key", _sort_key(order))
     w = Window.partitionBy(*parts, _BUCKET).orderBy("_seg_key")
-    d = d.withColumn("_seg_rn", F.row_number().over(w))
+    size = Window.partitionBy(*parts, _BUCKET)
+    d = d.withColumn("_seg_rn", F.row_number().over(w)).withColumn("_seg_n", F.count(F.lit(1)).over(size))
+    inner = d
     for v in value_cols:
-        d = d.withColumn(prefix + v, F.lag(v).over(w))
-
-    last = (d.groupBy(*parts, _BUCKET)
-            .agg(F.max_by(F.struct(*[F.col(v) for v in value_cols]), F.col("_seg_key")).alias("_seg_last")))
-    wb = Window.partitionBy(*parts).orderBy(_BUCKET)
-    carry = last.select(*parts, _BUCKET, F.lag("_seg_last").over(wb).alias("_seg_carry"))
+        inner = inner.withColumn(prefix + v, F.lag(v).over(w))
+    inner = inner.where(F.col("_seg_rn") > 1)
 
-    d = _null_safe_join(d, carry, parts + [_BUCKET])
-    first = F.col("_seg_rn") == 1
-    d = d.withColumns({prefix + v: F.when(first, F.col("_seg_carry")[v]).otherwise(F.col(prefix + v))
-                       for v in value_cols})
-    return d.drop(_BUCKET, "_seg_key", "_seg_rn", "_seg_carry")
+    edges = d.where((F.col("_seg_rn") == 1) | (F.col("_seg_rn") == F.col("_seg_n")))
+    across = Window.partitionBy(*parts).orderBy(_BUCKET, "_seg_key")
+    for v in value_cols:
+        edges = edges.withColumn(prefix + v, F.lag(v).over(across))
+    edges = edges.where(F.col("_seg_rn") == 1)
+    out = inner.unionByName(edges)
+    return out.drop(_BUCKET, "_seg_key", "_seg_rn", "_seg_n")
 
 
 def number_in_order(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column],
                     bucket: Column, name: str) -> DataFrame:
-    """Add ``name`` = 1, 2, ... along ``order`` within each partition (a skew-safe row_number)."""
+    """Add ``name`` = 1, 2, ... along ``order`` within each partition (a skew-safe row_number).
+
+    The last row of each bucket carries the bucket's size; a running sum over those rows (one
+    per bucket) gives each bucket's offset, which is joined back on (partition, bucket).
+    """
     parts = list(partition_cols)
     d = df.withColumn(_BUCKET, bucket).withColumn("_seg_key", _sort_key(order))
     w = Window.partitionBy(*parts, _BUCKET).orderBy("_seg_key")
-    d = d.withColumn("_seg_rn", F.row_number().over(w))
+    size = Window.partitionBy(*parts, _BUCKET)
+    d = d.withColumn("_seg_rn", F.row_number().over(w)).withColumn("_seg_n", F.count(F.lit(1)).over(size))
 
-    counts = d.groupBy(*parts, _BUCKET).agg(F.count(F.lit(1)).alias("_seg_n"))
-    wb = (Window.partitionBy(*parts).orderBy(_BUCKET)
-          .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(*parts, _BUCKET,
-                            F.coalesce(F.sum("_seg_n").over(wb), F.lit(0)).alias("_seg_off"))
+    lasts = d.where(F.col("_seg_rn") == F.col("_seg_n")).select(*parts, _BUCKET, "_seg_n")
+    before = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = lasts.select(*parts, _BUCKET, F.coalesce(F.sum("_seg_n").over(before), F.lit(0)).alias("_seg_off"))
     d = _null_safe_join(d, offsets, parts + [_BUCKET])
     d = d.withColumn(name, (F.col("_seg_off") + F.col("_seg_rn")).cast("int"))
-    return d.drop(_BUCKET, "_seg_key", "_seg_rn", "_seg_off")
+    return d.drop(_BUCKET, "_seg_key", "_seg_rn", "_seg_n", "_seg_off")

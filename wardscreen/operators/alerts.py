@@ -120,7 +120,8 @@ def model_alerts(scores: DataFrame, high_cut: float = HIGH_SCORE_CUT) -> DataFra
         F.when(F.col("score") < high_cut, F.lit("high")).otherwise(F.lit("medium")).alias("severity"),
         "score",
         F.concat(F.lit("Anomalous "), F.col("domain"), F.lit(" pattern")).alias("title"),
-        F.lit("The anomaly model scored this record below its boundary").alias("message"))
+        F.lit("The anomaly model scored this record below its boundary").alias("message"),
+        *([F.col("order_time")] if "order_time" in scores.columns else []))
 
 
 def rule_alert_rows(vitals: DataFrame | None, prescriptions: DataFrame | None,

@@ -50,6 +50,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, digits: int):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

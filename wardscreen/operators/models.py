@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from wardscreen.functions.quantiles import approx_quantiles, exact_quantiles
 from wardscreen.operators import prescriptions as rx, transfers as tr, vitals
 from wardscreen.operators.forest import Forest, grow_trees
+from wardscreen.session import ship_package
 
 DOMAINS = ["vital_signs", "prescriptions", "transfers"]
 DOMAIN_FEATURES = {
@@ -117,6 +118,7 @@ def training_medians(sets: dict[str, DataFrame], approximate: bool = False) -> D
 # ---------------------------------------------------------------- fitting
 
 def _grow(spark: SparkSession, pool: np.ndarray, sample_size: int, trees: int, seed: int) -> list[tuple]:
+    ship_package(spark)
     pool_bc = spark.sparkContext.broadcast(pool)
     schema = ("tree_id int, node_id int, feature int, split double, left int, right int, size long, "
               "value double")
@@ -207,6 +209,7 @@ def score_matrix(matrix: DataFrame, models: dict[str, DomainModel], id_cols: lis
     the models broadcast; rows of a domain without a model give no output.
     """
     spark = matrix.sparkSession
+    ship_package(spark)
     payload = {d: (np.array(m.positions, dtype=int), np.array(m.medians), np.array(m.means),
                    np.array(m.scales), m.forest()) for d, m in models.items()}
     bc = spark.sparkContext.broadcast(payload)

@@ -65,12 +65,17 @@ def ship_package(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). The jobs never
-    fall back to a machine-local folder: a deployment must name a shared location.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Only a local-mode
+    session, whose tasks all run on one machine, falls back to a fresh local folder; on a cluster
+    the setting must name a shared location.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session is its own cluster: a fresh local folder is shared by all tasks.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder such as an object-store prefix")

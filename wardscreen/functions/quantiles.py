@@ -8,6 +8,9 @@ sub-range holding the rank becomes the next range, bounded by its actual smalles
 value. Once a range holds at most ``local_limit`` rows, or a single value, a window over just
 those rows picks the exact value. Only histograms and the final values reach the driver.
 
+The values are read several times, so they are cached (memory, then disk) for the duration of
+the call; a lost cached block is recomputed from its lineage.
+
 Quantile ``p`` of ``n`` values is ``v[f] + (h - f) * (v[f + 1] - v[f])`` with ``h = (n - 1) p``
 and ``f = floor(h)``, the default of NumPy and pandas and DuckDB's ``quantile_cont``.
 """
@@ -20,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 MAX_PASSES = 16
 
@@ -40,7 +44,15 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, pr
     spark = df.sparkSession
     group_cols = list(group_cols)
     vals = (df.select(*group_cols, F.col(value_col).cast("double").alias("_v"))
-            .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
+            .where(F.col("_v").isNotNull() & ~F.isnan("_v"))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _exact_quantiles(spark, vals, group_cols, probs, local_limit, buckets)
+    finally:
+        vals.unpersist()
+
+
+def _exact_quantiles(spark: SparkSession, vals: DataFrame, group_cols: list[str], probs: Sequence[float],
+                     local_limit: int, buckets: int) -> DataFrame:
     group_types = [vals.schema[c].dataType for c in group_cols]
     stats = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"),
                                           F.max("_v").alias("_max")).collect()

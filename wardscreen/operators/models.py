@@ -194,6 +194,8 @@ def fit_models(sets: dict[str, DataFrame], version: str = MODEL_VERSION, seed: i
     raw = raw_parts[0]
     for p in raw_parts[1:]:
         raw = raw.unionByName(p)
+    # Scored once: the quantile search reads the scores several times.
+    raw = _stage(raw, staging and os.path.join(staging, "training_scores"))
     offsets = exact_quantiles(raw, ["domain"], "raw_score", [contamination]).collect()
     for r in offsets:
         models[r.domain].offset = float(r.quantile)

@@ -103,3 +103,65 @@ def test_ingest_outcomes(spark, tmp_path):
         spark.createDataFrame([("k", book)], "patient_key string, content binary")))))
     assert [(a.alert_seq, a.rule_id) for a in alerts.orderBy("alert_seq").collect()] == [
         (1, "heart_rate"), (2, "spo2"), (3, "frequent_transfers"), (4, "icu_passage")]
+
+
+def _small_models(spark):
+    """Models fitted on a made-up cohort: a normal cloud per domain."""
+    import datetime as dt
+
+    import numpy as np
+
+    from wardscreen.operators import models as m
+
+    rng = np.random.default_rng(5)
+    base = dt.datetime(2150, 1, 1)
+    keys = {"vital_signs": (lambda i: (i, i, i, base + dt.timedelta(minutes=i)),
+                            "subject_id long, hadm_id long, stay_id long, charttime timestamp_ntz"),
+            "prescriptions": (lambda i: (i, i, (base + dt.timedelta(days=i)).date()),
+                              "subject_id long, hadm_id long, day date"),
+            "transfers": (lambda i: (i, i), "subject_id long, hadm_id long")}
+    sets = {}
+    for d, (key_of, key_schema) in keys.items():
+        feats = m.DOMAIN_FEATURES[d]
+        x = np.abs(rng.normal(loc=3.0, size=(300, len(feats))))
+        sets[d] = spark.createDataFrame([(*key_of(i), *map(float, x[i])) for i in range(300)],
+                                        key_schema + ", " + ", ".join(f"{f} double" for f in feats))
+    return m.fit_models(sets, trees=10)
+
+
+def test_workbook_report_matches_rules_and_brute_force_scores(spark):
+    import numpy as np
+
+    from wardscreen.operators import models as m
+
+    models = _small_models(spark)
+    transfers = [["careunit", "intime", "outtime"],
+                 ["MICU", "2150-01-01 08:00:00", "2150-01-01 10:00:00"],
+                 ["Medicine", "2150-01-01 10:00:00", "2150-01-02 10:00:00"],
+                 ["MICU", "2150-01-02 10:00:00", None],
+                 [None, "2150-01-03 10:00:00", "2150-01-03 09:00:00"]]
+    book = workbook({"vitals": [["charttime", "heart_rate", "spo2"], ["2150-01-01 08:00:00", "130", "85"],
+                                ["2150-01-01 09:00:00", "80", "nan"]],
+                     "transfers": transfers})
+    empty = workbook({"notes": [["a"]]})
+    books = spark.createDataFrame([("k1", book), ("k2", empty)], "patient_key string, content binary")
+    cleaned = wb.record_cleaning(wb.workbook_rows(wb.workbook_reads(books)))
+    patients = spark.createDataFrame([("k1",), ("k2",)], "patient_key string")
+    report = {r.patient_key: r for r in uploads.workbook_report(cleaned, patients, models).collect()}
+
+    assert set(report) == {"k1", "k2"}
+    assert report["k2"].alert_count == 0 and report["k2"].transfers_class == "missing"
+    rules = [(a.alert_seq, a.rule_id) for a in uploads.workbook_alerts(cleaned).orderBy("alert_seq").collect()]
+    got_rules = [(a.alert_seq, a.rule_id) for a in report["k1"].alerts if a.rule_id != "model"]
+    assert got_rules == rules
+    assert [a.alert_seq for a in report["k1"].alerts] == list(range(1, report["k1"].alert_count + 1))
+
+    # Transfer features by hand: four stays of 2 h, 24 h, open (0 h) and negative (0 h).
+    hours = [2.0, 24.0, 0.0, 0.0]
+    features = [4, 2, sum(hours), sum(hours) / 4, min(hours), 2, 1]
+    model = models["transfers"]
+    x = np.array([features], dtype=float)[:, model.positions]
+    x = (x - np.array(model.means)) / np.array(model.scales)
+    expected = float(model.forest().raw_scores(x)[0]) - model.offset
+    assert report["k1"].transfers_score == pytest.approx(expected, abs=1e-12)
+    assert report["k1"].transfers_class == ("anomalous" if expected < 0 else "normal")

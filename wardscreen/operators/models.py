@@ -248,7 +248,10 @@ def label_scores(raw: DataFrame, models: dict[str, DomainModel]) -> DataFrame:
 
 def scoring_matrix(bedside_vitals: DataFrame | None, prescriptions: DataFrame | None,
                    transfers: DataFrame | None) -> DataFrame:
-    """The aligned scoring matrix with ``order_time`` (reading time for vitals, else null)."""
+    """The aligned scoring matrix with ``order_time`` (reading time for vitals, else null).
+
+    ``patient_id`` keeps the input's key type; all three inputs must share it.
+    """
     parts = []
     if bedside_vitals is not None:
         parts.append(("vital_signs", vitals.patient_vital_features(bedside_vitals)
@@ -266,8 +269,11 @@ def scoring_matrix(bedside_vitals: DataFrame | None, prescriptions: DataFrame |
         feats = DOMAIN_FEATURES[domain]
         cols = [F.col(f).cast("double").alias(MATRIX_COLUMNS[i]) for i, f in enumerate(feats)]
         cols += [F.lit(None).cast("double").alias(c) for c in MATRIX_COLUMNS[len(feats):]]
-        part = df.select(F.lit(domain).alias("domain"), F.col("patient_id").cast("long"),
-                         F.col("entity_id").cast("long"), "order_time", *cols)
+        # Patients keyed by text (such as uploaded workbooks) keep their key in patient_id only.
+        numeric_entity = isinstance(df.schema["entity_id"].dataType, T.IntegralType)
+        entity = F.col("entity_id") if numeric_entity else F.lit(None)
+        part = df.select(F.lit(domain).alias("domain"), "patient_id",
+                         entity.cast("long").alias("entity_id"), "order_time", *cols)
         out = part if out is None else out.unionByName(part)
     return out
 

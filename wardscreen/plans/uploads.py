@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardscreen.operators import alerts, reports
+from wardscreen.operators import alerts, models as m, reports
+from wardscreen.plans.models import fitted_models
 from wardscreen.session import run_folder
 from wardscreen.sources import archives as ar, workbooks as wb
 from wardscreen.sources.tables import read_table
@@ -104,3 +105,32 @@ def ingest(archives: DataFrame, folder: str) -> DataFrame:
 
 def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest(read_table(spark, tables_dir, "upload_archives"), run_folder(spark, "ingest"))
+
+
+def workbook_report(cleaned: DataFrame, patients: DataFrame, models: dict) -> DataFrame:
+    """The full review row of each workbook patient: rule and model alerts in feed order and the
+    three domain scores, scored with models fitted on the charted cohort.
+
+    ``patients`` lists the readable workbooks' ``patient_key``; one without rows in a domain has
+    that domain missing. A workbook row's order id is its row in the sheet.
+    """
+    inputs = wb.patient_inputs(cleaned)
+    rules = alerts.rule_alert_rows(inputs["vitals"], inputs["prescriptions"], inputs["transfers"])
+    orders = inputs["prescriptions"].withColumn("pharmacy_id", F.col("row_seq"))
+    scores = m.anomaly_scores(m.scoring_matrix(inputs["vitals"], orders, inputs["transfers"]), models)
+    feed = reports.alert_feed(rules, scores)
+    listed = patients.select(F.col("patient_key").alias("subject_id"))
+    report = reports.patient_report(listed, feed, m.category_scores(listed, scores))
+    return report.withColumnRenamed("patient_id", "patient_key")
+
+
+def workbook_patient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One review row per uploaded workbook patient, as the upload flow reports each workbook."""
+    folder = run_folder(spark, "workbook_report")
+    members = write_and_read(ar.expanded_archives(read_table(spark, tables_dir, "upload_archives")),
+                             f"{folder}/members")
+    reads = write_and_read(wb.workbook_reads(ooxml_workbooks(members)), f"{folder}/workbook_reads")
+    patients = reads.where(F.col("sheet").isNull() & F.col("readable")).select("patient_key")
+    cleaned = wb.record_cleaning(wb.workbook_rows(reads))
+    report = workbook_report(cleaned, patients, fitted_models(spark, tables_dir))
+    return write_and_read(report, f"{folder}/report")

@@ -56,8 +56,21 @@ def workbook_alerts(cleaned: DataFrame) -> DataFrame:
                        "severity")
 
 
+def staged_workbooks(spark: SparkSession, tables_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Expanded archives and parsed workbooks, each written once under ``folder``.
+
+    Every alert rule and sheet reads the parsed rows; writing them keeps the archives from being
+    expanded and the workbooks from being parsed once per branch, and cuts the lineage.
+    """
+    members = write_and_read(ar.expanded_archives(read_table(spark, tables_dir, "upload_archives")),
+                             f"{folder}/members")
+    reads = write_and_read(wb.workbook_reads(ooxml_workbooks(members)), f"{folder}/workbook_reads")
+    return members, reads
+
+
 def workbook_patient_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return workbook_alerts(record_cleaning(spark, tables_dir))
+    _, reads = staged_workbooks(spark, tables_dir, run_folder(spark, "workbook_alerts"))
+    return workbook_alerts(wb.record_cleaning(wb.workbook_rows(reads)))
 
 
 def ingest(archives: DataFrame, folder: str) -> DataFrame:
@@ -127,9 +140,7 @@ def workbook_report(cleaned: DataFrame, patients: DataFrame, models: dict) -> Da
 def workbook_patient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One review row per uploaded workbook patient, as the upload flow reports each workbook."""
     folder = run_folder(spark, "workbook_report")
-    members = write_and_read(ar.expanded_archives(read_table(spark, tables_dir, "upload_archives")),
-                             f"{folder}/members")
-    reads = write_and_read(wb.workbook_reads(ooxml_workbooks(members)), f"{folder}/workbook_reads")
+    _, reads = staged_workbooks(spark, tables_dir, folder)
     patients = reads.where(F.col("sheet").isNull() & F.col("readable")).select("patient_key")
     cleaned = wb.record_cleaning(wb.workbook_rows(reads))
     report = workbook_report(cleaned, patients, fitted_models(spark, tables_dir))

@@ -17,7 +17,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     """A session configured for these jobs.
 
     AQE coalesces small shuffles and splits skewed join partitions at run time; the session
-    time zone is UTC because date functions convert timestamp_ntz values through it.
+    time zone is UTC because date functions convert timestamp_ntz values through it. Streaming
+    state lives in RocksDB: the wide vital table keeps a running sum per (stay, time) with no
+    watermark, so its state grows with the cohort and must not sit on the JVM heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +30,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -16,10 +16,10 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def alert_feed(spark: SparkSession, tables_dir: str, scores: DataFrame | None = None) -> DataFrame:
     rules = alerts.rule_alert_rows(_t(spark, tables_dir, "bedside_vitals"), _t(spark, tables_dir, "prescriptions"),
                                    _t(spark, tables_dir, "transfers"))
-    return reports.alert_feed(rules, scored_patients(spark, tables_dir))
+    return reports.alert_feed(rules, scores if scores is not None else scored_patients(spark, tables_dir))
 
 
 def patient_alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,11 +29,18 @@ def patient_alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def patient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One review row per listed patient, written as the report table."""
-    feed = patient_alert_feed(spark, tables_dir)
-    scores = m.category_scores(_t(spark, tables_dir, "patients"), scored_patients(spark, tables_dir))
-    report = reports.patient_report(_t(spark, tables_dir, "patients"), feed, scores)
-    return write_and_read(report, run_folder(spark, "patient_report"))
+    """One review row per listed patient, written as the report table.
+
+    The model scores feed both the alert part and the domain means, so they are computed once
+    and written before either reads them.
+    """
+    folder = run_folder(spark, "patient_report")
+    fitted_models(spark, tables_dir)
+    scores = write_and_read(scored_patients(spark, tables_dir), f"{folder}/scores")
+    feed = write_and_read(alert_feed(spark, tables_dir, scores), f"{folder}/alert_feed")
+    category = m.category_scores(_t(spark, tables_dir, "patients"), scores)
+    report = reports.patient_report(_t(spark, tables_dir, "patients"), feed, category)
+    return write_and_read(report, f"{folder}/report")
 
 
 def vital_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:

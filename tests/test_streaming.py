@@ -103,3 +103,43 @@ def test_latest_analysis_upsert_keeps_latest_in_any_order(spark):
     assert by_id[7].chief_complaint == "cough" and by_id[7].received_at == _t(12)
     assert by_id[8].parsed and by_id[8].chief_complaint == "pain"
     assert not by_id[9].parsed
+
+
+def test_video_evaluation_stream_adds_changes_per_batch(spark):
+    from wardscreen.operators import video
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    frames_in, dets_in = os.path.join(root, "frames"), os.path.join(root, "detections")
+    sink, ckpt = os.path.join(root, "sink"), os.path.join(root, "checkpoint")
+    frame_schema = "video_id long, frame_index long"
+    det_schema = ("video_id long, frame_index long, det_seq int, class_id int, confidence double, "
+                  "x1 double, y1 double, x2 double, y2 double")
+    videos = spark.createDataFrame([(1, "long", 900, 30.0), (2, "short", 60, 30.0), (3, "silent", 0, 0.0)],
+                                   "video_id long, video_name string, total_frames long, fps double")
+    classes = spark.createDataFrame([(0, "person"), (43, "knife")], "class_id int, class_name string")
+
+    def person(v, f, seq, conf=0.9):
+        return (v, f, seq, 0, conf, 0.0, 0.0, 1.0, 1.0)
+
+    # Made-up recordings: the long one has rows in every batch; frame 30's detections land one
+    # batch before its frame row; frame 7 is not on the sampling step.
+    batches = [
+        ([(1, 0), (1, 15), (2, 0)], [person(1, 0, 0), person(1, 15, 0), person(1, 30, 0), person(1, 30, 1),
+                                     person(2, 0, 0, conf=0.2)]),
+        ([(1, 45), (1, 7)], [person(1, 30, 2), (1, 45, 0, 43, 0.5, 0.0, 0.0, 1.0, 1.0), person(1, 7, 0)]),
+        ([(1, 30), (1, 60), (2, 15)], [person(1, 60, 0), person(2, 15, 0)]),
+    ]
+    all_frames, all_dets = [], []
+    for i, (f, d) in enumerate(batches):
+        spark.createDataFrame(f, frame_schema).write.mode("append").parquet(frames_in)
+        spark.createDataFrame(d, det_schema).write.mode("append").parquet(dets_in)
+        all_frames += f
+        all_dets += d
+        got = jobs.video_evaluation_stream(table_stream(spark, frames_in, frame_schema),
+                                           table_stream(spark, dets_in, det_schema), videos, classes, sink, ckpt)
+    expected = video.video_evaluation(videos, spark.createDataFrame(all_frames, frame_schema),
+                                      spark.createDataFrame(all_dets, det_schema), classes).select(*got.columns)
+    assert _sorted(got, ["video_id"]) == _sorted(expected, ["video_id"])
+    long = got.where("video_id = 1").first()
+    assert (long.frames_analyzed, long.total_detections) == (5, 7)
+    assert got.where("video_id = 3").first().status == "critical"

@@ -9,7 +9,8 @@ checkpoint it continues with the new input only. Results equal the batch jobs ov
   watermark, because late measurements must still update their row; each batch upserts the keys
   it changed into a keyed table.
 - The latest analysis per interview is a running maximum of (received_at, response).
-- Recording evaluations keep per-frame totals in state and recompute the videos a batch touched.
+- Recording evaluations keep per-frame totals in state and add each batch's changes to running
+  per-video totals, so a batch costs what it touches, even for a recording present in every batch.
 - Archive ingestion runs the batch ingest on each micro-batch into its own folder.
 """
 
@@ -17,12 +18,15 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wardscreen.functions.exprs import ratio_half_up_4
 from wardscreen.functions.joins import broadcast_if_small
 from wardscreen.operators import alerts, interviews as iv, video, vitals
+from wardscreen.session import ship_package
 from wardscreen.streaming.keyed_table import read_current, write_batch
 
 PIVOT_KEYS = ["subject_id", "hadm_id", "stay_id", "charttime"]
@@ -59,7 +63,9 @@ def vital_pivot_stream(chartevents: DataFrame, sink: str, checkpoint: str) -> Da
 
 
 def current_vital_pivot(spark: SparkSession, sink: str) -> DataFrame:
-    cur = read_current(spark, sink, PIVOT_KEYS)
+    cur = read_current(spark, sink, PIVOT_KEYS, empty_schema=", ".join(
+        ["subject_id long, hadm_id long, stay_id long, charttime timestamp_ntz"]
+        + [f"{m}_sum double, {m}_n long" for m in vitals.VITAL_METRICS]))
     return cur.select(*PIVOT_KEYS, *[(F.col(f"{m}_sum") / F.when(F.col(f"{m}_n") > 0, F.col(f"{m}_n"))).alias(m)
                                      for m in vitals.VITAL_METRICS])
 
@@ -77,7 +83,9 @@ def latest_analysis_upsert(responses: DataFrame, sink: str, checkpoint: str) ->
                     sink, batch_id)
 
     _run(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return read_current(responses.sparkSession, sink, ["interview_id"])
+    return read_current(responses.sparkSession, sink, ["interview_id"], empty_schema=(
+        "interview_id long, received_at timestamp_ntz, parsed boolean, chief_complaint string, "
+        "recommendation string"))
 
 
 # ---------------------------------------------------------------- video evaluations
@@ -101,20 +109,44 @@ def _frame_facts(frames: DataFrame, detections: DataFrame, classes: DataFrame,
     return f.unionByName(d)
 
 
-def evaluate_frames(frame_totals: DataFrame, videos: DataFrame) -> DataFrame:
-    """Per-video evaluation columns from per-frame totals (frames without a frame row are ignored)."""
-    on_frames = frame_totals.where(F.col("frame_rows") > 0)
-    counts = on_frames.groupBy("video_id").agg(
-        F.sum("frame_rows").alias("frames_analyzed"), F.sum("dets").alias("total_detections"),
-        F.sum(F.when(F.col("people") >= 1, F.col("frame_rows")).otherwise(0)).alias("with_patient"),
-        F.sum(F.when(F.col("people") >= video.CROWD_MIN_PEOPLE, F.col("frame_rows")).otherwise(0)).alias("crowded"),
-        F.count_if(F.col("events") > 0).alias("unexpected_frames"))
-    m = videos.select("video_id").join(counts, "video_id", "left").fillna(0)
-    m = m.withColumns({"patient_presence_rate": F.col("with_patient") / F.greatest("frames_analyzed", F.lit(1)),
-                       "crowd_rate": F.col("crowded") / F.greatest("frames_analyzed", F.lit(1)),
-                       "unexpected_rate": F.col("unexpected_frames") / F.greatest("frames_analyzed", F.lit(1)),
-                       "frames_with_unexpected_objects": F.col("unexpected_frames")})
+# Per-video counts the evaluation needs, kept as running totals.
+TOTAL_COLUMNS = ["frames_analyzed", "total_detections", "with_patient", "crowded", "unexpected_frames"]
+FRAME_STATE = "frame_rows long, dets long, people long, events long"
+DELTA_SCHEMA = "video_id long, " + ", ".join(f"{c} long" for c in TOTAL_COLUMNS)
+
+
+def _contribution(frame_rows: int, dets: int, people: int, events: int) -> tuple:
+    """What one frame adds to its video's totals; a frame counts only once its frame row arrived."""
+    analysed = frame_rows > 0
+    return (frame_rows, dets if analysed else 0, frame_rows if people >= 1 else 0,
+            frame_rows if people >= video.CROWD_MIN_PEOPLE else 0, 1 if analysed and events > 0 else 0)
+
+
+def frame_deltas(key, batches, state):
+    """Add a batch's rows to one frame's totals and emit the change in its video's counts.
+
+    Counts only grow, so each frame's contribution is recomputed from its old and new totals;
+    the work per batch is proportional to the frames it touches, whatever the recording's length.
+    """
+    old = state.get if state.exists else (0, 0, 0, 0)
+    added = [0, 0, 0, 0]
+    for pdf in batches:
+        added = [a + int(pdf[c].sum()) for a, c in zip(added, ["frame_rows", "dets", "people", "events"])]
+    new = tuple(o + a for o, a in zip(old, added))
+    state.update(new)
+    delta = [b - a for a, b in zip(_contribution(*old), _contribution(*new))]
+    if any(delta):
+        yield pd.DataFrame([[int(key[0]), *delta]], columns=["video_id", *TOTAL_COLUMNS])
+
+
+def evaluate_totals(totals: DataFrame, videos: DataFrame) -> DataFrame:
+    """Evaluation columns of every recording from its running totals (none yet counts as zero)."""
+    m = videos.select("video_id").join(totals.select("video_id", *TOTAL_COLUMNS), "video_id", "left") \
+        .fillna(0, subset=TOTAL_COLUMNS)
     den = F.greatest(F.col("frames_analyzed"), F.lit(1))
+    m = m.withColumns({"patient_presence_rate": F.col("with_patient") / den, "crowd_rate": F.col("crowded") / den,
+                       "unexpected_rate": F.col("unexpected_frames") / den,
+                       "frames_with_unexpected_objects": F.col("unexpected_frames")})
     return m.select(
         "video_id", F.col("frames_analyzed").cast("long"), F.col("total_detections").cast("long"),
         ratio_half_up_4(F.col("unexpected_frames"), den).alias("anomaly_rate"),
@@ -126,40 +158,44 @@ def evaluate_frames(frame_totals: DataFrame, videos: DataFrame) -> DataFrame:
 def video_evaluation_stream(frames: DataFrame, detections: DataFrame, videos: DataFrame, classes: DataFrame,
                             sink: str, checkpoint: str, sample_rate: int = video.SAMPLE_RATE,
                             min_confidence: float = video.MIN_CONFIDENCE) -> DataFrame:
-    """Keep recording evaluations current while frame and detection rows stream in."""
+    """Keep recording evaluations current while frame and detection rows stream in.
+
+    Per-frame totals live in streaming state; each micro-batch adds the frames' changes to the
+    per-video totals of the previous batches and rewrites only the videos it touched.
+    """
     spark = videos.sparkSession
-    facts = _frame_facts(frames, detections, classes, sample_rate, min_confidence)
-    totals = facts.groupBy("video_id", "frame_index").agg(
-        *[F.sum(c).alias(c) for c in ["frame_rows", "dets", "people", "events"]])
-    frame_table = os.path.join(sink, "frames")
-    video_table = os.path.join(sink, "videos")
+    ship_package(spark)
+    deltas = _frame_facts(frames, detections, classes, sample_rate, min_confidence) \
+        .groupBy("video_id", "frame_index") \
+        .applyInPandasWithState(frame_deltas, DELTA_SCHEMA, FRAME_STATE, "update", GroupStateTimeout.NoTimeout)
+    totals_table = os.path.join(sink, "totals")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, frame_table, batch_id)
-        touched = batch.select("video_id").distinct()
-        current = read_current(spark, frame_table, ["video_id", "frame_index"]).join(touched, "video_id", "left_semi")
-        write_batch(evaluate_frames(current, videos.join(touched, "video_id", "left_semi")), video_table, batch_id)
+        changes = batch.groupBy("video_id").agg(*[F.sum(c).alias(c) for c in TOTAL_COLUMNS])
+        previous = read_current(spark, totals_table, ["video_id"], before=batch_id)
+        if previous is None:
+            merged = changes
+        else:
+            old = previous.join(changes.select("video_id"), "video_id", "left_semi")
+            merged = changes.join(old.select("video_id", *[F.col(c).alias(f"old_{c}") for c in TOTAL_COLUMNS]),
+                                  "video_id", "left").select(
+                "video_id", *[(F.col(c) + F.coalesce(F.col(f"old_{c}"), F.lit(0))).alias(c) for c in TOTAL_COLUMNS])
+        write_batch(merged, totals_table, batch_id)
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return current_video_evaluations(spark, video_table, videos)
+    _run(deltas.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    return current_video_evaluations(spark, totals_table, videos)
 
 
-def current_video_evaluations(spark: SparkSession, video_table: str, videos: DataFrame) -> DataFrame:
-    """Every recording: its latest streamed evaluation, or the empty one if nothing arrived."""
-    empty = evaluate_frames(spark.createDataFrame(
-        [], "video_id long, frame_index long, frame_rows long, dets long, people long, events long"), videos)
-    try:
-        streamed = read_current(spark, video_table, ["video_id"])
-    except Exception:  # nothing written yet: no micro-batch carried rows
-        return empty
-    return empty.join(streamed.select("video_id"), "video_id", "left_anti").unionByName(streamed)
+def current_video_evaluations(spark: SparkSession, totals_table: str, videos: DataFrame) -> DataFrame:
+    """Every recording's evaluation from its latest running totals."""
+    return evaluate_totals(read_current(spark, totals_table, ["video_id"], empty_schema=DELTA_SCHEMA), videos)
 
 
 # ---------------------------------------------------------------- archive ingestion
 
 def archive_ingest_stream(archives: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Ingest each micro-batch of arriving archives; outcomes keyed by (archive, member)."""
-    from wardscreen.plans.uploads import ingest
+    from wardscreen.plans.uploads import OUTCOME_COLUMNS, ingest
 
     spark = archives.sparkSession
     outcomes = os.path.join(sink, "outcomes")
@@ -169,4 +205,5 @@ def archive_ingest_stream(archives: DataFrame, sink: str, checkpoint: str) -> Da
         write_batch(result.withColumn("_member", F.coalesce("member_path", F.lit(""))), outcomes, batch_id)
 
     _run(archives.writeStream.foreachBatch(process), checkpoint)
-    return read_current(spark, outcomes, ["archive_path", "_member"]).drop("_member")
+    empty = ", ".join(f"{c} string" for c in OUTCOME_COLUMNS + ["_member"])
+    return read_current(spark, outcomes, ["archive_path", "_member"], empty_schema=empty).drop("_member")

@@ -19,12 +19,26 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
-def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest row of every key across all written batches.
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def read_current(spark: SparkSession, path: str, keys: list[str], before: int | None = None,
+                 empty_schema: str | None = None) -> DataFrame | None:
+    """The newest row of every key across all written batches (only those below ``before`` if
+    given). While no batch has been written it is an empty table of ``empty_schema``, or None.
 
     The ranking window is partitioned by the key, whose versions are at most one per batch.
     """
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], empty_schema) if empty_schema else None
     versions = spark.read.parquet(path)
+    if before is not None:
+        versions = versions.where(F.col("batch_id") < before)
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     latest = versions.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1)
     return latest.drop("_v", "batch_id")

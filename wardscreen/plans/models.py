@@ -155,4 +155,4 @@ def category_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return alerts.model_alerts(scored_patients(spark, tables_dir))
+    return alerts.model_alerts(scored_patients(spark, tables_dir)).drop("order_time")

@@ -190,3 +190,32 @@ def test_category_scores_keep_patients_without_data(spark):
     assert got[(1, "prescriptions")] == (None, 0)
     assert got[(2, "transfers")] == (None, 0)
     assert len(got) == 6
+
+
+def test_api_report_and_feed_with_fitted_models(spark, fitted):
+    from wardscreen import api
+
+    _, models, _ = fitted
+    base = dt.datetime(2150, 1, 1)
+    # Made-up patient inputs: patient 1 has every domain, patient 2 only vitals, patient 3 nothing.
+    vitals = spark.createDataFrame([(1, 1, base, 130.0, 85.0, 120.0, 80.0, 90.0), (2, 2, None, 70.0, 98.0, 118.0, 75.0, 88.0)],
+                                   "patient_id long, row_seq long, charttime timestamp_ntz, heart_rate double, "
+                                   "spo2 double, systolic_bp double, diastolic_bp double, mean_bp double")
+    orders = spark.createDataFrame([(1, 1, 1, base, None, "d", "5", "mg", "IV")],
+                                   "subject_id long, hadm_id long, pharmacy_id long, starttime timestamp_ntz, "
+                                   "stoptime timestamp_ntz, drug string, dose_val_rx string, dose_unit_rx string, "
+                                   "route string")
+    moves = spark.createDataFrame([(1, 1, 1, "admit", "MICU", base, base + dt.timedelta(hours=3))],
+                                  "subject_id long, hadm_id long, transfer_id long, eventtype string, "
+                                  "careunit string, intime timestamp_ntz, outtime timestamp_ntz")
+    patients = spark.createDataFrame([(1,), (2,), (3,)], "subject_id long")
+    report = {r.patient_id: r for r in api.patient_report(patients, vitals, orders, moves, models).collect()}
+    assert sorted(report) == [1, 2, 3]
+    assert report[3].alert_count == 0 and report[3].vital_signs_class == "missing"
+    assert report[2].prescriptions_class == "missing" and report[2].vital_signs_score is not None
+    rules_only = api.alert_feed(vitals, orders, moves)
+    assert [r.rule_id for r in rules_only.orderBy("alert_seq").collect()] == [
+        "heart_rate", "spo2", "iv_summary", "icu_passage"]
+    with_models = api.alert_feed(vitals, orders, moves, models)
+    assert with_models.where("rule_id != 'model'").count() == 4
+    assert [a.rule_id for a in report[1].alerts][:4] == ["heart_rate", "spo2", "iv_summary", "icu_passage"]

@@ -8,6 +8,7 @@ feature statistics, a sample pool of at most ``trees * 256`` rows and the forest
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -150,50 +151,63 @@ def _stage(df: DataFrame, folder: str | None) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def _fit_domain(domain: str, df: DataFrame, n: int, meds: dict, version: str, seed: int, trees: int,
+                count_route_changes: bool) -> DomainModel:
+    """Scaling statistics, the hash-chosen sample pool and the grown forest of one domain."""
+    spark = df.sparkSession
+    feats = DOMAIN_FEATURES[domain]
+    used = [f for f in feats if meds.get(f) is not None]
+    imputed = {f: F.coalesce(F.col(f).cast("double"), F.lit(meds[f])) for f in used}
+    stats = df.agg(*[F.avg(e).alias(f"m_{f}") for f, e in imputed.items()],
+                   *[F.stddev_pop(e).alias(f"s_{f}") for f, e in imputed.items()]).first()
+    means = [float(stats[f"m_{f}"]) for f in used]
+    stds = [float(stats[f"s_{f}"]) for f in used]
+    scales = [s if s > 0 else 1.0 for s in stds]
+    sample_size = min(MAX_SAMPLE, n)
+    keys = TRAINING_KEYS[domain]
+    scaled = [((imputed[f] - F.lit(m)) / F.lit(s)).alias(f) for f, m, s in zip(used, means, scales)]
+    pool_rows = (df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]))
+                 .orderBy("_h", *keys).limit(min(n, trees * sample_size))
+                 .select("_h", *keys, *scaled).collect())
+    pool_rows.sort(key=lambda r: tuple((v is None, v) for v in r[: 1 + len(keys)]))
+    pool = np.array([[r[f] for f in used] for r in pool_rows], dtype=float).reshape(len(pool_rows), len(used))
+    nodes = _grow(spark, pool, sample_size, trees, seed)
+    return DomainModel(domain, version, n, trees, seed, sample_size, 0.0, used, [feats.index(f) for f in used],
+                       [meds[f] for f in used], means, stds, scales, nodes, count_route_changes)
+
+
 def fit_models(sets: dict[str, DataFrame], version: str = MODEL_VERSION, seed: int = SEED, trees: int = TREES,
                contamination: float = CONTAMINATION, staging: str | None = None,
                count_route_changes: bool = False) -> dict[str, DomainModel]:
-    """Fit the three domain models. An empty training set fails the fit."""
+    """Fit the three domain models. An empty training set fails the fit.
+
+    The domains are independent, so their Spark jobs are submitted from one thread each and
+    share the cluster; every step inside a domain is itself a distributed job.
+    """
     spark = next(iter(sets.values())).sparkSession
-    sets = {d: _stage(df, staging and os.path.join(staging, d)) for d, df in sets.items()}
-    counts = {d: df.count() for d, df in sets.items()}
+    ship_package(spark)
+    domains = [d for d in DOMAINS if d in sets]
+    with ThreadPoolExecutor(max_workers=len(domains)) as threads:
+        staged = list(threads.map(lambda d: _stage(sets[d], staging and os.path.join(staging, d)), domains))
+        sets = dict(zip(domains, staged))
+        counts = dict(zip(domains, threads.map(lambda d: sets[d].count(), domains)))
     empty = [d for d, n in counts.items() if n == 0]
     if empty:
         raise ValueError(f"empty training set for {', '.join(empty)}")
 
     med_rows = training_medians(sets).collect()
-    models: dict[str, DomainModel] = {}
-    raw_parts = []
-    for domain in DOMAINS:
-        feats = DOMAIN_FEATURES[domain]
+
+    def fit(domain: str) -> DomainModel:
         meds = {r.feature: r.median for r in med_rows if r.domain == domain}
-        used = [f for f in feats if meds.get(f) is not None]
-        df = sets[domain]
-        imputed = {f: F.coalesce(F.col(f).cast("double"), F.lit(meds[f])) for f in used}
-        stats = df.agg(*[F.avg(e).alias(f"m_{f}") for f, e in imputed.items()],
-                       *[F.stddev_pop(e).alias(f"s_{f}") for f, e in imputed.items()]).first()
-        means = [float(stats[f"m_{f}"]) for f in used]
-        stds = [float(stats[f"s_{f}"]) for f in used]
-        scales = [s if s > 0 else 1.0 for s in stds]
-        n = counts[domain]
-        sample_size = min(MAX_SAMPLE, n)
-        keys = TRAINING_KEYS[domain]
-        scaled = [((imputed[f] - F.lit(m)) / F.lit(s)).alias(f) for f, m, s in zip(used, means, scales)]
-        pool_rows = (df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]))
-                     .orderBy("_h", *keys).limit(min(n, trees * sample_size))
-                     .select("_h", *keys, *scaled).collect())
-        pool_rows.sort(key=lambda r: tuple((v is None, v) for v in r[: 1 + len(keys)]))
-        pool = np.array([[r[f] for f in used] for r in pool_rows], dtype=float).reshape(len(pool_rows), len(used))
-        nodes = _grow(spark, pool, sample_size, trees, seed)
-        model = DomainModel(domain, version, n, trees, seed, sample_size, 0.0, used,
-                            [feats.index(f) for f in used], [meds[f] for f in used], means, stds, scales, nodes,
-                            count_route_changes)
-        models[domain] = model
-        raw_parts.append(score_matrix(training_matrix(domain, df), {domain: model}, id_cols=["entity_key"]))
-
-    raw = raw_parts[0]
-    for p in raw_parts[1:]:
-        raw = raw.unionByName(p)
+        return _fit_domain(domain, sets[domain], counts[domain], meds, version, seed, trees, count_route_changes)
+
+    with ThreadPoolExecutor(max_workers=len(domains)) as threads:
+        models = dict(zip(domains, threads.map(fit, domains)))
+
+    raw = None
+    for domain in domains:
+        part = score_matrix(training_matrix(domain, sets[domain]), {domain: models[domain]}, id_cols=["entity_key"])
+        raw = part if raw is None else raw.unionByName(part)
     # Scored once: the quantile search reads the scores several times.
     raw = _stage(raw, staging and os.path.join(staging, "training_scores"))
     offsets = exact_quantiles(raw, ["domain"], "raw_score", [contamination]).collect()

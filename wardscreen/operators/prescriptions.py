@@ -55,10 +55,11 @@ def dose_changes(prescriptions: DataFrame) -> DataFrame:
 
 
 def route_changes(prescriptions: DataFrame) -> DataFrame:
-    """Route changes per admission and drug, with the always-zero count of the original formula.
+    """Route changes per admission and drug, beside the model feature's count.
 
-    The original subtracted one from a 0/1 flag and clipped at zero, so it never counted a
-    change; ``reference_route_change_count`` keeps that value for comparison.
+    The ``route_change_count`` feature the models train on by default subtracts one from each
+    0/1 change flag and clips at zero, so it never counts a change; it is reported as
+    ``reference_route_change_count`` for comparison with the documented count.
     """
     flagged = admission_orders(prescriptions.where(F.col("drug").isNotNull()))
     return flagged.groupBy("subject_id", "hadm_id", "drug").agg(

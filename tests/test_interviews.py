@@ -86,3 +86,39 @@ def test_results_one_per_interview(spark, sf):
     assert res.count() == expected
     assert res.where("parsed AND raw_response IS NOT NULL").count() == 0
     assert res.where("NOT parsed AND chief_complaint IS NOT NULL").count() == 0
+
+
+def test_redaction_masks_identifiers_and_keeps_clinical_text(spark):
+    # Identifiers below are made up for the test.
+    rows = [(1, 1, "Doctor", "Call me at (11) 98765-4321 or +1 555-123-4567, mail ana.silva@example.org"),
+            (1, 2, "Patient", "Born 03/07/1961, SSN 123-45-6789, card 4111 1111 1111 1111"),
+            (1, 3, "Patient", "Account GB82 WEST 1234 5698 7654 32 please"),
+            (1, 4, "Doctor", "Blood pressure 120/80, took 500 mg at 08:30, temperature 38.5"),
+            (1, 5, None, None)]
+    df = spark.createDataFrame(rows, "interview_id long, turn long, speaker string, text string")
+    got = {r.turn: r for r in iv.transcript_redaction(df).collect()}
+    for secret in ["98765-4321", "555-123-4567", "ana.silva@example.org", "03/07/1961", "123-45-6789",
+                   "4111 1111 1111 1111", "GB82 WEST 1234 5698 7654 32"]:
+        assert all(secret not in (r.text or "") for r in got.values())
+    assert got[4].text == rows[3][3]
+    assert (got[1].phone_count, got[1].email_count) == (2, 1)
+    assert (got[2].birth_date_count, got[2].ssn_count, got[2].banking_count) == (1, 1, 1)
+    assert got[5].text is None and got[5].phone_count == 0
+
+
+def test_redaction_leaves_no_pattern_in_whole_table(spark):
+    import re
+
+    df = spark.read.parquet(sf_dir("sf0.01") + "/utterances.parquet")
+    out = iv.transcript_redaction(df)
+    patterns = [re.compile(p) for p in iv.REDACTION_PATTERNS.values()]
+    rows = out.collect()
+    originals = {}
+    for r in df.collect():
+        originals.setdefault((r.interview_id, r.turn), set()).add(r.text)
+    assert len(rows) == df.count()
+    for r in rows:
+        text = r.text or ""
+        assert not any(p.search(text) for p in patterns), text
+        if sum(r[f"{k}_count"] for k in iv.REDACTION_PATTERNS) == 0:
+            assert r.text in originals[(r.interview_id, r.turn)]

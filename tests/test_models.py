@@ -219,3 +219,16 @@ def test_api_report_and_feed_with_fitted_models(spark, fitted):
     with_models = api.alert_feed(vitals, orders, moves, models)
     assert with_models.where("rule_id != 'model'").count() == 4
     assert [a.rule_id for a in report[1].alerts][:4] == ["heart_rate", "spo2", "iv_summary", "icu_passage"]
+
+
+def test_hash_pool_equals_global_top_k_also_after_retries(spark):
+    rows = [(i % 7, i, float(i)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "a long, b long, v double").withColumn(
+        "_h", F.xxhash64(F.lit(42), F.col("a"), F.col("b")))
+    expected = df.orderBy("_h", "a", "b").limit(500).select("_h", "a", "b", "v").collect()
+    # The right row count, and one a hundred times too large, so that the first threshold
+    # lets too few rows through and has to be raised.
+    for n in [3000, 300_000]:
+        got = m._hash_pool(df, ["a", "b"], [F.col("v")], n, 500)
+        assert [tuple(r) for r in got] == [tuple(r) for r in expected]
+    assert len(m._hash_pool(df, ["a", "b"], [F.col("v")], 3000, 3000)) == 3000

@@ -151,6 +151,28 @@ def _stage(df: DataFrame, folder: str | None) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def _hash_pool(hashed: DataFrame, keys: list[str], values: list, n: int, size: int) -> list:
+    """The ``size`` rows with the lowest ``_h`` (ties broken by the keys), sorted.
+
+    A global top-k would gather every partition's top ``size`` rows in one place. The hash is
+    uniform, so only rows below a threshold that about twice ``size`` rows pass are ranked; if
+    fewer than ``size`` pass, the threshold doubles. The result equals the global top-k.
+    """
+    share = 1.0 if size >= n else min(1.0, 2.0 * size / n)
+    while True:
+        if share >= 1.0:
+            candidates = hashed
+        else:
+            threshold = int(-(2 ** 63) + share * 2 ** 64)
+            candidates = hashed.where(F.col("_h") < F.lit(threshold))
+        rows = candidates.orderBy("_h", *keys).limit(size).select("_h", *keys, *values).collect()
+        if len(rows) == size or share >= 1.0:
+            break
+        share = min(1.0, share * 2)
+    rows.sort(key=lambda r: tuple((v is None, v) for v in r[: 1 + len(keys)]))
+    return rows
+
+
 def _fit_domain(domain: str, df: DataFrame, n: int, meds: dict, version: str, seed: int, trees: int,
                 count_route_changes: bool) -> DomainModel:
     """Scaling statistics, the hash-chosen sample pool and the grown forest of one domain."""
@@ -166,10 +188,8 @@ def _fit_domain(domain: str, df: DataFrame, n: int, meds: dict, version: str, se
     sample_size = min(MAX_SAMPLE, n)
     keys = TRAINING_KEYS[domain]
     scaled = [((imputed[f] - F.lit(m)) / F.lit(s)).alias(f) for f, m, s in zip(used, means, scales)]
-    pool_rows = (df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]))
-                 .orderBy("_h", *keys).limit(min(n, trees * sample_size))
-                 .select("_h", *keys, *scaled).collect())
-    pool_rows.sort(key=lambda r: tuple((v is None, v) for v in r[: 1 + len(keys)]))
+    pool_rows = _hash_pool(df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])),
+                           keys, scaled, n, min(n, trees * sample_size))
     pool = np.array([[r[f] for f in used] for r in pool_rows], dtype=float).reshape(len(pool_rows), len(used))
     nodes = _grow(spark, pool, sample_size, trees, seed)
     return DomainModel(domain, version, n, trees, seed, sample_size, 0.0, used, [feats.index(f) for f in used],

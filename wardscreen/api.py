@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardscreen.operators import alerts, interviews, models as m, reports, video
 from wardscreen.plans import uploads
+from wardscreen.sources.writes import write_and_read
 
 
 def fit_models(chartevents: DataFrame, prescriptions: DataFrame, transfers: DataFrame,
@@ -38,18 +39,31 @@ def anomaly_scores(vitals: DataFrame | None, prescriptions: DataFrame | None, tr
     return m.anomaly_scores(m.scoring_matrix(vitals, prescriptions, transfers), models)
 
 
+def _scores(vitals, prescriptions, transfers, models, staging: str | None) -> DataFrame:
+    scores = anomaly_scores(vitals, prescriptions, transfers, models)
+    return write_and_read(scores, f"{staging}/scores") if staging else scores
+
+
 def alert_feed(vitals: DataFrame | None, prescriptions: DataFrame | None, transfers: DataFrame | None,
-               models: dict[str, m.DomainModel] | None = None) -> DataFrame:
-    """Every patient's rule alerts, then model alerts when models are given, numbered in order."""
+               models: dict[str, m.DomainModel] | None = None, staging: str | None = None) -> DataFrame:
+    """Every patient's rule alerts, then model alerts when models are given, numbered in order.
+
+    The numbering reads the scores twice; with a ``staging`` folder they are written there once.
+    """
     rules = alerts.rule_alert_rows(vitals, prescriptions, transfers)
-    scores = anomaly_scores(vitals, prescriptions, transfers, models) if models else None
+    scores = _scores(vitals, prescriptions, transfers, models, staging) if models else None
     return reports.alert_feed(rules, scores)
 
 
 def patient_report(patients: DataFrame, vitals: DataFrame | None, prescriptions: DataFrame | None,
-                   transfers: DataFrame | None, models: dict[str, m.DomainModel]) -> DataFrame:
-    """One review row per patient of ``patients`` (column ``subject_id``): alerts and domain scores."""
-    scores = anomaly_scores(vitals, prescriptions, transfers, models)
+                   transfers: DataFrame | None, models: dict[str, m.DomainModel],
+                   staging: str | None = None) -> DataFrame:
+    """One review row per patient of ``patients`` (column ``subject_id``): alerts and domain scores.
+
+    The scores feed both the alerts and the domain means; with a ``staging`` folder they are
+    written there once.
+    """
+    scores = _scores(vitals, prescriptions, transfers, models, staging)
     feed = reports.alert_feed(alerts.rule_alert_rows(vitals, prescriptions, transfers), scores)
     return reports.patient_report(patients, feed, m.category_scores(patients, scores))
 

@@ -23,7 +23,8 @@ def alert_feed(rule_rows: DataFrame | None, scores: DataFrame | None) -> DataFra
 
     ``rule_rows`` comes from :func:`alerts.rule_alert_rows`; ``scores`` from the anomaly scorer
     with ``order_time``. Vital model alerts follow reading time (untimed last), then ``row_seq``.
-    The numbering is skew-safe: a patient with very many alerts is split into buckets.
+    The numbering is skew-safe: a patient with very many alerts is split into buckets. It reads
+    its input twice, so pass scores that are already written rather than computed on the fly.
     """
     parts = []
     if rule_rows is not None:

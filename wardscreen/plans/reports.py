@@ -23,9 +23,15 @@ def alert_feed(spark: SparkSession, tables_dir: str, scores: DataFrame | None =
 
 
 def patient_alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every patient's ordered rule and model alerts, written as the alert table."""
+    """Every patient's ordered rule and model alerts, written as the alert table.
+
+    Numbering reads its input twice (positions within buckets, then bucket offsets), so the
+    model scores are written first and the forest runs once.
+    """
+    folder = run_folder(spark, "alert_feed")
     fitted_models(spark, tables_dir)
-    return write_and_read(alert_feed(spark, tables_dir), run_folder(spark, "alert_feed"))
+    scores = write_and_read(scored_patients(spark, tables_dir), f"{folder}/scores")
+    return write_and_read(alert_feed(spark, tables_dir, scores), f"{folder}/feed")
 
 
 def patient_report(spark: SparkSession, tables_dir: str) -> DataFrame:

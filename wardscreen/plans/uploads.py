@@ -120,17 +120,20 @@ def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest(read_table(spark, tables_dir, "upload_archives"), run_folder(spark, "ingest"))
 
 
-def workbook_report(cleaned: DataFrame, patients: DataFrame, models: dict) -> DataFrame:
+def workbook_report(cleaned: DataFrame, patients: DataFrame, models: dict, staging: str | None = None) -> DataFrame:
     """The full review row of each workbook patient: rule and model alerts in feed order and the
     three domain scores, scored with models fitted on the charted cohort.
 
     ``patients`` lists the readable workbooks' ``patient_key``; one without rows in a domain has
-    that domain missing. A workbook row's order id is its row in the sheet.
+    that domain missing. A workbook row's order id is its row in the sheet. Scores are written
+    under ``staging`` when given, so that the forest runs once for the feed and the means.
     """
     inputs = wb.patient_inputs(cleaned)
     rules = alerts.rule_alert_rows(inputs["vitals"], inputs["prescriptions"], inputs["transfers"])
     orders = inputs["prescriptions"].withColumn("pharmacy_id", F.col("row_seq"))
     scores = m.anomaly_scores(m.scoring_matrix(inputs["vitals"], orders, inputs["transfers"]), models)
+    if staging is not None:
+        scores = write_and_read(scores, f"{staging}/scores")
     feed = reports.alert_feed(rules, scores)
     listed = patients.select(F.col("patient_key").alias("subject_id"))
     report = reports.patient_report(listed, feed, m.category_scores(listed, scores))
@@ -143,5 +146,5 @@ def workbook_patient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, reads = staged_workbooks(spark, tables_dir, folder)
     patients = reads.where(F.col("sheet").isNull() & F.col("readable")).select("patient_key")
     cleaned = wb.record_cleaning(wb.workbook_rows(reads))
-    report = workbook_report(cleaned, patients, fitted_models(spark, tables_dir))
+    report = workbook_report(cleaned, patients, fitted_models(spark, tables_dir), staging=folder)
     return write_and_read(report, f"{folder}/report")

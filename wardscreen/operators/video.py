@@ -107,8 +107,13 @@ def _rate(num: str) -> Column:
 def video_measures(videos: DataFrame, frames: DataFrame, detections: DataFrame, classes: DataFrame,
                    sample_rate: int = SAMPLE_RATE, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Every videos row with its counts and unrounded rates (videos without frames get zeros)."""
-    analysed = frame_sampling(frames, sample_rate)
-    records = detection_records(detections, frames, classes, sample_rate, min_confidence)
+    return measures_of(videos, frame_sampling(frames, sample_rate),
+                       detection_records(detections, frames, classes, sample_rate, min_confidence), min_confidence)
+
+
+def measures_of(videos: DataFrame, analysed: DataFrame, records: DataFrame,
+                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """:func:`video_measures` from the analysed frames and their detection records."""
     counts = _per_video_counts(analysed, records, min_confidence)
     count_cols = ["frames_analyzed", "total_detections", "frames_with_patient", "frames_with_three_or_more_people",
                   "frames_with_unexpected_objects", "unexpected_object_events"]
@@ -183,8 +188,18 @@ def status_of(findings: Column) -> Column:
 def video_evaluation(videos: DataFrame, frames: DataFrame, detections: DataFrame, classes: DataFrame,
                      sample_rate: int = SAMPLE_RATE, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """One quality record per recording with its findings and status."""
-    measures = video_measures(videos, frames, detections, classes, sample_rate, min_confidence)
-    records = detection_records(detections, frames, classes, sample_rate, min_confidence)
+    return evaluation_of(videos, frame_sampling(frames, sample_rate),
+                         detection_records(detections, frames, classes, sample_rate, min_confidence), min_confidence)
+
+
+def evaluation_of(videos: DataFrame, analysed: DataFrame, records: DataFrame,
+                  min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """:func:`video_evaluation` from the analysed frames and their detection records.
+
+    ``records`` is read three times (per frame, per class, unexpected classes); pass a written
+    table when the detections are large.
+    """
+    measures = measures_of(videos, analysed, records, min_confidence)
     counts = object_class_counts(records).groupBy("video_id").agg(
         F.array_sort(F.collect_list(F.struct("class_rank", "class_name", "detections"))).alias("_ranked"))
     unexpected = unexpected_classes(records, min_confidence)

@@ -53,20 +53,25 @@ def video_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return video.video_findings(_measures(spark, tables_dir))
 
 
-def evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return video.video_evaluation(*_inputs(spark, tables_dir))
+def evaluation(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Recording evaluations; the detection records of analysed frames are written once under
+    ``folder`` because the evaluation reads them three times."""
+    videos, frames, detections, classes = _inputs(spark, tables_dir)
+    records = write_and_read(video.detection_records(detections, frames, classes), f"{folder}/records")
+    return video.evaluation_of(videos, video.frame_sampling(frames), records)
 
 
 def video_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every recording's quality record, written as the evaluation table."""
-    return write_and_read(evaluation(spark, tables_dir), run_folder(spark, "video_evaluation"))
+    folder = run_folder(spark, "video_evaluation")
+    return write_and_read(evaluation(spark, tables_dir, folder), f"{folder}/evaluation")
 
 
 def video_report_sink(spark: SparkSession, tables_dir: str, run_time: str | None = None) -> DataFrame:
     """Write one JSON envelope and one text digest per recording; return the digest rows."""
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(timespec="seconds")
     folder = run_folder(spark, "video_report")
-    evaluated = write_and_read(evaluation(spark, tables_dir), f"{folder}/evaluation")
+    evaluated = write_and_read(evaluation(spark, tables_dir, folder), f"{folder}/evaluation")
     video.evaluation_envelope(evaluated, run_time).select("value").write.mode("overwrite").text(f"{folder}/json")
     digest = write_and_read(video.video_digest(evaluated), f"{folder}/digest")
     digest.select(video.digest_text(digest).alias("value")).write.mode("overwrite").text(f"{folder}/text")

@@ -104,11 +104,17 @@ def analysis_requests(transcripts: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- responses
 
-@pandas_udf(T.StructType([T.StructField("recovered", T.StringType()), T.StructField("is_object", T.BooleanType())]))
-def _recover(texts: pd.Series) -> pd.DataFrame:
+def _recover_batch(texts: pd.Series) -> pd.DataFrame:
     return recover_series(texts)
 
 
+# Declared non-deterministic only so that Spark evaluates it once per row: otherwise a filter on
+# its result is pushed below the projection and the parser runs a second time.
+_recover = pandas_udf(_recover_batch, T.StructType([T.StructField("recovered", T.StringType()),
+                                                    T.StructField("is_object", T.BooleanType())])
+                      ).asNondeterministic()
+
+
 def response_recovery(responses: DataFrame) -> DataFrame:
     """Recovered JSON text per response and whether it is an object."""
     ship_package(responses.sparkSession)

@@ -42,7 +42,12 @@ def video_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unexpected_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return video.unexpected_objects(_measures(spark, tables_dir), video.unexpected_classes(_records(spark, tables_dir)))
+    """Unexpected-object measures; the detection records are written once and read twice."""
+    videos, frames, detections, classes = _inputs(spark, tables_dir)
+    records = write_and_read(video.detection_records(detections, frames, classes),
+                             f"{run_folder(spark, 'unexpected_objects')}/records")
+    measures = video.measures_of(videos, video.frame_sampling(frames), records)
+    return video.unexpected_objects(measures, video.unexpected_classes(records))
 
 
 def presence_and_crowding(spark: SparkSession, tables_dir: str) -> DataFrame:

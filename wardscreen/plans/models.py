@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wardscreen.operators import alerts, models as m
 from wardscreen.session import run_folder, shared_root
 from wardscreen.sources.tables import read_table
+from wardscreen.sources.writes import write_and_read
 
 _CACHE: dict[tuple, dict] = {}
 
@@ -51,8 +52,12 @@ def approx_training_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standard_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean and population deviation of each imputed feature; a zero deviation scales by 1."""
-    sets = cohort_training_sets(spark, tables_dir)
+    """Mean and population deviation of each imputed feature; a zero deviation scales by 1.
+
+    The training sets are written once: the medians and then the statistics each read them.
+    """
+    folder = run_folder(spark, "standard_scaling")
+    sets = {d: write_and_read(df, f"{folder}/{d}") for d, df in cohort_training_sets(spark, tables_dir).items()}
     medians = m.training_medians(sets).collect()
     out = None
     for domain, df in sets.items():

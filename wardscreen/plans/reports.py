@@ -54,7 +54,10 @@ def vital_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cohort_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cohort_comparison(_t(spark, tables_dir, "bedside_vitals"), clinical.vital_pivot(spark, tables_dir))
+    """Patient means beside the cohort's box statistics; the wide cohort vitals are written once
+    because the quartiles and the whiskers each read them."""
+    pivot = write_and_read(clinical.vital_pivot(spark, tables_dir), f"{run_folder(spark, 'cohort_comparison')}/pivot")
+    return reports.cohort_comparison(_t(spark, tables_dir, "bedside_vitals"), pivot)
 
 
 def approx_cohort_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -232,3 +232,29 @@ def test_hash_pool_equals_global_top_k_also_after_retries(spark):
         got = m._hash_pool(df, ["a", "b"], [F.col("v")], n, 500)
         assert [tuple(r) for r in got] == [tuple(r) for r in expected]
     assert len(m._hash_pool(df, ["a", "b"], [F.col("v")], 3000, 3000)) == 3000
+
+
+def test_training_medians_and_scaling_by_brute_force(spark):
+    from conftest import sf_dir
+
+    from wardscreen.plans import models as plans
+
+    folder = sf_dir("sf0.01")
+    sets = {d: df.toPandas() for d, df in plans.cohort_training_sets(spark, folder).items()}
+    medians = {(r.domain, r.feature): r for r in plans.median_imputation(spark, folder).collect()}
+    scaling = {(r.domain, r.feature): r for r in plans.standard_scaling(spark, folder).collect()}
+    for domain, pdf in sets.items():
+        for feature in m.DOMAIN_FEATURES[domain]:
+            values = pdf[feature].astype(float).to_numpy()
+            present = values[~np.isnan(values)]
+            row = medians[(domain, feature)]
+            assert row.non_null_rows == len(present)
+            if len(present) == 0:
+                assert row.median is None and (domain, feature) not in scaling
+                continue
+            assert row.median == pytest.approx(float(np.median(present)), rel=1e-12, abs=1e-12)
+            filled = np.where(np.isnan(values), row.median, values)
+            s = scaling[(domain, feature)]
+            assert s.mean == pytest.approx(float(filled.mean()), rel=1e-9, abs=1e-9)
+            assert s.std == pytest.approx(float(filled.std()), rel=1e-9, abs=1e-9)
+            assert s.scale == (1.0 if s.std == 0 else s.std)

@@ -21,6 +21,7 @@ from wardscreen.functions.quantiles import approx_quantiles, exact_quantiles
 from wardscreen.operators import prescriptions as rx, transfers as tr, vitals
 from wardscreen.operators.forest import Forest, grow_trees
 from wardscreen.session import ship_package
+from wardscreen.sources.tables import path_exists
 
 DOMAINS = ["vital_signs", "prescriptions", "transfers"]
 DOMAIN_FEATURES = {
@@ -351,10 +352,9 @@ def save_models(spark: SparkSession, models: dict[str, DomainModel], folder: str
 
 def read_model_version(spark: SparkSession, folder: str, domain: str) -> str | None:
     path = os.path.join(folder, domain, "meta")
-    try:
-        row = spark.read.parquet(path).select("version").first()
-    except Exception:  # an absent or unreadable model counts as missing
+    if not path_exists(spark, path):
         return None
+    row = spark.read.parquet(path).select("version").first()
     return row.version if row else None
 
 

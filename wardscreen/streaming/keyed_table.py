@@ -13,20 +13,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardscreen.sources.tables import path_exists
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's changed rows; re-running the same batch replaces them."""
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def read_current(spark: SparkSession, path: str, keys: list[str], before: int | None = None,
                  empty_schema: str | None = None) -> DataFrame | None:
     """The newest row of every key across all written batches (only those below ``before`` if
@@ -34,7 +28,7 @@ def read_current(spark: SparkSession, path: str, keys: list[str], before: int |
 
     The ranking window is partitioned by the key, whose versions are at most one per batch.
     """
-    if not table_exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], empty_schema) if empty_schema else None
     versions = spark.read.parquet(path)
     if before is not None:

@@ -66,4 +66,4 @@ def test_vital_scan_prunes_columns_and_pushes_the_code_filter(spark):
 
 def test_pivot_is_one_exchange(spark):
     plan = _plan(clinical.vital_pivot(spark, sf_dir("sf0.01")))
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    assert len(re.findall(r"^\(\d+\) Exchange$", plan, re.M)) == 1

@@ -55,15 +55,19 @@ def _speaker(c: Column) -> Column:
     return F.when(c.isNull() | (c == ""), F.lit(DEFAULT_SPEAKER)).otherwise(c)
 
 
-def transcript_lines(utterances: DataFrame, template: str = "colon") -> DataFrame:
-    """One row per kept turn: stripped, non-empty text with its speaker label."""
-    text = strip_unicode("text")
-    kept = utterances.where(F.col("text").isNotNull()).withColumn("clean", text).where(F.col("clean") != "")
+def _line(template: str, clean: Column) -> Column:
+    """The speaker-labelled line of a turn's stripped text; null when that text is empty."""
     if template == "colon":
-        line = F.concat(_speaker(F.col("speaker")), F.lit(": "), F.col("clean"))
+        line = F.concat(_speaker(F.col("speaker")), F.lit(": "), clean)
     else:
-        line = F.concat(F.lit("["), _speaker(F.col("speaker")), F.lit("] "), F.col("clean"))
-    return kept.select("interview_id", "turn", line.alias("line"))
+        line = F.concat(F.lit("["), _speaker(F.col("speaker")), F.lit("] "), clean)
+    return F.when(clean != "", line)
+
+
+def transcript_lines(utterances: DataFrame, template: str = "colon") -> DataFrame:
+    """One row per kept turn: stripped, non-empty text with its speaker label."""
+    lines = utterances.select("interview_id", "turn", _line(template, strip_unicode("text")).alias("line"))
+    return lines.where(F.col("line").isNotNull())
 
 
 def _ordered_lines(lines: DataFrame) -> DataFrame:
@@ -73,13 +77,18 @@ def _ordered_lines(lines: DataFrame) -> DataFrame:
 
 
 def transcript_assembly(utterances: DataFrame) -> DataFrame:
-    """Each interview's turns as ``speaker: text`` lines; an interview with no lines gives ''."""
-    ids = utterances.select("interview_id").distinct()
-    lines = _ordered_lines(transcript_lines(utterances))
-    joined = ids.join(lines, "interview_id", "left")
-    arr = F.coalesce(F.col("lines"), F.array().cast("array<string>"))
-    return joined.select("interview_id", F.array_join(arr, "\n").alias("transcript"),
-                         F.size(arr).cast("int").alias("line_count"))
+    """Each interview's turns as ``speaker: text`` lines; an interview with no lines gives ''.
+
+    One aggregation over all turns: blank turns contribute a null, which the list skips, so an
+    interview whose turns are all blank still gets its (empty) row.
+    """
+    rows = utterances.select("interview_id", F.struct("turn", _line("colon", strip_unicode("text")).alias("line"))
+                             .alias("t"))
+    per = rows.groupBy("interview_id").agg(
+        F.collect_list(F.when(F.col("t.line").isNotNull(), F.col("t"))).alias("turns"))
+    arr = F.transform(F.array_sort("turns"), lambda s: s["line"])
+    return per.select("interview_id", F.array_join(arr, "\n").alias("transcript"),
+                      F.size(arr).cast("int").alias("line_count"))
 
 
 def transcript_redaction(utterances: DataFrame) -> DataFrame:

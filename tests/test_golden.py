@@ -156,3 +156,23 @@ def test_no_nan_reaches_a_rule(spark):
     rows = [(1, 1, at(8), float("nan"), 80.0, None, None, None)]
     got = alerts.vital_rule_alerts(spark.createDataFrame(rows, VITALS)).select("rule_id").collect()
     assert [r.rule_id for r in got] == ["spo2"]
+
+
+def test_many_copies_of_one_order_match_sql(spark):
+    import duckdb
+
+    from conftest import assert_same_rows
+
+    # Made-up orders: one order repeated 500 times among changing doses and routes, some null.
+    rows = [(1, 1, 7, at(9), None, "A", "10", "mg", "PO")] * 500
+    rows += [(1, 1, i, at(8 + i), None, "A", str(5 * i), "mg", route) for i, route in
+             enumerate(["PO", "IV", None, "iv drip", "PO", None])]
+    rows += [(1, 1, 50, at(9), None, None, "3", "mg", "IV")] * 3 + [(2, None, 60, None, None, "B", None, None, None)] * 4
+    df = spark.createDataFrame(rows, RX)
+    con = duckdb.connect()
+    con.register("prescriptions", df.toPandas())
+    assert_same_rows(rx.dose_changes(df), con, rx.DOSE_CHANGES_SQL)
+    assert_same_rows(rx.route_changes(df), con, rx.ROUTE_CHANGES_SQL)
+    assert_same_rows(rx.daily_prescription_features(df), con, rx.DAILY_PRESCRIPTION_FEATURES_SQL)
+    assert_same_rows(rx.patient_prescription_features(df), con, rx.PATIENT_PRESCRIPTION_FEATURES_SQL)
+    assert rx.dose_changes(df).count() == 506

@@ -25,33 +25,54 @@ def iv_route_flag(prescriptions: DataFrame) -> DataFrame:
     return prescriptions.select("subject_id", "pharmacy_id", "drug", "route", is_iv("route").alias("is_iv"))
 
 
+ORDER_COLUMNS = ["drug", "starttime", "pharmacy_id", "dose", "route_text"]
+
+
+def _distinct_orders(rows: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Orders with exact copies collapsed into one row and their number of ``copies``.
+
+    Copies agree on every column the change flags and features use, so a copy can never change
+    dose or route against the copy before it; collapsing them first is exact, aggregates
+    partially before the shuffle, and keeps a large group of copies from landing in one task.
+    """
+    keyed = rows.select(*group_cols, "drug", "starttime", "pharmacy_id", "dose",
+                        F.coalesce(F.col("route"), F.lit("")).alias("route_text"))
+    return keyed.groupBy(*group_cols, *ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def _change_flags(rows: DataFrame, group_cols: list[str], bucket) -> DataFrame:
-    """Flag dose and route changes against the previous order of the same drug in the group.
+    """Distinct orders flagged for a dose and a route change against the previous order of the
+    same drug in the group; the flags hold for the first copy, later copies never change.
 
     Orders sort by start time, order id and dose, each nulls last. A null on either side is no
     dose change; a null route reads as empty text. Rows without a drug never change.
     """
-    rows = rows.withColumn("route_text", F.coalesce(F.col("route"), F.lit("")))
-    lagged = lag_in_order(rows, group_cols + ["drug"],
+    orders = _distinct_orders(rows, group_cols)
+    lagged = lag_in_order(orders, group_cols + ["drug"],
                           [F.col("starttime"), F.col("pharmacy_id"), F.col("dose")],
                           ["dose", "route_text"], bucket=bucket)
     has_drug = F.col("drug").isNotNull()
     return lagged.withColumns({
         "dose_changed": has_drug & F.coalesce(F.abs(F.col("dose") - F.col("prev_dose")) > 0, F.lit(False)),
         "route_changed": has_drug & F.coalesce(F.col("route_text") != F.col("prev_route_text"), F.lit(False)),
-    }).drop("prev_dose", "prev_route_text", "route_text")
+        "is_iv": is_iv("route_text"),
+    }).drop("prev_dose", "prev_route_text")
 
 
 def admission_orders(prescriptions: DataFrame) -> DataFrame:
-    """Orders with a start time and an admission, with dose, IV and change flags per admission."""
-    rows = with_dose_and_route(prescriptions).where(
+    """Distinct orders with a start time and an admission, with copies, IV and change flags."""
+    rows = prescriptions.withColumn("dose", dose_number("dose_val_rx")).where(
         F.col("starttime").isNotNull() & F.col("hadm_id").isNotNull())
     return _change_flags(rows, ["subject_id", "hadm_id"], hour_bucket("starttime"))
 
 
 def dose_changes(prescriptions: DataFrame) -> DataFrame:
+    """One row per order, copies included; only the first of a group of copies can change."""
     flagged = admission_orders(prescriptions.where(F.col("drug").isNotNull()))
-    return flagged.select("subject_id", "hadm_id", "pharmacy_id", "drug", "starttime", "dose", "dose_changed")
+    copies = flagged.select("*", F.posexplode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+                            .alias("copy", "_unused"))
+    return copies.select("subject_id", "hadm_id", "pharmacy_id", "drug", "starttime", "dose",
+                         (F.col("dose_changed") & (F.col("copy") == 0)).alias("dose_changed"))
 
 
 def route_changes(prescriptions: DataFrame) -> DataFrame:
@@ -67,33 +88,35 @@ def route_changes(prescriptions: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("reference_route_change_count"))
 
 
+def _summary(count_route_changes: bool, all_rows: bool) -> list:
+    """The seven features over distinct orders, each weighted by its number of copies."""
+    n = F.col("copies")
+    with_dose = F.sum(F.when(F.col("dose").isNotNull(), n))
+    route = F.count_if("route_changed") if count_route_changes else F.lit(0).cast("long")
+    return [
+        F.coalesce(F.sum(n) if all_rows else F.sum(F.when(F.col("drug").isNotNull(), n)), F.lit(0))
+        .cast("long").alias("total_prescriptions"),
+        F.count_distinct("drug").alias("unique_drugs"),
+        F.coalesce(F.sum(F.when(F.col("is_iv"), n)), F.lit(0)).cast("long").alias("iv_prescriptions"),
+        (F.sum(F.col("dose") * n) / with_dose).alias("avg_dose"),
+        F.max("dose").alias("max_dose"),
+        F.count_if("dose_changed").alias("dose_change_count"),
+        route.alias("route_change_count"),
+    ]
+
+
 def daily_prescription_features(prescriptions: DataFrame, count_route_changes: bool = False) -> DataFrame:
     """The prescription training matrix: seven features per subject, admission and day."""
     flagged = admission_orders(prescriptions)
-    route = (F.count_if("route_changed") if count_route_changes else F.lit(0).cast("long"))
     return flagged.groupBy("subject_id", "hadm_id", F.to_date("starttime").alias("day")).agg(
-        F.count("drug").alias("total_prescriptions"),
-        F.count_distinct("drug").alias("unique_drugs"),
-        F.count_if("is_iv").alias("iv_prescriptions"),
-        F.avg("dose").alias("avg_dose"),
-        F.max("dose").alias("max_dose"),
-        F.count_if("dose_changed").alias("dose_change_count"),
-        route.alias("route_change_count"))
+        *_summary(count_route_changes, all_rows=False))
 
 
 def patient_prescription_features(prescriptions: DataFrame, count_route_changes: bool = False) -> DataFrame:
     """The seven features over each patient's whole history, every row counted."""
-    rows = with_dose_and_route(prescriptions).withColumn("patient_id", F.col("subject_id"))
+    rows = prescriptions.withColumn("dose", dose_number("dose_val_rx")).withColumn("patient_id", F.col("subject_id"))
     flagged = _change_flags(rows, ["patient_id"], nulls_last_bucket("starttime", "pharmacy_id"))
-    route = (F.count_if("route_changed") if count_route_changes else F.lit(0).cast("long"))
-    return flagged.groupBy("patient_id").agg(
-        F.count(F.lit(1)).alias("total_prescriptions"),
-        F.count_distinct("drug").alias("unique_drugs"),
-        F.count_if("is_iv").alias("iv_prescriptions"),
-        F.avg("dose").alias("avg_dose"),
-        F.max("dose").alias("max_dose"),
-        F.count_if("dose_changed").alias("dose_change_count"),
-        route.alias("route_change_count"))
+    return flagged.groupBy("patient_id").agg(*_summary(count_route_changes, all_rows=True))
 
 
 _DOSE_SQL = f"TRY_CAST(NULLIF(regexp_extract(dose_val_rx, '{DOSE_PATTERN}', 0), '') AS DOUBLE)"

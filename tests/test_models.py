@@ -258,3 +258,22 @@ def test_training_medians_and_scaling_by_brute_force(spark):
             assert s.mean == pytest.approx(float(filled.mean()), rel=1e-9, abs=1e-9)
             assert s.std == pytest.approx(float(filled.std()), rel=1e-9, abs=1e-9)
             assert s.scale == (1.0 if s.std == 0 else s.std)
+
+
+def test_range_buckets_equal_plain_windows_with_a_hot_hour(spark):
+    rng = np.random.default_rng(9)
+    base = dt.datetime(2150, 1, 1, 8)
+    rows = []
+    for seq in range(2000):
+        patient = 1 if seq < 1800 else 2 + seq % 3
+        # Most rows of patient 1 fall in one hour, many at the very same second.
+        t = base + dt.timedelta(seconds=int(rng.integers(0, 5)) if seq % 2 else int(rng.integers(0, 3600)))
+        rows.append((patient, seq, None if seq % 97 == 0 else t, float(rng.integers(0, 9))))
+    df = spark.createDataFrame(rows, "p long, seq long, t timestamp_ntz, v double")
+    plain = Window.partitionBy("p").orderBy(F.col("t").asc_nulls_last(), "seq")
+    expected = df.select("seq", F.lag("v").over(plain).alias("prev_v"), F.row_number().over(plain).alias("n"))
+    order = [F.col("t"), F.col("seq")]
+    lagged = lag_in_order(df, ["p"], order, ["v"], bucket=None)
+    numbered = number_in_order(df, ["p"], order, bucket=None, name="n")
+    got = lagged.join(numbered.select("seq", "n"), "seq").select("seq", "prev_v", "n")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardscreen.session import shared_root
+
 _BUCKET = "_seg_bucket"
 
 
@@ -37,19 +39,40 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return joined.drop(*[right[k] for k in keys])
 
 
+def _bucketed(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column],
+              bucket: Column | None) -> DataFrame:
+    """``df`` with the sort key and its bucket.
+
+    Without a bucket expression, buckets are the ranges of a range partitioning on (partition,
+    sort key): one more shuffle and a write, but every (partition, bucket) holds about
+    ``1 / ranges`` of the rows however the data is skewed, even when one hour of one group holds
+    most of them. The range bounds come from a sample, so the bucketed rows are checkpointed to
+    the shared folder: both uses below must see the same buckets, also after a lost executor.
+    """
+    d = df.withColumn("_seg_key", _sort_key(order))
+    if bucket is not None:
+        return d.withColumn(_BUCKET, bucket)
+    spark = df.sparkSession
+    shared_root(spark)
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = d.repartitionByRange(ranges, *[F.col(c) for c in partition_cols], F.col("_seg_key"))
+    return ranged.withColumn(_BUCKET, F.spark_partition_id().cast("long")).checkpoint(eager=True)
+
+
 def lag_in_order(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column],
-                 value_cols: Sequence[str], bucket: Column, prefix: str = "prev_") -> DataFrame:
+                 value_cols: Sequence[str], bucket: Column | None, prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + v`` holding ``v`` of the preceding row within each partition.
 
     ``order`` is ascending with nulls last and must be a total order within a partition; ``bucket``
-    must never decrease along it. The first row of a partition gets nulls.
+    must never decrease along it (None: range buckets, see :func:`_bucketed`). The first row of a
+    partition gets nulls.
 
     Rows after the first of their bucket take the lag inside the bucket. Only the edge rows of
     each bucket (its first and last) go through a second window across buckets, which therefore
     sees at most two rows per bucket; the two parts are unioned, with no join.
     """
     parts = list(partition_cols)
-    d = df.withColumn(_BUCKET, bucket).withColumn("_seg_key", _sort_key(order))
+    d = _bucketed(df, parts, order, bucket)
     w = Window.partitionBy(*parts, _BUCKET).orderBy("_seg_key")
     size = Window.partitionBy(*parts, _BUCKET)
     d = d.withColumn("_seg_rn", F.row_number().over(w)).withColumn("_seg_n", F.count(F.lit(1)).over(size))
@@ -68,14 +91,14 @@ def lag_in_order(df: DataFrame, partition_cols: Sequence[str], order: Sequence[C
 
 
 def number_in_order(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column],
-                    bucket: Column, name: str) -> DataFrame:
+                    bucket: Column | None, name: str) -> DataFrame:
     """Add ``name`` = 1, 2, ... along ``order`` within each partition (a skew-safe row_number).
 
     The last row of each bucket carries the bucket's size; a running sum over those rows (one
     per bucket) gives each bucket's offset, which is joined back on (partition, bucket).
     """
     parts = list(partition_cols)
-    d = df.withColumn(_BUCKET, bucket).withColumn("_seg_key", _sort_key(order))
+    d = _bucketed(df, parts, order, bucket)
     w = Window.partitionBy(*parts, _BUCKET).orderBy("_seg_key")
     size = Window.partitionBy(*parts, _BUCKET)
     d = d.withColumn("_seg_rn", F.row_number().over(w)).withColumn("_seg_n", F.count(F.lit(1)).over(size))

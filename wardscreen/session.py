@@ -74,6 +74,8 @@ def shared_root(spark: SparkSession) -> str:
     the setting must name a shared location.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):

@@ -6,7 +6,7 @@ is found by narrowing a value range: a pass counts the rows of the current range
 equal-width sub-ranges (a grouped aggregation, partially aggregated on every executor), and the
 sub-range holding the rank becomes the next range, bounded by its actual smallest and largest
 value. Once a range holds at most ``local_limit`` rows, or a single value, a window over just
-those rows picks the exact value. Only histograms and the final values reach the driver.
+those rows picks the exact value. Only histograms and the final values reach Spark's driver.
 
 The values are read several times, so they are cached (memory, then disk) for the duration of
 the call; a lost cached block is recomputed from its lineage.

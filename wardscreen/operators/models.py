@@ -1,7 +1,7 @@
 """The three domain anomaly models: training sets, imputation, scaling, forests, scores.
 
 Each domain model is median imputation, standard scaling and an isolation forest fitted on the
-cohort's training matrix. Everything collected to the driver is bounded by the model size: per
+cohort's training matrix. Everything collected to Spark's driver is bounded by the model size: per
 feature statistics, a sample pool of at most ``trees * 256`` rows and the forest's nodes.
 """
 

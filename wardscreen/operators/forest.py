@@ -123,24 +123,34 @@ class Forest:
         return cls(feature, split, left, right, value, sample_size, depth_limit(sample_size))
 
     def raw_scores(self, x: np.ndarray) -> np.ndarray:
-        """``-2^(-mean path length / c(sample_size))`` per row of ``x``; in [-1, 0)."""
-        trees = self.feature.shape[0]
+        """``-2^(-mean path length / c(sample_size))`` per row of ``x``; in [-1, 0).
+
+        All trees walk all rows one level at a time. Node arrays are used flat: a (tree, node)
+        pair is the position ``tree * width + node``, and a (row, feature) cell of ``x`` is
+        ``row * features + feature``, so every lookup is a single ``take``.
+        """
+        trees, width = self.feature.shape
         m = x.shape[0]
         if m == 0:
             return np.zeros(0)
-        node = np.zeros((trees, m), dtype=np.int32)
-        tree_idx = np.arange(trees)[:, None]
-        row_idx = np.broadcast_to(np.arange(m)[None, :], (trees, m))
+        x = np.ascontiguousarray(x, dtype=float)
+        n_features = max(x.shape[1], 1)
+        cells = x.ravel() if x.shape[1] else np.zeros(m)
+        feature, split = self.feature.ravel(), self.split.ravel()
+        left, right = self.left.ravel(), self.right.ravel()
+        base = (np.arange(trees, dtype=np.int64) * width)[:, None]
+        row_base = (np.arange(m, dtype=np.int64) * n_features)[None, :]
+        pos = np.broadcast_to(base, (trees, m)).copy()
         for _ in range(self.depth + 1):
-            f = self.feature[tree_idx, node]
+            f = feature.take(pos)
             internal = f >= 0
             if not internal.any():
                 break
-            xv = x[row_idx, np.where(internal, f, 0)]
-            go_left = xv <= self.split[tree_idx, node]
-            nxt = np.where(go_left, self.left[tree_idx, node], self.right[tree_idx, node])
-            node = np.where(internal, nxt, node)
-        mean_path = self.value[tree_idx, node].mean(axis=0)
+            xv = cells.take(row_base + np.where(internal, f, 0))
+            go_left = xv <= split.take(pos)
+            nxt = base + np.where(go_left, left.take(pos), right.take(pos))
+            pos = np.where(internal, nxt, pos)
+        mean_path = self.value.ravel().take(pos).mean(axis=0)
         denom = float(average_path_length([self.sample_size])[0])
         if denom == 0.0:
             return np.full(m, -0.5)

@@ -8,6 +8,7 @@ Subpackages:
 - ``operators``: the screening operators, taking and returning DataFrames.
 - ``plans``: one job per named query, taking ``(spark, tables_dir)``.
 - ``streaming``: the incremental versions of the jobs on Structured Streaming.
+- ``api``: the workflow's entry points, DataFrames in and out.
 
 Outputs prioritise records for professional review; they are not diagnoses.
 """

@@ -61,5 +61,7 @@ def cohort_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_cohort_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cohort_comparison(_t(spark, tables_dir, "bedside_vitals"), clinical.vital_pivot(spark, tables_dir),
-                                     approximate=True)
+    """As :func:`cohort_comparison` with sketched quartiles; the pivot is again written once."""
+    folder = run_folder(spark, "approx_cohort_comparison")
+    pivot = write_and_read(clinical.vital_pivot(spark, tables_dir), f"{folder}/pivot")
+    return reports.cohort_comparison(_t(spark, tables_dir, "bedside_vitals"), pivot, approximate=True)

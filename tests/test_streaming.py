@@ -143,3 +143,36 @@ def test_video_evaluation_stream_adds_changes_per_batch(spark):
     long = got.where("video_id = 1").first()
     assert (long.frames_analyzed, long.total_detections) == (5, 7)
     assert got.where("video_id = 3").first().status == "critical"
+
+
+def test_archive_ingest_stream_restarts_without_duplicates(spark):
+    import io
+    import zipfile
+
+    from wardscreen.plans import uploads
+
+    def archive(members):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as zf:
+            for name, data in members.items():
+                zf.writestr(name, data)
+        return buf.getvalue()
+
+    schema = "path string, modification_time timestamp_ntz, length long, content binary"
+    # Made-up uploads: a video and a note, an unsafe archive, and bytes that are not a ZIP.
+    first = [("a.zip", _t(8), 1, archive({"v.mp4": b"\x00\x00\x00\x18ftypisom", "note.txt": b"x"})),
+             ("bad.zip", _t(8), 1, archive({"../escape.txt": b"x"}))]
+    second = [("c.zip", _t(9), 1, b"not a zip at all")]
+    landing, sink, ckpt = _folders()
+    _land(spark, first, schema, landing)
+    jobs.archive_ingest_stream(table_stream(spark, landing, schema), sink, ckpt)
+    _land(spark, second, schema, landing)
+    jobs.archive_ingest_stream(table_stream(spark, landing, schema), sink, ckpt)
+    got = jobs.archive_ingest_stream(table_stream(spark, landing, schema), sink, ckpt)
+
+    batch = uploads.ingest(spark.createDataFrame(first + second, schema), tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    columns = uploads.OUTCOME_COLUMNS
+    assert sorted(map(tuple, got.select(*columns).collect()), key=str) == \
+        sorted(map(tuple, batch.select(*columns).collect()), key=str)
+    assert {(r.archive_path, r.outcome, r.reason) for r in got.where("member_path IS NULL").collect()} == {
+        ("bad.zip", "rejected", "unsafe_path"), ("c.zip", "rejected", "not_zip")}

@@ -52,7 +52,7 @@ def alert_feed(vitals: DataFrame | None, prescriptions: DataFrame | None, transf
     """
     rules = alerts.rule_alert_rows(vitals, prescriptions, transfers)
     scores = _scores(vitals, prescriptions, transfers, models, staging) if models else None
-    return reports.alert_feed(rules, scores)
+    return reports.alert_feed(rules, scores, staging)
 
 
 def patient_report(patients: DataFrame, vitals: DataFrame | None, prescriptions: DataFrame | None,
@@ -64,7 +64,7 @@ def patient_report(patients: DataFrame, vitals: DataFrame | None, prescriptions:
     written there once.
     """
     scores = _scores(vitals, prescriptions, transfers, models, staging)
-    feed = reports.alert_feed(alerts.rule_alert_rows(vitals, prescriptions, transfers), scores)
+    feed = reports.alert_feed(alerts.rule_alert_rows(vitals, prescriptions, transfers), scores, staging)
     return reports.patient_report(patients, feed, m.category_scores(patients, scores))
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardscreen.sources.writes import write_and_read
+
 from wardscreen.functions.exprs import hour_bucket, nulls_last_bucket
 from wardscreen.functions.ordering import number_in_order
 from wardscreen.functions.quantiles import approx_quantiles, exact_quantiles
@@ -18,13 +20,14 @@ TIMELINE_LIMITS = {"heart_rate": (45.0, 120.0), "spo2": (90.0, None), "systolic_
 FEED_COLUMNS = ["patient_id", "alert_seq", "rule_id", "row_seq", "category", "severity", "title", "message", "score"]
 
 
-def alert_feed(rule_rows: DataFrame | None, scores: DataFrame | None) -> DataFrame:
+def alert_feed(rule_rows: DataFrame | None, scores: DataFrame | None, staging: str | None = None) -> DataFrame:
     """Number every patient's alerts: rules in feed order, then model alerts by domain.
 
     ``rule_rows`` comes from :func:`alerts.rule_alert_rows`; ``scores`` from the anomaly scorer
     with ``order_time``. Vital model alerts follow reading time (untimed last), then ``row_seq``.
     The numbering is skew-safe: a patient with very many alerts is split into buckets. It reads
-    its input twice, so pass scores that are already written rather than computed on the fly.
+    its input twice; with a ``staging`` folder the unnumbered alerts are written there first, so
+    neither the rules nor the scores are computed twice.
     """
     parts = []
     if rule_rows is not None:
@@ -40,6 +43,8 @@ def alert_feed(rule_rows: DataFrame | None, scores: DataFrame | None) -> DataFra
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    if staging is not None:
+        out = write_and_read(out, f"{staging}/unnumbered")
     sub = (F.when(F.col("section") == 1, F.floor(F.col("o1") / 65536).cast("long"))
            .when(F.col("section") == 6, nulls_last_bucket("t", "o1"))
            .otherwise(F.lit(0).cast("long")))

@@ -16,10 +16,11 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def alert_feed(spark: SparkSession, tables_dir: str, scores: DataFrame | None = None) -> DataFrame:
+def alert_feed(spark: SparkSession, tables_dir: str, scores: DataFrame | None = None,
+               staging: str | None = None) -> DataFrame:
     rules = alerts.rule_alert_rows(_t(spark, tables_dir, "bedside_vitals"), _t(spark, tables_dir, "prescriptions"),
                                    _t(spark, tables_dir, "transfers"))
-    return reports.alert_feed(rules, scores if scores is not None else scored_patients(spark, tables_dir))
+    return reports.alert_feed(rules, scores if scores is not None else scored_patients(spark, tables_dir), staging)
 
 
 def patient_alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def patient_alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "alert_feed")
     fitted_models(spark, tables_dir)
     scores = write_and_read(scored_patients(spark, tables_dir), f"{folder}/scores")
-    return write_and_read(alert_feed(spark, tables_dir, scores), f"{folder}/feed")
+    return write_and_read(alert_feed(spark, tables_dir, scores, staging=folder), f"{folder}/feed")
 
 
 def patient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def patient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "patient_report")
     fitted_models(spark, tables_dir)
     scores = write_and_read(scored_patients(spark, tables_dir), f"{folder}/scores")
-    feed = write_and_read(alert_feed(spark, tables_dir, scores), f"{folder}/alert_feed")
+    feed = write_and_read(alert_feed(spark, tables_dir, scores, staging=folder), f"{folder}/alert_feed")
     category = m.category_scores(_t(spark, tables_dir, "patients"), scores)
     report = reports.patient_report(_t(spark, tables_dir, "patients"), feed, category)
     return write_and_read(report, f"{folder}/report")

@@ -134,7 +134,7 @@ def workbook_report(cleaned: DataFrame, patients: DataFrame, models: dict, stagi
     scores = m.anomaly_scores(m.scoring_matrix(inputs["vitals"], orders, inputs["transfers"]), models)
     if staging is not None:
         scores = write_and_read(scores, f"{staging}/scores")
-    feed = reports.alert_feed(rules, scores)
+    feed = reports.alert_feed(rules, scores, staging)
     listed = patients.select(F.col("patient_key").alias("subject_id"))
     report = reports.patient_report(listed, feed, m.category_scores(listed, scores))
     return report.withColumnRenamed("patient_id", "patient_key")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardscreen.llm import ngram_join, suffix_dedup
+from wardscreen.llm import byte_bpe, ngram_join, packing, suffix_dedup
 from wardscreen.sources.tables import read_table
 
 
@@ -18,3 +20,18 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats an earlier 100-byte string, and a digest of what is left."""
     kept = suffix_dedup.without_repeats(read_table(spark, tables_dir, "documents"), length=100)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _tokenizer_file(name: str) -> str:
+    """A public vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of what they decode to."""
+    return byte_bpe.round_trip(read_table(spark, tables_dir, "documents"), _tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's ids stand in training sequences of 2048."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), _tokenizer_file("byte_bpe_50k.json"))

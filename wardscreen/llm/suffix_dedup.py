@@ -232,7 +232,14 @@ def _mark_repeats(length: int):
     return mark
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _remove(characters: bool):
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _without_spans(batches, characters)
+
+    return remove
+
+
+def _without_spans(batches: Iterator[pa.RecordBatch], characters: bool) -> Iterator[pa.RecordBatch]:
     for batch, data, offsets in with_text(batches):
         spans = batch.column("spans")
         per = spans.value_lengths().to_numpy()
@@ -243,6 +250,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(change, offsets[row] + begin, 1)
             np.add.at(change, offsets[row] + end, -1)
         removed = np.cumsum(change[:-1]) > 0
+        if characters and removed.any():  # a character that loses a byte goes as a whole
+            number = np.cumsum((data & 0xC0) != 0x80)
+            removed = np.bincount(number[removed], minlength=number[-1] + 1)[number] > 0
         count = np.concatenate(([0], np.cumsum(removed)))
         edge = np.zeros(len(data) + 1, bool)
         edge[offsets] = True
@@ -257,10 +267,11 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 100, characters: bool = False) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every document of ``docs`` (``doc_id``, ``text``).
 
-    ``kept`` holds the UTF-8 bytes that remain, ``n_spans`` counts the maximal removed runs. Null and
+    ``kept`` holds the UTF-8 bytes that remain, ``n_spans`` counts the maximal removed runs. With
+    ``characters`` what remains is whole characters, so that ``kept`` is text again. Null and
     empty texts keep nothing and lose nothing; of equal texts the one with the smallest id stays whole.
     ``doc_id`` identifies a document: rows with a null id are left out. Other columns are ignored.
     """
@@ -278,4 +289,4 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
              .groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
     return docs.join(spans, "doc_id", "left").select(
         "doc_id", "text", F.coalesce("spans", F.array().cast("array<struct<begin:long,end:long>>")).alias("spans")
-    ).mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    ).mapInArrow(_remove(characters), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

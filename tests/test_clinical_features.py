@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from wardscreen.operators.forest import tree_sample
 from wardscreen.operators import alerts, prescriptions as rx, transfers as tr, vitals
 from wardscreen.plans import clinical
 
@@ -38,3 +40,18 @@ def test_matches_sql(spark, name, sql, sf):
     folder = sf_dir(sf)
     df = getattr(clinical, name)(spark, folder)
     assert_same_rows(df, duck(folder), sql)
+
+
+def test_orders_that_differ_only_in_route_keep_their_rows(spark):
+    rows = [(1, 1, 7, "x", "2150-01-01 08:00:00", "5", r) for r in ("IV", "PO", "PR", "IM", "SC")] * 3
+    df = spark.createDataFrame(rows, "subject_id long, hadm_id long, pharmacy_id long, drug string, starttime string, "
+                                     "dose_val_rx string, route string")
+    df = df.withColumn("starttime", F.col("starttime").cast("timestamp_ntz"))
+    assert rx.dose_changes(df).count() == 15
+    assert rx.route_changes(df).first().route_change_count == 4
+
+
+def test_trees_sample_by_one_rule():
+    for pool in (51_199, 51_200):
+        draws = [set(tree_sample(pool, 256, 42, tree).tolist()) for tree in range(3)]
+        assert all(len(d) == 256 and max(d) - min(d) > 10_000 for d in draws)

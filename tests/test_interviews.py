@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 
-from wardscreen.functions.json_recovery import recover
+from wardscreen.functions.json_recovery import NOTHING, recover, recover_series
 from wardscreen.operators import interviews as iv
 from wardscreen.plans import interviews as plans
 
@@ -44,8 +46,22 @@ def test_recovers_objects(text, value):
 
 @pytest.mark.parametrize("text", FAILED)
 def test_unrecoverable(text):
-    from wardscreen.functions.json_recovery import _MISSING
-    assert recover(text) is _MISSING
+    assert recover(text) is NOTHING
+
+
+@pytest.mark.parametrize("text,value", [('```{"a":1}```', {"a": 1}), ('```\n{"a":1}\n```', {"a": 1}),
+                                        ('```text\n{"a":1}\n```', {"a": 1}), ('```json\n[1, {"b": [2', [1, {"b": [2]}])])
+def test_fences_and_cut_off_text(text, value):
+    assert recover(text) == value
+
+
+def test_every_response_gives_a_row():
+    # Made-up hostile responses: nesting beyond any parser's depth, half a surrogate pair, no finite number.
+    texts = pd.Series(["[" * 200_000, "[" * 50_000 + "]" * 50_000, '{"a":"\\ud800"}', '{"a":1e999,"b":NaN}', None])
+    rows = recover_series(texts)
+    assert rows["is_object"].tolist() == [False, False, True, True, False]
+    assert rows["recovered"].tolist()[2:] == ['{"a": "\ufffd"}', '{"a": null, "b": null}', None]
+    pa.Table.from_pandas(rows)
 
 
 @pytest.mark.parametrize("text,value", NOT_OBJECT)
@@ -106,6 +122,18 @@ def test_redaction_masks_identifiers_and_keeps_clinical_text(spark):
     assert got[5].text is None and got[5].phone_count == 0
 
 
+def test_redaction_leaves_no_long_number(spark):
+    """No masked text keeps five digits in a row or a phone's area code, whatever the patterns say."""
+    import re
+
+    df = spark.read.parquet(sf_dir("sf0.1") + "/utterances.parquet")
+    rows = iv.transcript_redaction(df).collect()
+    left = re.compile(r"\d{5}|\+\d|\(\d{3}\)|\d{3}[ .-]#")
+    assert [r.text for r in rows if r.text and left.search(r.text)] == []
+    # Each turn of the table holds one identifier at most.
+    assert {sum(r[f"{k}_count"] for k in iv.REDACTION_PATTERNS) for r in rows} == {0, 1}
+
+
 def test_redaction_leaves_no_pattern_in_whole_table(spark):
     import re
 

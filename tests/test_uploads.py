@@ -105,6 +105,36 @@ def test_ingest_outcomes(spark, tmp_path):
         (1, "heart_rate"), (2, "spo2"), (3, "frequent_transfers"), (4, "icu_passage")]
 
 
+def test_ingest_survives_damaged_members_and_repeated_archives(spark, tmp_path):
+    """Made-up hostile uploads: every member has one outcome, and bad ones leave the others alone."""
+    book = workbook({"vitals": [["charttime", "heart_rate", "heart_rate"], ["45000", "130", "70"]]})
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("good.xlsx", book)
+        zf.writestr("bad.xlsx", book + b"tail of the damaged member")
+        zf.writestr("1: notes.txt", b"hi")
+        zf.writestr("v.mp4", b"\x00\x00\x00\x18ftyp" + b"video" * 1000)
+        zf.writestr("locked.xlsx", book)
+        at = zf.getinfo("bad.xlsx").header_offset + 60
+    content = bytearray(packed.getvalue())
+    content[at:at + 40] = bytes(40)
+    # Set the encryption flag of the last member, in its own header and in the directory.
+    for mark, flag in ((b"PK\x03\x04", 6), (b"PK\x01\x02", 8)):
+        content[content.rindex(mark) + flag] |= 1
+    arch = _archives(spark, {"a.zip": bytes(content), "b.zip": bytes(content)})
+    out = uploads.ingest(arch, str(tmp_path / "hostile")).collect()
+    want = {("good.xlsx", "processed", None), ("bad.xlsx", "error", "damaged_member"),
+            ("1: notes.txt", "ignored", None), ("v.mp4", "pending", "awaiting_detections"),
+            ("locked.xlsx", "error", "damaged_member")}
+    assert len(out) == 10
+    for name in ("a.zip", "b.zip"):
+        assert {(r.member_path, r.outcome, r.reason) for r in out if r.archive_path == name} == want
+    vitals = spark.read.parquet(str(tmp_path / "hostile" / "patient_inputs" / "vitals")).collect()
+    assert [(v.heart_rate, str(v.charttime)) for v in vitals] == [(70.0, "2023-03-15 00:00:00")]
+    staged = spark.read.parquet(str(tmp_path / "hostile" / "members"))
+    assert staged.where("member_path = 'v.mp4' and (content is not null or length(head) > 12)").count() == 0
+
+
 def _small_models(spark):
     """Models fitted on a made-up cohort: a normal cloud per domain."""
     import datetime as dt

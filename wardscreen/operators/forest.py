@@ -76,15 +76,12 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict[s
             "size": np.array(size, dtype=np.int64), "value": np.array(value)}
 
 
-def tree_sample(pool_rows: int, sample_size: int, trees: int, seed: int, tree_id: int) -> np.ndarray:
-    """Row positions of one tree's sample within the hash-ordered pool.
+def tree_sample(pool_rows: int, sample_size: int, seed: int, tree_id: int) -> np.ndarray:
+    """Row positions of one tree's sample: a draw without replacement from the pool.
 
-    A full pool (``trees * sample_size`` rows, from a larger table) is cut into disjoint slices, each
-    a uniform sample without replacement of the table. A smaller pool is the whole table, and each
-    tree draws its own sample from it.
+    The pool is the whole table, or the ``trees * sample_size`` rows of it with the lowest hashes; the
+    rule is the same for both.
     """
-    if pool_rows >= trees * sample_size:
-        return np.arange(tree_id * sample_size, (tree_id + 1) * sample_size)
     rng = np.random.default_rng([seed, tree_id, 0])
     return np.sort(rng.choice(pool_rows, size=sample_size, replace=False))
 
@@ -93,7 +90,7 @@ def grow_trees(pool: np.ndarray, tree_ids, sample_size: int, trees: int, seed: i
     """Yield ``(tree_id, node arrays)`` for the given tree ids."""
     max_depth = depth_limit(sample_size)
     for t in tree_ids:
-        rows = pool[tree_sample(len(pool), sample_size, trees, seed, int(t))]
+        rows = pool[tree_sample(len(pool), sample_size, seed, int(t))]
         yield int(t), grow_tree(rows, np.random.default_rng([seed, int(t), 1]), max_depth)
 
 

@@ -38,13 +38,14 @@ PROMPT_TAIL = "\n\nAnswer with the JSON object only."
 
 CONDITION_TYPE = "array<struct<condition:string,rationale:string,confidence:string>>"
 
-# Identifier patterns masked by the redaction job (Java regex). Names and places are not covered.
+# Identifier patterns masked by the redaction job (Java regex), in this order: each looks at what the
+# ones before it have left. Names and places are not covered.
 REDACTION_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}",
     "ssn": r"\b\d{3}-\d{2}-\d{4}\b",
-    "banking": r"\b(?:[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}|\d{4}(?:[ -]?\d{4}){2,4})\b",
     "birth_date": r"\b(?:\d{1,2}[/.-]\d{1,2}[/.-](?:19|20)\d{2}|(?:19|20)\d{2}-\d{2}-\d{2})\b",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{3,5}[ .-]\d{4}\b",
+    "banking": r"\b(?:[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|\d{4}(?:[ -]\d{4}){2,4}|\d{8,19})\b",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:(?:\(\d{2,4}\)|\b\d{2,4})[ .-]?){0,2}\b\d{3,5}[ .-]\d{4}\b",
 }
 MASK = "#"
 
@@ -93,13 +94,12 @@ def transcript_assembly(utterances: DataFrame) -> DataFrame:
 
 def transcript_redaction(utterances: DataFrame) -> DataFrame:
     """Utterances with identifiers masked, and how many of each kind were masked."""
-    text = F.col("text")
-    counts = {f"{k}_count": F.coalesce(F.regexp_count(text, F.lit(p)), F.lit(0)).cast("int")
-              for k, p in REDACTION_PATTERNS.items()}
-    masked = text
-    for p in REDACTION_PATTERNS.values():
-        masked = F.regexp_replace(masked, p, MASK * 4)
-    return utterances.select("interview_id", "turn", "speaker", masked.alias("text"), *[c.alias(n) for n, c in counts.items()])
+    masked = utterances.select("interview_id", "turn", "speaker", "text")
+    for kind, pattern in REDACTION_PATTERNS.items():
+        masked = masked.withColumns({
+            f"{kind}_count": F.coalesce(F.regexp_count("text", F.lit(pattern)), F.lit(0)).cast("int"),
+            "text": F.regexp_replace("text", pattern, MASK * 4)})
+    return masked
 
 
 def analysis_requests(transcripts: DataFrame) -> DataFrame:

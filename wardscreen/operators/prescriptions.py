@@ -28,6 +28,9 @@ def iv_route_flag(prescriptions: DataFrame) -> DataFrame:
 ORDER_COLUMNS = ["drug", "starttime", "pharmacy_id", "dose", "route_text"]
 
 
+COPY_BLOCK = 10_000
+
+
 def _distinct_orders(rows: DataFrame, group_cols: list[str]) -> DataFrame:
     """Orders with exact copies collapsed into one row and their number of ``copies``.
 
@@ -44,12 +47,12 @@ def _change_flags(rows: DataFrame, group_cols: list[str], bucket) -> DataFrame:
     """Distinct orders flagged for a dose and a route change against the previous order of the
     same drug in the group; the flags hold for the first copy, later copies never change.
 
-    Orders sort by start time, order id and dose, each nulls last. A null on either side is no
+    Orders sort by start time, order id, dose and route, each nulls last. A null on either side is no
     dose change; a null route reads as empty text. Rows without a drug never change.
     """
     orders = _distinct_orders(rows, group_cols)
     lagged = lag_in_order(orders, group_cols + ["drug"],
-                          [F.col("starttime"), F.col("pharmacy_id"), F.col("dose")],
+                          [F.col("starttime"), F.col("pharmacy_id"), F.col("dose"), F.col("route_text")],
                           ["dose", "route_text"], bucket=bucket)
     has_drug = F.col("drug").isNotNull()
     return lagged.withColumns({
@@ -69,8 +72,10 @@ def admission_orders(prescriptions: DataFrame) -> DataFrame:
 def dose_changes(prescriptions: DataFrame) -> DataFrame:
     """One row per order, copies included; only the first of a group of copies can change."""
     flagged = admission_orders(prescriptions.where(F.col("drug").isNotNull()))
-    copies = flagged.select("*", F.posexplode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-                            .alias("copy", "_unused"))
+    # Copies are written out block by block, so that no array grows with their number.
+    blocks = flagged.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPY_BLOCK))))
+    last = F.least(F.col("copies"), F.col("first") + COPY_BLOCK) - 1
+    copies = blocks.withColumn("copy", F.explode(F.sequence("first", last)))
     return copies.select("subject_id", "hadm_id", "pharmacy_id", "drug", "starttime", "dose",
                          (F.col("dose_changed") & (F.col("copy") == 0)).alias("dose_changed"))
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardscreen.functions.exprs import ratio_half_up_4
-from wardscreen.functions.joins import broadcast_if_small
 
 SAMPLE_RATE = 15
 MIN_CONFIDENCE = 0.25
@@ -31,7 +30,7 @@ UNEXPECTED_RATE_CRITICAL = 0.2
 FINDING_TEXTS = {
     "low_patient_visibility": ("A person is visible in too few analysed frames",
                                "The procedure cannot be followed on the recording",
-                               "Reposition the camera so the patient stays in view"),
+                               "Film from a place that shows the whole treatment area"),
     "crowded_scene_interference": ("Three or more people appear in many analysed frames",
                                    "People block the view of the procedure",
                                    "Keep the view of the patient clear"),
@@ -57,7 +56,7 @@ def detection_records(detections: DataFrame, frames: DataFrame, classes: DataFra
     kept = detections.where((F.col("confidence") >= F.lit(min_confidence))
                             & (F.col("frame_index") % F.lit(sample_rate) == 0))
     on_frames = kept.join(analysed, ["video_id", "frame_index"], "left_semi")
-    names = broadcast_if_small(classes.select("class_id", "class_name"))
+    names = classes.select("class_id", "class_name")
     named = on_frames.join(names, "class_id", "left")
     return named.select(
         "video_id", "frame_index", "det_seq", "class_id",

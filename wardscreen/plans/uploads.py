@@ -15,12 +15,12 @@ from wardscreen.sources.writes import write_and_read
 OUTCOME_COLUMNS = ["upload_id", "archive_path", "member_path", "file_type", "outcome", "reason"]
 
 
-def expanded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ar.expanded_archives(read_table(spark, tables_dir, "upload_archives"))
+def expanded(spark: SparkSession, tables_dir: str, reads: bool = True) -> DataFrame:
+    return ar.expanded_archives(read_table(spark, tables_dir, "upload_archives"), reads)
 
 
 def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ar.archive_members(expanded(spark, tables_dir))
+    return ar.archive_members(expanded(spark, tables_dir, reads=False))
 
 
 def file_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,11 +32,14 @@ def container_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ooxml_workbooks(members: DataFrame) -> DataFrame:
-    """Members typed as workbooks that carry the OOXML (ZIP) signature, keyed per patient."""
-    content = F.coalesce(F.col("content"), F.lit(b"").cast("binary"))
+    """Members typed as workbooks that carry the OOXML (ZIP) signature, keyed per patient.
+
+    The key names the archive's content, so an archive uploaded twice gives each workbook once.
+    """
     books = members.where((F.col("archive_status") == "ok") & (ar.file_type(F.col("member_path")) == "xls")
-                          & ar.is_ooxml(content))
-    return books.select(F.concat_ws("/", "upload_id", "member_path").alias("patient_key"), "content")
+                          & ar.is_ooxml(F.col("content")))
+    keyed = books.select(F.concat_ws("/", "upload_id", "member_path").alias("patient_key"), "content")
+    return keyed.dropDuplicates(["patient_key"])
 
 
 def workbook_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,8 +90,8 @@ def ingest(archives: DataFrame, folder: str) -> DataFrame:
 
     readable = reads.where(F.col("sheet").isNull()).select("patient_key", "readable")
     ok = members.where(F.col("archive_status") == "ok")
-    content = F.coalesce(F.col("content"), F.lit(b"").cast("binary"))
-    typed = ok.select("upload_id", "archive_path", "member_path",
+    content = F.coalesce(F.col("head"), F.lit(b"").cast("binary"))
+    typed = ok.select("upload_id", "archive_path", "member_path", "damaged",
                       ar.file_type(F.col("member_path")).alias("file_type"),
                       ar.video_signature_ok(content).alias("video_ok"), ar.is_ooxml(content).alias("ooxml"),
                       ar.is_legacy_workbook(content).alias("legacy"),
@@ -100,6 +103,7 @@ def ingest(archives: DataFrame, folder: str) -> DataFrame:
         return F.struct(F.lit(outcome).alias("o"), F.lit(reason).cast("string").alias("r"))
 
     outcome = (F.when(kind == "ignored", result("ignored", None))
+               .when(F.col("damaged"), result("error", "damaged_member"))
                .when((kind == "video") & ~F.col("video_ok"), result("rejected", "bad_signature"))
                .when((kind == "xls") & ~(F.col("ooxml") | F.col("legacy")), result("rejected", "bad_signature"))
                .when((kind == "xls") & F.col("legacy"), result("error", "legacy_workbook"))

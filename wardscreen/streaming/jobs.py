@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wardscreen.functions.exprs import ratio_half_up_4
-from wardscreen.functions.joins import broadcast_if_small
 from wardscreen.operators import alerts, interviews as iv, video, vitals
 from wardscreen.session import ship_package
 from wardscreen.streaming.keyed_table import read_current, write_batch
@@ -98,7 +97,7 @@ def _frame_facts(frames: DataFrame, detections: DataFrame, classes: DataFrame,
     f = video.frame_sampling(frames, sample_rate).select(
         "video_id", "frame_index", F.lit(1).cast("long").alias("frame_rows"), zero.alias("dets"),
         zero.alias("people"), zero.alias("events"))
-    names = broadcast_if_small(classes.select("class_id", "class_name"))
+    names = classes.select("class_id", "class_name")
     d = (detections.where((F.col("confidence") >= min_confidence) & (F.col("frame_index") % sample_rate == 0))
          .join(names, "class_id", "left")
          .withColumn("class_name", F.coalesce("class_name", F.concat(F.lit("class_"), F.col("class_id").cast("string")))))

@@ -277,7 +277,13 @@ def without_repeats(docs: DataFrame, length: int = 100, characters: bool = False
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.where("doc_id is not null")
-    filed = docs.mapInArrow(_stretch_rows(length), "gram long, doc_id long, start long, strings int, again boolean")
+    # A copy of a whole earlier text holds nothing new: it is marked at once and kept out of the sort.
+    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"),
+                          F.octet_length("text").cast("long").alias("end")).where(F.col("end") >= length)
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = digests.join(firsts, "digest").where("doc_id != first").select("doc_id", F.lit(0).cast("long").alias("begin"), "end")
+    fresh = docs.join(copies.select("doc_id"), "doc_id", "left_anti")
+    filed = fresh.mapInArrow(_stretch_rows(length), "gram long, doc_id long, start long, strings int, again boolean")
     met = (filed.groupBy("gram").agg(F.count("*").alias("n"), F.max("again").alias("loops"))
            .where("n > 1 or loops").select("gram", (F.col("n") > CROWDED).alias("crowded")))
     found = filed.join(met, "gram").groupBy("doc_id").agg(
@@ -285,7 +291,7 @@ def without_repeats(docs: DataFrame, length: int = 100, characters: bool = False
     cut = docs.join(found, "doc_id").select("doc_id", "text", "found").mapInArrow(
         _cut_stretches(length), "gram long, doc_id long, start long, strings int, again boolean, bytes binary")
     spans = (cut.repartition("gram").sortWithinPartitions("gram")
-             .mapInArrow(_mark_repeats(length), "doc_id long, begin long, end long")
+             .mapInArrow(_mark_repeats(length), "doc_id long, begin long, end long").unionByName(copies)
              .groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
     return docs.join(spans, "doc_id", "left").select(
         "doc_id", "text", F.coalesce("spans", F.array().cast("array<struct<begin:long,end:long>>")).alias("spans")

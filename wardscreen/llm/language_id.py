@@ -83,11 +83,13 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Language
     Rows without a text or a language are passed over. Without any there is no language to predict.
     """
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("h", "doc_id"))
-    known = docs.where("lang is not null and text is not null").select(
-        F.col("lang").cast("string").alias("lang"), F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("doc_id").alias("h"), F.col("text").cast("string").alias("text"))
-    # Spark applies the limit to each partition before the shuffle, so a common language is no burden.
-    chosen = known.withColumn("r", rank).where(F.col("r") <= per_language).select("lang", "h", "text")
+    docs = docs.select(F.col("lang").cast("string").alias("lang"), F.col("doc_id").cast("long").alias("doc_id"),
+                       F.xxhash64("doc_id").alias("h"), F.col("text").cast("string").alias("text"))
+    known = docs.where("lang is not null and text is not null and doc_id is not null")
+    # Spark applies the limit to each partition before the shuffle, and only ids are ranked. What is
+    # broadcast is ``per_language`` ids of each language.
+    ids = known.select("lang", "doc_id", "h").withColumn("r", rank).where(F.col("r") <= per_language)
+    chosen = known.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id").select("lang", "h", "text")
     rows = chosen.mapInArrow(_packed_presence, "lang string, h long, bits binary").toPandas()
     rows = rows.sort_values(["h", "lang"], ignore_index=True)
     languages = sorted(rows["lang"].unique())

@@ -68,7 +68,7 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse modulo 2**64."""
     if len(_powers.get("up", ())) < n:
-        size = max(n, SLICE_BYTES * 2)
+        size = max(n, 2 * len(_powers.get("up", ())), 1_000)
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
             _powers[name] = np.concatenate(([np.uint64(1)], np.cumprod(np.full(size - 1, base, np.uint64))))
     return _powers["up"][:n], _powers["down"][:n]

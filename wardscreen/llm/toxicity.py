@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from wardscreen.llm.samples import labelled_sample
 from wardscreen.llm.textbatch import LOWER, mix, prefix_sums, runs, segment_hashes, with_text
+from wardscreen.session import run_folder
+from wardscreen.sources.writes import write_and_read
 
 #: Labelled documents of each class that a fit uses at most.
 PER_CLASS = 4_000
-#: Features are told apart by this many hash values; a fit keeps those that tell the classes apart.
-WIDTH, KEPT = 2**22, 4_096
+#: A fit keeps at most this many features, those that tell the classes apart best. Features are 22-bit hashes.
+KEPT = 2_048
 #: Word beginnings, in bytes, that are features besides the word.
 BEGINNINGS = (4, 5, 6)
 #: Weights of the squared score change between counterfactuals, and of the squared coefficients.
@@ -118,6 +120,34 @@ def _matrix(rows: list[np.ndarray], kept: np.ndarray) -> np.ndarray:
     return out
 
 
+def _telling_features(found: DataFrame, toxic: int, other: int, names: np.ndarray) -> np.ndarray:
+    """The features whose shares of toxic and of other documents differ most for their noise, in order.
+
+    Features of group names are kept wherever they occur.
+    """
+    counts = found.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.sum("label").alias("t"), F.count("*").alias("n"))
+    total, rate = toxic + other, F.col("n") / (toxic + other)
+    gap = F.abs(F.col("t") / toxic - (F.col("n") - F.col("t")) / other)
+    counts = counts.withColumn("merit", gap / F.sqrt(rate * (1 - rate) + 1 / total))
+    least = 4 * float(np.sqrt(1 / toxic + 1 / other))
+    strong = counts.where((F.col("merit") > least) & (F.col("n") > 2)).orderBy(F.desc("merit"), "feature").limit(KEPT)
+    named = counts.where(F.col("feature").isin(sorted(set(names.tolist()))))
+    return np.array(sorted({r["feature"] for part in (strong, named) for r in part.select("feature").collect()}), np.int32)
+
+
+def _restricted(kept: np.ndarray):
+    """Training rows with the kept features alone."""
+
+    def restrict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [pa.array([None if v is None else np.intersect1d(v, kept) for v in batch.column(c).to_pandas()],
+                              pa.list_(pa.int32())) for c in ("features", "swapped")]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), *lists], names=["label", "features", "swapped"])
+
+    return restrict
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS,
                  terms: Sequence[Sequence[str]] = IDENTITY_TERMS, counterfactual: float = COUNTERFACTUAL,
                  steps: int = 200) -> ToxicityModel:
@@ -126,25 +156,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS,
     Without documents of both labels every score is a half or the one label there is, nearly.
     """
     sample = labelled_sample(docs, labels, "toxic", per_class)
-    rows = sample.mapInArrow(_training_rows(terms), "label int, features array<int>, swapped array<int>").toPandas()
+    found = write_and_read(
+        sample.mapInArrow(_training_rows(terms), "label int, features array<int>, swapped array<int>"),
+        run_folder(docs.sparkSession, "toxicity"))
+    size = {r["label"]: r["count"] for r in found.groupBy("label").count().collect()}
+    toxic, other = size.get(1, 0), size.get(0, 0)
+    if not toxic or not other:
+        return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), 4.0 if toxic else -4.0 if other else 0.0)
+    kept = _telling_features(found, toxic, other, np.concatenate([f.ravel() for f in _term_features(terms).values()]))
+    rows = found.mapInArrow(_restricted(kept), found.schema).toPandas()
     label = rows["label"].to_numpy(np.float32)
-    toxic = int(label.sum())
-    if toxic in (0, len(rows)):
-        return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), 0.0 if not len(rows) else 4.0 if toxic else -4.0)
-    # Keep the features whose shares of toxic and other documents differ most for their noise.
-    seen = [np.bincount(np.concatenate(rows["features"][label == v].tolist()), minlength=WIDTH) for v in (0, 1)]
-    rate = (seen[1] + seen[0]) / len(rows)
-    gap = np.abs(seen[1] / toxic - seen[0] / (len(rows) - toxic))
-    merit = gap / np.sqrt(rate * (1 - rate) + 1 / len(rows))
-    least = 4 * np.sqrt(1 / toxic + 1 / (len(rows) - toxic))
-    named = [f.ravel() for f in _term_features(terms).values()]
-    kept = np.flatnonzero((merit > max(least, np.partition(merit, -KEPT)[-KEPT])) & (seen[0] + seen[1] > 2))
-    kept = np.union1d(kept, np.intersect1d(np.concatenate(named), np.flatnonzero(seen[0] + seen[1])) if named else [])
-    kept = kept.astype(np.int32)
     x = _matrix(rows["features"].tolist(), kept)
     pairs = rows["swapped"].notna().to_numpy()
     change = x[pairs] - _matrix(rows["swapped"][pairs].tolist(), kept)
-    weight = np.where(label == 1, 0.5 / toxic, 0.5 / (len(rows) - toxic)).astype(np.float32)
+    weight = np.where(label == 1, 0.5 / toxic, 0.5 / other).astype(np.float32)
 
     w, b = np.zeros(len(kept), np.float32), 0.0
     moment, second = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)

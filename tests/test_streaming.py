@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from wardscreen.operators import alerts, interviews as iv, vitals
 from wardscreen.streaming import jobs
 from wardscreen.streaming.keyed_table import table_stream
@@ -176,3 +178,41 @@ def test_archive_ingest_stream_restarts_without_duplicates(spark):
         sorted(map(tuple, batch.select(*columns).collect()), key=str)
     assert {(r.archive_path, r.outcome, r.reason) for r in got.where("member_path IS NULL").collect()} == {
         ("bad.zip", "rejected", "unsafe_path"), ("c.zip", "rejected", "not_zip")}
+
+
+def test_keyed_table_over_generations_equals_last_writes(spark, monkeypatch):
+    from wardscreen.streaming import keyed_table
+
+    monkeypatch.setattr(keyed_table, "FIRST_GENERATION", 2)
+    table = _folders()[1]
+    assert keyed_table.read_current(spark, table, ["k"]) is None
+    expected = {}
+    for batch in range(9):
+        rows = {k: batch for k in {batch % 3, 10 + batch}}
+        expected |= rows
+        changed = spark.createDataFrame(list(rows.items()), "k long, v long")
+        for _ in range(2 if batch in (2, 4, 5) else 1):  # these batches run again after a failure
+            keyed_table.write_batch(changed, table, batch, ["k"])
+        assert dict(map(tuple, keyed_table.read_current(spark, table, ["k"]).collect())) == expected
+    # The newest generation is enough: it opened with all that was there before batch 8.
+    newest = spark.read.parquet(f"{table}/generation=3")
+    assert {r.k for r in newest.collect()} == set(expected)
+
+
+def test_streamed_patient_inputs_equal_those_of_one_ingest(spark):
+    from conftest import sf_dir
+
+    from wardscreen.plans import uploads
+
+    archives = spark.read.parquet(sf_dir("sf0.001") + "/upload_archives.parquet")
+    landing, sink, ckpt = _folders()
+    first = F.crc32("path") % 2 == 0
+    for part in (archives.where(first), archives.where(~first), archives.where(first)):  # some are sent twice
+        part.write.mode("append").parquet(landing)
+        jobs.archive_ingest_stream(table_stream(spark, landing, archives.schema), sink, ckpt)
+    whole = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    uploads.ingest(archives, whole)
+    for name, got in jobs.current_patient_inputs(spark, sink).items():
+        expected = spark.read.parquet(f"{whole}/patient_inputs/{name}")
+        assert expected.count() > 0
+        assert sorted(map(str, got.select(*expected.columns).collect())) == sorted(map(str, expected.collect()))

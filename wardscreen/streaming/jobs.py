@@ -9,23 +9,22 @@ checkpoint it continues with the new input only. Results equal the batch jobs ov
   watermark, because late measurements must still update their row; each batch upserts the keys
   it changed into a keyed table.
 - The latest analysis per interview is a running maximum of (received_at, response).
-- Recording evaluations keep per-frame totals in state and add each batch's changes to running
-  per-video totals, so a batch costs what it touches, even for a recording present in every batch.
-- Archive ingestion runs the batch ingest on each micro-batch into its own folder.
+- Recording evaluations keep running counts per frame; each batch upserts the frames it touched, and
+  the counts are summed per recording when the evaluations are read.
+- Archive ingestion runs the batch ingest on each micro-batch and upserts its outcomes and patient
+  inputs.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wardscreen.functions.exprs import ratio_half_up_4
 from wardscreen.operators import alerts, interviews as iv, video, vitals
-from wardscreen.session import ship_package
+from wardscreen.plans import uploads
 from wardscreen.streaming.keyed_table import read_current, write_batch
 
 PIVOT_KEYS = ["subject_id", "hadm_id", "stay_id", "charttime"]
@@ -55,7 +54,7 @@ def vital_pivot_stream(chartevents: DataFrame, sink: str, checkpoint: str) -> Da
         *[F.count(F.when(F.col("metric") == m, F.col("value"))).alias(f"{m}_n") for m in vitals.VITAL_METRICS])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink, batch_id)
+        write_batch(batch, sink, batch_id, PIVOT_KEYS)
 
     _run(sums.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return current_vital_pivot(chartevents.sparkSession, sink)
@@ -79,7 +78,7 @@ def latest_analysis_upsert(responses: DataFrame, sink: str, checkpoint: str) ->
         rows = batch.select("interview_id", "r.received_at", "r.response")
         records = iv.analysis_records(iv.response_recovery(rows))
         write_batch(records.select("interview_id", "received_at", "parsed", "chief_complaint", "recommendation"),
-                    sink, batch_id)
+                    sink, batch_id, ["interview_id"])
 
     _run(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return read_current(responses.sparkSession, sink, ["interview_id"], empty_schema=(
@@ -108,34 +107,20 @@ def _frame_facts(frames: DataFrame, detections: DataFrame, classes: DataFrame,
     return f.unionByName(d)
 
 
-# Per-video counts the evaluation needs, kept as running totals.
+FRAME_KEYS = ["video_id", "frame_index"]
+FRAME_COUNTS = ["frame_rows", "dets", "people", "events"]
+# Per-video counts the evaluation needs.
 TOTAL_COLUMNS = ["frames_analyzed", "total_detections", "with_patient", "crowded", "unexpected_frames"]
-FRAME_STATE = "frame_rows long, dets long, people long, events long"
-DELTA_SCHEMA = "video_id long, " + ", ".join(f"{c} long" for c in TOTAL_COLUMNS)
 
 
-def _contribution(frame_rows: int, dets: int, people: int, events: int) -> tuple:
-    """What one frame adds to its video's totals; a frame counts only once its frame row arrived."""
-    analysed = frame_rows > 0
-    return (frame_rows, dets if analysed else 0, frame_rows if people >= 1 else 0,
-            frame_rows if people >= video.CROWD_MIN_PEOPLE else 0, 1 if analysed and events > 0 else 0)
-
-
-def frame_deltas(key, batches, state):
-    """Add a batch's rows to one frame's totals and emit the change in its video's counts.
-
-    Counts only grow, so each frame's contribution is recomputed from its old and new totals;
-    the work per batch is proportional to the frames it touches, whatever the recording's length.
-    """
-    old = state.get if state.exists else (0, 0, 0, 0)
-    added = [0, 0, 0, 0]
-    for pdf in batches:
-        added = [a + int(pdf[c].sum()) for a, c in zip(added, ["frame_rows", "dets", "people", "events"])]
-    new = tuple(o + a for o, a in zip(old, added))
-    state.update(new)
-    delta = [b - a for a, b in zip(_contribution(*old), _contribution(*new))]
-    if any(delta):
-        yield pd.DataFrame([[int(key[0]), *delta]], columns=["video_id", *TOTAL_COLUMNS])
+def video_totals(frames: DataFrame) -> DataFrame:
+    """Each recording's counts from those of its frames; a frame counts once its own row has arrived."""
+    rows, people = F.col("frame_rows"), F.col("people")
+    return frames.where(rows > 0).groupBy("video_id").agg(
+        F.sum(rows).alias("frames_analyzed"), F.sum("dets").alias("total_detections"),
+        F.sum(F.when(people >= 1, rows)).alias("with_patient"),
+        F.sum(F.when(people >= video.CROWD_MIN_PEOPLE, rows)).alias("crowded"),
+        F.count_if(F.col("events") > 0).alias("unexpected_frames"))
 
 
 def evaluate_totals(totals: DataFrame, videos: DataFrame) -> DataFrame:
@@ -159,50 +144,52 @@ def video_evaluation_stream(frames: DataFrame, detections: DataFrame, videos: Da
                             min_confidence: float = video.MIN_CONFIDENCE) -> DataFrame:
     """Keep recording evaluations current while frame and detection rows stream in.
 
-    Per-frame totals live in streaming state; each micro-batch adds the frames' changes to the
-    per-video totals of the previous batches and rewrites only the videos it touched.
+    A batch costs what the frames it touches cost, whatever the length of their recordings.
     """
-    spark = videos.sparkSession
-    ship_package(spark)
-    deltas = _frame_facts(frames, detections, classes, sample_rate, min_confidence) \
-        .groupBy("video_id", "frame_index") \
-        .applyInPandasWithState(frame_deltas, DELTA_SCHEMA, FRAME_STATE, "update", GroupStateTimeout.NoTimeout)
-    totals_table = os.path.join(sink, "totals")
+    counts = _frame_facts(frames, detections, classes, sample_rate, min_confidence).groupBy(*FRAME_KEYS).agg(
+        *[F.sum(c).alias(c) for c in FRAME_COUNTS])
+    table = os.path.join(sink, "frame_counts")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.groupBy("video_id").agg(*[F.sum(c).alias(c) for c in TOTAL_COLUMNS])
-        previous = read_current(spark, totals_table, ["video_id"], before=batch_id)
-        if previous is None:
-            merged = changes
-        else:
-            old = previous.join(changes.select("video_id"), "video_id", "left_semi")
-            merged = changes.join(old.select("video_id", *[F.col(c).alias(f"old_{c}") for c in TOTAL_COLUMNS]),
-                                  "video_id", "left").select(
-                "video_id", *[(F.col(c) + F.coalesce(F.col(f"old_{c}"), F.lit(0))).alias(c) for c in TOTAL_COLUMNS])
-        write_batch(merged, totals_table, batch_id)
+        write_batch(batch, table, batch_id, FRAME_KEYS)
 
-    _run(deltas.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return current_video_evaluations(spark, totals_table, videos)
+    _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    return current_video_evaluations(videos.sparkSession, table, videos)
 
 
-def current_video_evaluations(spark: SparkSession, totals_table: str, videos: DataFrame) -> DataFrame:
-    """Every recording's evaluation from its latest running totals."""
-    return evaluate_totals(read_current(spark, totals_table, ["video_id"], empty_schema=DELTA_SCHEMA), videos)
+def current_video_evaluations(spark: SparkSession, table: str, videos: DataFrame) -> DataFrame:
+    """Every recording's evaluation from the latest counts of its frames."""
+    frames = read_current(spark, table, FRAME_KEYS, ", ".join(f"{c} long" for c in FRAME_KEYS + FRAME_COUNTS))
+    return evaluate_totals(video_totals(frames), videos)
 
 
 # ---------------------------------------------------------------- archive ingestion
 
+INPUT_KEYS = {"vitals": ["patient_id", "row_seq"], "prescriptions": ["subject_id", "row_seq"],
+              "transfers": ["subject_id", "row_seq"]}
+
+
 def archive_ingest_stream(archives: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """Ingest each micro-batch of arriving archives; outcomes keyed by (archive, member)."""
-    from wardscreen.plans.uploads import OUTCOME_COLUMNS, ingest
+    """Ingest each micro-batch of arriving archives; outcomes keyed by (archive, member).
 
+    The patient inputs of all batches are in :func:`current_patient_inputs`.
+    """
     spark = archives.sparkSession
-    outcomes = os.path.join(sink, "outcomes")
+    outcomes, keys = os.path.join(sink, "outcomes"), ["archive_path", "_member"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        result = ingest(batch, os.path.join(sink, "batches", f"batch_id={batch_id}"))
-        write_batch(result.withColumn("_member", F.coalesce("member_path", F.lit(""))), outcomes, batch_id)
+        folder = os.path.join(sink, "batches", f"batch_id={batch_id}")
+        result = uploads.ingest(batch, folder)
+        for name, input_keys in INPUT_KEYS.items():
+            write_batch(spark.read.parquet(f"{folder}/patient_inputs/{name}"), f"{sink}/patient_inputs/{name}",
+                        batch_id, input_keys)
+        write_batch(result.withColumn("_member", F.coalesce("member_path", F.lit(""))), outcomes, batch_id, keys)
 
     _run(archives.writeStream.foreachBatch(process), checkpoint)
-    empty = ", ".join(f"{c} string" for c in OUTCOME_COLUMNS + ["_member"])
-    return read_current(spark, outcomes, ["archive_path", "_member"], empty_schema=empty).drop("_member")
+    empty = ", ".join(f"{c} string" for c in uploads.OUTCOME_COLUMNS + ["_member"])
+    return read_current(spark, outcomes, keys, empty_schema=empty).drop("_member")
+
+
+def current_patient_inputs(spark: SparkSession, sink: str) -> dict[str, DataFrame | None]:
+    """The three patient input tables of all ingested archives; an archive sent twice counts once."""
+    return {name: read_current(spark, f"{sink}/patient_inputs/{name}", keys) for name, keys in INPUT_KEYS.items()}

@@ -20,7 +20,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from wardscreen.functions.exprs import hour_bucket, nulls_last_bucket
+from wardscreen.functions.exprs import nulls_last_bucket, time_bucket
 from wardscreen.functions.ordering import lag_in_order, number_in_order
 from wardscreen.functions.quantiles import exact_quantiles
 from wardscreen.operators import models as m
@@ -68,7 +68,7 @@ def test_bucketed_lag_and_numbering_equal_plain_windows(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
     by_hour = lag_in_order(df.where("t IS NOT NULL"), ["p"], [F.col("t"), F.col("seq")], ["v"],
-                           bucket=hour_bucket("t"))
+                           bucket=time_bucket("t"))
     plain_timed = df.where("t IS NOT NULL").select(
         "seq", F.lag("v").over(Window.partitionBy("p").orderBy("t", "seq")).alias("prev_v"))
     assert sorted(map(tuple, by_hour.select("seq", "prev_v").collect())) == \
@@ -173,6 +173,49 @@ def test_model_reuse_statuses(spark, fitted):
     assert status("v2") == "loaded"
 
 
+def test_a_save_broken_off_midway_is_never_loaded(spark, fitted, monkeypatch):
+    _, models, _ = fitted
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def save(breaks_off: bool):
+        real, calls = spark.createDataFrame, []
+
+        def create(rows, schema):
+            calls.append(schema)
+            if breaks_off and len(calls) == 3:
+                raise OSError("made-up failure while the nodes are written")
+            return real(rows, schema)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(spark, "createDataFrame", create)
+            m.save_models(spark, models, folder)
+
+    with pytest.raises(OSError):
+        save(breaks_off=True)
+    assert m.published_fit(spark, folder) is None
+    save(breaks_off=False)
+    before = m.published_fit(spark, folder)
+    with pytest.raises(OSError):
+        save(breaks_off=True)
+    assert m.published_fit(spark, folder) == before
+    assert m.load_models(spark, folder) == models
+
+
+def test_scoring_counts_route_changes_as_the_fit_did(spark, fitted):
+    from dataclasses import replace
+
+    base = dt.datetime(2150, 1, 1)
+    # Made-up orders of one drug whose route changes twice.
+    orders = spark.createDataFrame(
+        [(1, 1, i, base + dt.timedelta(hours=i), "d", "5", route) for i, route in enumerate(["IV", "PO", "IV"])],
+        "subject_id long, hadm_id long, pharmacy_id long, starttime timestamp_ntz, drug string, dose_val_rx string, "
+        "route string")
+    column = m.MATRIX_COLUMNS[m.DOMAIN_FEATURES["prescriptions"].index("route_change_count")]
+    for counted, expected in [(True, 2.0), (False, 0.0)]:
+        models = {"prescriptions": replace(fitted[1]["prescriptions"], count_route_changes=counted)}
+        assert m.scoring_matrix(None, orders, None, models).first()[column] == expected
+
+
 def test_empty_training_set_fails(spark):
     sets = _training_sets(spark, n=100, outliers=1)
     sets["transfers"] = sets["transfers"].limit(0)

@@ -3,6 +3,8 @@ properties their results must have, against brute force where it is cheap."""
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -110,8 +112,9 @@ def test_analysis_requests(spark, folder):
                                      "possible_conditions", "red_flags", "recommendation", "notes"]
 
 
-def test_report_sinks(spark, folder):
-    digest = {r.interview_id: r for r in interviews.interview_report_sink(spark, folder).collect()}
+def test_report_sinks(spark, folder, tmp_path):
+    digest = {r.interview_id: r for r in
+              interviews.interview_report_sink(spark, folder, f"{tmp_path}/interviews").collect()}
     results = {r.interview_id: r for r in interviews.analysis_results(spark, folder).collect()}
     assert set(digest) == set(results)
     for k, d in digest.items():
@@ -123,14 +126,32 @@ def test_report_sinks(spark, folder):
         assert d.show_notes == (a.notes != "")
         assert d.condition_lines == [f"{c.condition} ({c.confidence})" for c in a.possible_conditions]
 
+    written = {r.interview_id: r for r in spark.read.json(f"{tmp_path}/interviews/analyses").collect()}
+    assert {k: r.recommendation for k, r in written.items()} == {k: r.recommendation for k, r in results.items()}
+    lines = spark.read.json(f"{tmp_path}/interviews/transcripts").groupBy("interview_id").count().collect()
+    # Interviews without a response have a transcript too, but no digest.
+    assert {r.interview_id: r["count"] for r in lines if r.interview_id in digest} == {
+        k: len(d.transcript_lines) for k, d in digest.items() if d.transcript_lines}
+    text = "\n".join(r.value for r in spark.read.text(f"{tmp_path}/interviews/text").collect())
+    assert text.count("Chief complaint: ") == len(digest)
+    reasons = [f"{c.condition} ({c.confidence}): {c.rationale}" for a in results.values() for c in a.possible_conditions
+               if c.rationale]
+    assert reasons and all(reason in text for reason in reasons)
+
     evaluations = {r.video_id: r for r in video.video_evaluation(spark, folder).collect()}
-    for r in video.video_report_sink(spark, folder, run_time="2150-01-01T00:00:00").collect():
+    for r in video.video_report_sink(spark, folder, run_time="2150-01-01T00:00:00",
+                                     folder=f"{tmp_path}/videos").collect():
         e = evaluations[r.video_id]
         assert r.status == e.status.upper()
         assert r.presence_percent == int(np.floor(e.patient_presence_rate * 100 + 0.5))
         assert r.anomaly_percent == pytest.approx(round(e.anomaly_rate * 100, 2))
         assert r.finding_lines == [f"[{f.severity.upper()}] {f.finding_type}" for f in e.findings]
     assert len(evaluations) == spark.read.parquet(f"{folder}/videos.parquet").count()
+    envelopes = [json.loads(r.value) for r in spark.read.text(f"{tmp_path}/videos/json").collect()]
+    assert {(e["type"], e["timestamp"]) for e in envelopes} == {("video_evaluation", "2150-01-01T00:00:00")}
+    assert {e["summary"]["video_id"]: e["summary"]["status"] for e in envelopes} == {
+        k: e.status for k, e in evaluations.items()}
+    assert spark.read.text(f"{tmp_path}/videos/text").where("value LIKE 'Status: %'").count() == len(evaluations)
 
 
 def test_upload_jobs_agree(spark, folder):

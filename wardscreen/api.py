@@ -36,7 +36,7 @@ def load_or_fit(spark: SparkSession, folder: str, chartevents: DataFrame, prescr
 def anomaly_scores(vitals: DataFrame | None, prescriptions: DataFrame | None, transfers: DataFrame | None,
                    models: dict[str, m.DomainModel]) -> DataFrame:
     """Score every reading (vitals) and every patient's history (prescriptions, transfers)."""
-    return m.anomaly_scores(m.scoring_matrix(vitals, prescriptions, transfers), models)
+    return m.anomaly_scores(m.scoring_matrix(vitals, prescriptions, transfers, models), models)
 
 
 def _scores(vitals, prescriptions, transfers, models, staging: str | None) -> DataFrame:

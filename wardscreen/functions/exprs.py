@@ -77,24 +77,30 @@ def ratio_half_up_4(num: str | Column, den: str | Column) -> Column:
     return (F.floor((F.lit(20000) * a + b) / (F.lit(2) * b)) / F.lit(10000.0)).cast("double")
 
 
-def hour_bucket(ts: str | Column) -> Column:
-    """Hours since 1970 of a timestamp_ntz, without going through a session time zone."""
+#: Hours that a bucket spans: enough rows of a patient for few to lie at its edges.
+BUCKET_HOURS = 24
+
+
+def time_bucket(ts: str | Column, hours: int = BUCKET_HOURS) -> Column:
+    """The number of a timestamp_ntz's stretch of ``hours`` since 1970, without going through a session
+    time zone."""
     t = col(ts)
-    return (F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long") * 24
-            + F.hour(t).cast("long"))
+    hour = (F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(t).cast("long"))
+    return F.floor(hour / hours).cast("long")
 
 
 NULL_BUCKET_BASE = 4_000_000_000_000_000_000
 
 
-def nulls_last_bucket(ts: str | Column, tie: str | Column, tie_width: int = 1 << 16) -> Column:
+def nulls_last_bucket(ts: str | Column, tie: str | Column, tie_width: int = 1 << 16,
+                      hours: int = BUCKET_HOURS) -> Column:
     """A bucket that is monotone in ``(ts nulls last, tie)``.
 
-    Rows with a time fall into hourly buckets; rows without one come after every timed row and
+    Rows with a time fall into buckets of ``hours``; rows without one come after every timed row and
     are spread over buckets of ``tie_width`` consecutive tie-breaker values, so that even a
     group holding many untimed rows is split across tasks.
     """
     return F.when(col(ts).isNull(),
                   F.lit(NULL_BUCKET_BASE) + F.coalesce(F.floor(col(tie) / tie_width).cast("long"),
                                                        F.lit(1 << 40))
-                  ).otherwise(hour_bucket(ts))
+                  ).otherwise(time_bucket(ts, hours))

@@ -8,8 +8,8 @@ sub-range holding the rank becomes the next range, bounded by its actual smalles
 value. Once a range holds at most ``local_limit`` rows, or a single value, a window over just
 those rows picks the exact value. Only histograms and the final values reach Spark's driver.
 
-The values are read several times, so they are cached (memory, then disk) for the duration of
-the call; a lost cached block is recomputed from its lineage.
+The values are read several times, so they are written once to the shared folder: every pass sees
+the same values, also after an executor is lost.
 
 Quantile ``p`` of ``n`` values is ``v[f] + (h - f) * (v[f + 1] - v[f])`` with ``h = (n - 1) p``
 and ``f = floor(h)``, the default of NumPy and pandas and DuckDB's ``quantile_cont``.
@@ -23,9 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
-MAX_PASSES = 16
+from wardscreen.session import run_folder
+from wardscreen.sources.writes import write_and_read
 
 
 def _target_frame(spark: SparkSession, group_cols: Sequence[str], group_types, rows) -> DataFrame:
@@ -43,16 +43,9 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, pr
     """
     spark = df.sparkSession
     group_cols = list(group_cols)
-    vals = (df.select(*group_cols, F.col(value_col).cast("double").alias("_v"))
-            .where(F.col("_v").isNotNull() & ~F.isnan("_v"))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _exact_quantiles(spark, vals, group_cols, probs, local_limit, buckets)
-    finally:
-        vals.unpersist()
-
-
-def _exact_quantiles(spark: SparkSession, vals: DataFrame, group_cols: list[str], probs: Sequence[float],
-                     local_limit: int, buckets: int) -> DataFrame:
+    present = (df.select(*group_cols, F.col(value_col).cast("double").alias("_v"))
+               .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
+    vals = write_and_read(present, run_folder(spark, "quantiles"))
     group_types = [vals.schema[c].dataType for c in group_cols]
     stats = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"),
                                           F.max("_v").alias("_max")).collect()
@@ -76,15 +69,14 @@ def _exact_quantiles(spark: SparkSession, vals: DataFrame, group_cols: list[str]
                 tids.append(tid)
             wanted.append((key, p, n, h - f, tids))
 
-    for _ in range(MAX_PASSES):
-        active = {t: s for t, s in targets.items() if s[5] > local_limit and s[2] < s[3]}
-        if not active:
-            break
+    # The smallest and the largest value have buckets of their own, so every pass narrows its ranges.
+    while active := {t: s for t, s in targets.items() if s[5] > local_limit and s[2] < s[3]}:
         frame = _target_frame(spark, group_cols, group_types,
                               [(*s[0], t, s[2], s[3]) for t, s in active.items()])
         joined = vals.join(F.broadcast(frame), group_cols).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-        bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * buckets),
-                         F.lit(buckets - 1)).cast("int")
+        inside = F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * buckets)
+        bucket = (F.when(F.col("_v") == F.col("_lo"), -1).when(F.col("_v") == F.col("_hi"), buckets)
+                  .otherwise(F.least(inside, F.lit(buckets - 1))).cast("int"))
         hist = joined.groupBy("_tid", bucket.alias("_b")).agg(
             F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax")).collect()
         by_target: dict[int, list] = {}

@@ -250,14 +250,18 @@ def interview_digest(analyses: DataFrame, utterances: DataFrame) -> DataFrame:
 
 
 def digest_text(digest: DataFrame, analyses: DataFrame) -> DataFrame:
-    """The digest as one text document per interview."""
-    d = digest.join(analyses.select("interview_id", "red_flags", "notes", "disclaimer"), "interview_id")
+    """The digest as one text document per interview, each condition with its rationale."""
+    d = digest.join(analyses.select("interview_id", "possible_conditions", "red_flags", "notes", "disclaimer"),
+                    "interview_id")
+    reasons = F.transform("possible_conditions", lambda c: F.when(c["rationale"] != "", F.concat(F.lit(": "), c["rationale"]))
+                          .otherwise(F.lit("")))
+    conditions = F.zip_with("condition_lines", reasons, lambda line, reason: F.concat(line, reason))
     text = F.concat_ws(
         "\n",
         F.lit("Transcript:"), F.array_join("transcript_lines", "\n"), F.lit(""),
         F.concat(F.lit("Chief complaint: "), F.col("complaint")),
         F.concat(F.lit("Symptoms: "), F.col("symptoms")),
-        F.lit("Possible conditions:"), F.array_join("condition_lines", "\n"),
+        F.lit("Possible conditions:"), F.array_join(conditions, "\n"),
         F.when(F.col("red_flag_count") > 0, F.concat(F.lit("Red flags: "), F.array_join("red_flags", ", "))),
         F.concat(F.lit("Recommendation: "), F.col("recommendation")),
         F.when(F.col("show_notes"), F.concat(F.lit("Notes: "), F.col("notes"))),

@@ -8,6 +8,7 @@ feature statistics, a sample pool of at most ``trees * 256`` rows and the forest
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -282,17 +283,19 @@ def label_scores(raw: DataFrame, models: dict[str, DomainModel]) -> DataFrame:
 
 
 def scoring_matrix(bedside_vitals: DataFrame | None, prescriptions: DataFrame | None,
-                   transfers: DataFrame | None) -> DataFrame:
+                   transfers: DataFrame | None, models: dict[str, DomainModel] | None = None) -> DataFrame:
     """The aligned scoring matrix with ``order_time`` (reading time for vitals, else null).
 
-    ``patient_id`` keeps the input's key type; all three inputs must share it.
+    ``patient_id`` keeps the input's key type; all three inputs must share it. Route changes are counted
+    if the ``models`` were fitted on counted ones.
     """
+    count_routes = bool(models and "prescriptions" in models and models["prescriptions"].count_route_changes)
     parts = []
     if bedside_vitals is not None:
         parts.append(("vital_signs", vitals.patient_vital_features(bedside_vitals)
                       .withColumn("entity_id", F.col("row_seq")).withColumn("order_time", F.col("charttime"))))
     if prescriptions is not None:
-        parts.append(("prescriptions", rx.patient_prescription_features(prescriptions)
+        parts.append(("prescriptions", rx.patient_prescription_features(prescriptions, count_routes)
                       .withColumn("entity_id", F.col("patient_id"))
                       .withColumn("order_time", F.lit(None).cast("timestamp_ntz"))))
     if transfers is not None:
@@ -330,56 +333,74 @@ def category_scores(patients: DataFrame, scores: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- persistence
 
-def save_models(spark: SparkSession, models: dict[str, DomainModel], folder: str) -> None:
-    """Write each model as three small Parquet tables: meta, features and nodes."""
-    for d, m in models.items():
-        base = os.path.join(folder, d)
-        meta = spark.createDataFrame(
-            [(m.domain, m.version, m.training_rows, m.trees, m.seed, m.sample_size, m.offset, m.count_route_changes)],
-            "domain string, version string, training_rows long, trees int, seed int, sample_size int, "
-            "offset double, count_route_changes boolean")
-        feats = spark.createDataFrame(
-            [(i, f, p, md, mn, sd, sc) for i, (f, p, md, mn, sd, sc) in
-             enumerate(zip(m.features, m.positions, m.medians, m.means, m.stds, m.scales))],
-            "ordinal int, feature string, position int, median double, mean double, std double, scale double")
-        nodes = spark.createDataFrame(m.nodes, "tree_id int, node_id int, feature int, split double, left int, "
-                                               "right int, size long, value double")
-        feats.coalesce(1).write.mode("overwrite").parquet(os.path.join(base, "features"))
-        nodes.coalesce(1).write.mode("overwrite").parquet(os.path.join(base, "nodes"))
-        # meta last: its presence marks a complete model
-        meta.coalesce(1).write.mode("overwrite").parquet(os.path.join(base, "meta"))
-
-
-def read_model_version(spark: SparkSession, folder: str, domain: str) -> str | None:
-    path = os.path.join(folder, domain, "meta")
-    if not path_exists(spark, path):
+def new_fit_folder(folder: str) -> str:
+    """Where a new fit is written under a model folder; nothing reads it before it is published."""
+    return f"{folder}/fits/{uuid.uuid4().hex[:12]}"
+
+
+def save_models(spark: SparkSession, models: dict[str, DomainModel], folder: str, fit: str | None = None) -> None:
+    """Write all models as three small tables of a fit of its own, then publish it in the manifest.
+
+    A save broken off midway leaves no manifest or the one before, never a mix of two fits.
+    """
+    fit = fit or new_fit_folder(folder)
+
+    def write(rows: list[tuple], schema: str, path: str) -> None:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+
+    write([(d, m.version, m.training_rows, m.trees, m.seed, m.sample_size, m.offset, m.count_route_changes)
+           for d, m in models.items()],
+          "domain string, version string, training_rows long, trees int, seed int, sample_size int, offset double, "
+          "count_route_changes boolean", f"{fit}/meta")
+    write([(d, i, *values) for d, m in models.items() for i, values in
+           enumerate(zip(m.features, m.positions, m.medians, m.means, m.stds, m.scales))],
+          "domain string, ordinal int, feature string, position int, median double, mean double, std double, "
+          "scale double", f"{fit}/features")
+    write([(d, *node) for d, m in models.items() for node in m.nodes],
+          "domain string, tree_id int, node_id int, feature int, split double, left int, right int, size long, "
+          "value double", f"{fit}/nodes")
+    versions = {m.version for m in models.values()}
+    write([(fit.rsplit("/", 1)[-1], versions.pop())], "fit string, version string", f"{folder}/manifest")
+
+
+def published_fit(spark: SparkSession, folder: str) -> tuple[str, str] | None:
+    """Folder and version of the fit that the manifest names."""
+    if not path_exists(spark, f"{folder}/manifest/_SUCCESS"):
         return None
-    row = spark.read.parquet(path).select("version").first()
-    return row.version if row else None
+    row = spark.read.parquet(f"{folder}/manifest").first()
+    return f"{folder}/fits/{row.fit}", row.version
 
 
 def load_models(spark: SparkSession, folder: str) -> dict[str, DomainModel]:
-    models = {}
-    for d in DOMAINS:
-        base = os.path.join(folder, d)
-        meta = spark.read.parquet(os.path.join(base, "meta")).first()
-        feats = sorted(spark.read.parquet(os.path.join(base, "features")).collect(), key=lambda r: r.ordinal)
-        nodes = sorted(tuple(r) for r in spark.read.parquet(os.path.join(base, "nodes")).collect())
-        models[d] = DomainModel(meta.domain, meta.version, meta.training_rows, meta.trees, meta.seed,
-                                meta.sample_size, meta.offset, [r.feature for r in feats],
-                                [r.position for r in feats], [r.median for r in feats], [r.mean for r in feats],
-                                [r.std for r in feats], [r.scale for r in feats], nodes, meta.count_route_changes)
-    return models
+    """The published models of a folder."""
+    fit, _ = published_fit(spark, folder)
+    features, nodes = {}, {}
+    for r in spark.read.parquet(f"{fit}/features").orderBy("domain", "ordinal").collect():
+        features.setdefault(r.domain, []).append(tuple(r)[2:])
+    for r in spark.read.parquet(f"{fit}/nodes").orderBy("domain", "tree_id", "node_id").collect():
+        nodes.setdefault(r.domain, []).append(tuple(r)[1:])
+    meta = {r.domain: r for r in spark.read.parquet(f"{fit}/meta").collect()}
+    return {d: DomainModel(d, m.version, m.training_rows, m.trees, m.seed, m.sample_size, m.offset,
+                           *map(list, zip(*features[d])), nodes[d], m.count_route_changes)
+            for d in DOMAINS if (m := meta.get(d))}
 
 
 def load_or_fit(spark: SparkSession, folder: str, sets_factory, version: str = MODEL_VERSION,
                 **fit_args) -> tuple[dict[str, DomainModel], str]:
-    """Reuse the saved models when all three exist with ``version``; otherwise refit all three.
+    """Reuse the published models when they carry ``version``; otherwise refit all three.
 
-    Returns the models and ``loaded`` or ``trained``. Scoring never triggers a refit.
+    Returns the models and ``loaded`` or ``trained``. Scoring never triggers a refit. The fit's folder
+    keeps the raw scores of its training rows, see :func:`training_scores`.
     """
-    if all(read_model_version(spark, folder, d) == version for d in DOMAINS):
+    published = published_fit(spark, folder)
+    if published and published[1] == version:
         return load_models(spark, folder), "loaded"
-    models = fit_models(sets_factory(), version=version, staging=os.path.join(folder, "staging"), **fit_args)
-    save_models(spark, models, folder)
+    fit = new_fit_folder(folder)
+    models = fit_models(sets_factory(), version=version, staging=fit, **fit_args)
+    save_models(spark, models, folder, fit)
     return models, "trained"
+
+
+def training_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """``domain, entity_key, raw_score`` of every training row, as written when the models were fitted."""
+    return spark.read.parquet(f"{published_fit(spark, folder)[0]}/training_scores")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardscreen.functions.exprs import DOSE_PATTERN, dose_number, hour_bucket, is_iv, nulls_last_bucket
+from wardscreen.functions.exprs import DOSE_PATTERN, dose_number, is_iv, nulls_last_bucket, time_bucket
 from wardscreen.functions.ordering import lag_in_order
 
 PRESCRIPTION_FEATURES = ["total_prescriptions", "unique_drugs", "iv_prescriptions", "avg_dose",
@@ -29,6 +29,8 @@ ORDER_COLUMNS = ["drug", "starttime", "pharmacy_id", "dose", "route_text"]
 
 
 COPY_BLOCK = 10_000
+# Orders of one drug are far apart, so the stretches that split a long history are wide.
+ORDER_HOURS = 30 * 24
 
 
 def _distinct_orders(rows: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -66,7 +68,7 @@ def admission_orders(prescriptions: DataFrame) -> DataFrame:
     """Distinct orders with a start time and an admission, with copies, IV and change flags."""
     rows = prescriptions.withColumn("dose", dose_number("dose_val_rx")).where(
         F.col("starttime").isNotNull() & F.col("hadm_id").isNotNull())
-    return _change_flags(rows, ["subject_id", "hadm_id"], hour_bucket("starttime"))
+    return _change_flags(rows, ["subject_id", "hadm_id"], time_bucket("starttime", ORDER_HOURS))
 
 
 def dose_changes(prescriptions: DataFrame) -> DataFrame:
@@ -120,7 +122,8 @@ def daily_prescription_features(prescriptions: DataFrame, count_route_changes: b
 def patient_prescription_features(prescriptions: DataFrame, count_route_changes: bool = False) -> DataFrame:
     """The seven features over each patient's whole history, every row counted."""
     rows = prescriptions.withColumn("dose", dose_number("dose_val_rx")).withColumn("patient_id", F.col("subject_id"))
-    flagged = _change_flags(rows, ["patient_id"], nulls_last_bucket("starttime", "pharmacy_id"))
+    flagged = _change_flags(rows, ["patient_id"], nulls_last_bucket("starttime", "pharmacy_id",
+                                                                     hours=ORDER_HOURS))
     return flagged.groupBy("patient_id").agg(*_summary(count_route_changes, all_rows=True))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardscreen.sources.writes import write_and_read
 
-from wardscreen.functions.exprs import hour_bucket, nulls_last_bucket
+from wardscreen.functions.exprs import nulls_last_bucket, time_bucket
 from wardscreen.functions.ordering import number_in_order
 from wardscreen.functions.quantiles import approx_quantiles, exact_quantiles
 from wardscreen.operators import alerts
@@ -85,7 +85,7 @@ def vital_timeline(bedside_vitals: DataFrame) -> DataFrame:
         out_of_range = F.when(F.col("metric") == m, cond).otherwise(out_of_range)
     long = long.withColumn("out_of_range", out_of_range)
     numbered = number_in_order(long, ["patient_id", "metric"], [F.col("charttime"), F.col("row_seq")],
-                               bucket=hour_bucket("charttime"), name="point_seq")
+                               bucket=time_bucket("charttime"), name="point_seq")
     return numbered.select("patient_id", "row_seq", "charttime", "metric", "value", "out_of_range", "point_seq")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardscreen.functions.exprs import hour_bucket, nulls_last_bucket
+from wardscreen.functions.exprs import nulls_last_bucket, time_bucket
 from wardscreen.functions.ordering import lag_in_order
 from wardscreen.sources.tables import nan_to_null
 
@@ -56,7 +56,7 @@ def _with_deltas(df: DataFrame) -> DataFrame:
 def vital_training_features(pivot: DataFrame) -> DataFrame:
     """The wide cohort vitals plus signed changes from the previous time of the same stay."""
     lagged = lag_in_order(pivot, STAY_KEYS, [F.col("charttime")], DELTA_METRICS,
-                          bucket=hour_bucket("charttime"))
+                          bucket=time_bucket("charttime"))
     return _with_deltas(lagged).select(*STAY_KEYS, "charttime", *VITAL_FEATURES)
 
 

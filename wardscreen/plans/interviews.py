@@ -64,9 +64,9 @@ def analysis_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results
 
 
-def interview_report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+def interview_report_sink(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Write transcript JSON, analysis JSON and a text digest per interview; return the digest rows."""
-    folder = run_folder(spark, "interview_report")
+    folder = folder or run_folder(spark, "interview_report")
     analyses = write_and_read(analysis_records(spark, tables_dir), f"{folder}/analysis_table")
     utterances = _utterances(spark, tables_dir)
     iv.transcript_lines(utterances).write.mode("overwrite").json(f"{folder}/transcripts")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ def cohort_training_sets(spark: SparkSession, tables_dir: str) -> dict[str, Data
 
 def model_folder(spark: SparkSession, tables_dir: str, version: str = m.MODEL_VERSION) -> str:
     """Where the models fitted on one cohort are kept, under the shared root."""
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    has_scheme = re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", tables_dir)
+    tables = tables_dir.rstrip("/") if has_scheme else os.path.abspath(tables_dir)
+    digest = hashlib.sha1(tables.encode()).hexdigest()[:16]
     return os.path.join(shared_root(spark), "models", f"{digest}-{version}")
 
 
@@ -85,9 +88,9 @@ def _summary(spark: SparkSession, models: dict[str, m.DomainModel]) -> DataFrame
 def domain_model_training(spark: SparkSession, tables_dir: str, version: str = m.MODEL_VERSION) -> DataFrame:
     """Fit the three models afresh and save them under a new run folder."""
     folder = run_folder(spark, "models")
-    models = m.fit_models(cohort_training_sets(spark, tables_dir), version=version,
-                          staging=os.path.join(folder, "staging"))
-    m.save_models(spark, models, folder)
+    fit = m.new_fit_folder(folder)
+    models = m.fit_models(cohort_training_sets(spark, tables_dir), version=version, staging=fit)
+    m.save_models(spark, models, folder, fit)
     return _summary(spark, models)
 
 
@@ -115,12 +118,7 @@ def isolation_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _training_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = fitted_models(spark, tables_dir)
-    sets = cohort_training_sets(spark, tables_dir)
-    matrix = None
-    for d, df in sets.items():
-        part = m.training_matrix(d, df)
-        matrix = part if matrix is None else matrix.unionByName(part)
-    return m.label_scores(m.score_matrix(matrix, models, ["entity_key"]), models)
+    return m.label_scores(m.training_scores(spark, model_folder(spark, tables_dir)), models)
 
 
 def training_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,14 +139,14 @@ def feature_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _matrix(spark, tables_dir).drop("order_time")
 
 
-def _matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return m.scoring_matrix(_t(spark, tables_dir, "bedside_vitals"),
-                            _t(spark, tables_dir, "prescriptions").withColumnRenamed("subject_id", "subject_id"),
-                            _t(spark, tables_dir, "transfers"))
+def _matrix(spark: SparkSession, tables_dir: str, models: dict[str, m.DomainModel] | None = None) -> DataFrame:
+    return m.scoring_matrix(*(_t(spark, tables_dir, t) for t in ["bedside_vitals", "prescriptions", "transfers"]),
+                            models)
 
 
 def scored_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return m.anomaly_scores(_matrix(spark, tables_dir), fitted_models(spark, tables_dir))
+    models = fitted_models(spark, tables_dir)
+    return m.anomaly_scores(_matrix(spark, tables_dir, models), models)
 
 
 def anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -135,7 +135,7 @@ def workbook_report(cleaned: DataFrame, patients: DataFrame, models: dict, stagi
     inputs = wb.patient_inputs(cleaned)
     rules = alerts.rule_alert_rows(inputs["vitals"], inputs["prescriptions"], inputs["transfers"])
     orders = inputs["prescriptions"].withColumn("pharmacy_id", F.col("row_seq"))
-    scores = m.anomaly_scores(m.scoring_matrix(inputs["vitals"], orders, inputs["transfers"]), models)
+    scores = m.anomaly_scores(m.scoring_matrix(inputs["vitals"], orders, inputs["transfers"], models), models)
     if staging is not None:
         scores = write_and_read(scores, f"{staging}/scores")
     feed = reports.alert_feed(rules, scores, staging)

@@ -72,10 +72,11 @@ def video_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_and_read(evaluation(spark, tables_dir, folder), f"{folder}/evaluation")
 
 
-def video_report_sink(spark: SparkSession, tables_dir: str, run_time: str | None = None) -> DataFrame:
+def video_report_sink(spark: SparkSession, tables_dir: str, run_time: str | None = None,
+                      folder: str | None = None) -> DataFrame:
     """Write one JSON envelope and one text digest per recording; return the digest rows."""
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(timespec="seconds")
-    folder = run_folder(spark, "video_report")
+    folder = folder or run_folder(spark, "video_report")
     evaluated = write_and_read(evaluation(spark, tables_dir, folder), f"{folder}/evaluation")
     video.evaluation_envelope(evaluated, run_time).select("value").write.mode("overwrite").text(f"{folder}/json")
     digest = write_and_read(video.video_digest(evaluated), f"{folder}/digest")

@@ -1,4 +1,4 @@
-"""Previous-row values and row numbers over ordered groups that may be very large.
+"""Previous-row values, row numbers and running totals over ordered groups that may be very large.
 
 A plain ``Window.partitionBy(key)`` sends a whole group to one task. When one patient or stay
 holds a large share of the rows, that task holds them all. These helpers split each group into
@@ -6,7 +6,8 @@ buckets that are monotone in the sort order (such as hours of the time column),
 work inside a bucket, and repair the bucket boundaries from a small per-bucket table:
 
 - the previous row of a bucket's first row is the last row of the preceding bucket;
-- a row number is the rows of all earlier buckets plus the number within the bucket.
+- a row number, running sum or running maximum combines the total of all earlier buckets with that
+  within the bucket.
 
 The per-bucket table has one row per (group, bucket), so it is small next to the data and its
 own window runs over buckets, not rows. Results equal the single-window ones exactly.
@@ -33,12 +34,6 @@ def _sort_key(order: Sequence[Column]) -> Column:
     return F.struct(*fields)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cond = [left[k].eqNullSafe(right[k]) for k in keys]
-    joined = left.join(right, cond, "left")
-    return joined.drop(*[right[k] for k in keys])
-
-
 def _bucketed(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column],
               bucket: Column | None) -> DataFrame:
     """``df`` with the sort key and its bucket.
@@ -90,22 +85,31 @@ def lag_in_order(df: DataFrame, partition_cols: Sequence[str], order: Sequence[C
     return out.drop(_BUCKET, "_seg_key", "_seg_rn", "_seg_n")
 
 
-def number_in_order(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column],
-                    bucket: Column | None, name: str) -> DataFrame:
-    """Add ``name`` = 1, 2, ... along ``order`` within each partition (a skew-safe row_number).
+def running_in_order(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column], bucket: Column | None,
+                     name: str, value: Column, largest: bool = False) -> DataFrame:
+    """Add ``name``: the sum (or with ``largest`` the maximum) of ``value`` over the rows up to and including
+    this one along ``order`` within each partition.
 
-    The last row of each bucket carries the bucket's size; a running sum over those rows (one
-    per bucket) gives each bucket's offset, which is joined back on (partition, bucket).
+    ``order`` and ``bucket`` are as in :func:`lag_in_order`. Each bucket's total is aggregated before it is
+    shuffled; the totals of all earlier buckets are joined back on (partition, bucket).
     """
-    parts = list(partition_cols)
-    d = _bucketed(df, parts, order, bucket)
-    w = Window.partitionBy(*parts, _BUCKET).orderBy("_seg_key")
-    size = Window.partitionBy(*parts, _BUCKET)
-    d = d.withColumn("_seg_rn", F.row_number().over(w)).withColumn("_seg_n", F.count(F.lit(1)).over(size))
+    parts = [*partition_cols, _BUCKET]
+    aggregate = F.max if largest else F.sum
+    d = _bucketed(df, partition_cols, order, bucket).withColumn("_seg_value", value)
+    totals = d.groupBy(*parts).agg(aggregate("_seg_value").alias("_seg_total"))
+    before = Window.partitionBy(*partition_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*[F.col(c).alias(f"_seg_of_{c}") for c in parts],
+                            aggregate("_seg_total").over(before).alias("_seg_off"))
+    within = Window.partitionBy(*parts).orderBy("_seg_key").rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_seg_run", aggregate("_seg_value").over(within))
+    d = d.join(offsets, [F.col(c).eqNullSafe(F.col(f"_seg_of_{c}")) for c in parts])
+    run, off = F.col("_seg_run"), F.col("_seg_off")
+    d = d.withColumn(name, F.greatest(off, run) if largest else F.coalesce(off, F.lit(0)) + run)
+    return d.drop("_seg_key", "_seg_value", "_seg_run", "_seg_off", *parts[-1:], *[f"_seg_of_{c}" for c in parts])
 
-    lasts = d.where(F.col("_seg_rn") == F.col("_seg_n")).select(*parts, _BUCKET, "_seg_n")
-    before = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = lasts.select(*parts, _BUCKET, F.coalesce(F.sum("_seg_n").over(before), F.lit(0)).alias("_seg_off"))
-    d = _null_safe_join(d, offsets, parts + [_BUCKET])
-    d = d.withColumn(name, (F.col("_seg_off") + F.col("_seg_rn")).cast("int"))
-    return d.drop(_BUCKET, "_seg_key", "_seg_rn", "_seg_n", "_seg_off")
+
+def number_in_order(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column],
+                    bucket: Column | None, name: str) -> DataFrame:
+    """Add ``name`` = 1, 2, ... along ``order`` within each partition (a skew-safe row_number)."""
+    numbered = running_in_order(df, partition_cols, order, bucket, name, F.lit(1).cast("long"))
+    return numbered.withColumn(name, F.col(name).cast("int"))

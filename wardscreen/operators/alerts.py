@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardscreen.functions.exprs import is_icu, is_iv
+from wardscreen.functions.exprs import is_icu, is_iv, time_bucket
+from wardscreen.functions.ordering import number_in_order, running_in_order
 from wardscreen.operators.vitals import conform_bedside
+from wardscreen.sources.writes import write_and_read
 
 # Vital-sign rules: (rule_id, severity, low limit, high limit, title). Limits are strict.
 VITAL_RULES = [
@@ -53,6 +55,41 @@ def vital_rule_alerts(bedside_vitals: DataFrame) -> DataFrame:
     return _fired(conform_bedside(bedside_vitals), ["patient_id", "row_seq"])
 
 
+def out_of_range(metric: Column, value: Column) -> Column:
+    """Whether a value breaks the limits of the metric's rule; false for a metric without one."""
+    breaks = F.lit(False)
+    for name, _, low, high, _ in VITAL_RULES:
+        outside = value < low if high is None else (value < low) | (value > high)
+        breaks = F.when(metric == name, outside).otherwise(breaks)
+    return breaks
+
+
+def vital_episodes(bedside_vitals: DataFrame, staging: str | None = None) -> DataFrame:
+    """Each patient's runs of consecutive out-of-range readings, per rule, numbered in time order.
+
+    Readings sort by time, then ``row_seq``; untimed readings and missing measures are passed over. One value
+    in range ends an episode, so the readings of one share the number of in-range values before them, a
+    running count that stays split by time for patients with very many readings. The numbering reads the
+    episodes twice; with a ``staging`` folder they are written there first.
+    """
+    timed = conform_bedside(bedside_vitals).where(F.col("charttime").isNotNull())
+    values = timed.unpivot(["patient_id", "row_seq", "charttime"], [rule[0] for rule in VITAL_RULES],
+                           "rule_id", "value").where(F.col("value").isNotNull())
+    values = values.withColumn("fires", out_of_range(F.col("rule_id"), F.col("value")))
+    counted = running_in_order(values, ["patient_id", "rule_id"],
+                               [F.col("charttime"), F.col("row_seq"), F.col("value")], time_bucket("charttime"),
+                               "in_range_before", (~F.col("fires")).cast("long"))
+    episodes = counted.where("fires").groupBy("patient_id", "rule_id", "in_range_before").agg(
+        F.min("charttime").alias("start_time"), F.max("charttime").alias("end_time"),
+        F.count(F.lit(1)).alias("readings"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+    if staging is not None:
+        episodes = write_and_read(episodes, f"{staging}/episodes")
+    numbered = number_in_order(episodes, ["patient_id", "rule_id"], [F.col("in_range_before")],
+                               F.floor(F.col("in_range_before") / 65536), "episode_seq")
+    return numbered.select("patient_id", "rule_id", F.col("episode_seq").cast("long").alias("episode_seq"),
+                           "start_time", "end_time", "readings", "min_value", "max_value")
+
+
 def cohort_vital_alerts(pivot: DataFrame) -> DataFrame:
     """The bedside rules over the charted cohort's wide rows (already averaged per time)."""
     fired = _fired(pivot, ["subject_id", "hadm_id", "stay_id", "charttime"])
@@ -182,6 +219,32 @@ SELECT patient_id, row_seq, x.rule_id, CAST(x.rule_rank AS INTEGER) AS rule_rank
 FROM a WHERE x IS NOT NULL
 """
 
+_OUT_OF_RANGE_SQL = "CASE {metric} " + " ".join(
+    f"WHEN '{m}' THEN value < {lo}" + (f" OR value > {hi}" if hi is not None else "")
+    for m, _, lo, hi, _ in VITAL_RULES) + " END"
+
+
+def out_of_range_sql(metric: str) -> str:
+    """The DuckDB form of :func:`out_of_range` over a column named value."""
+    return _OUT_OF_RANGE_SQL.format(metric=metric)
+
+
+VITAL_EPISODES_SQL = f"""
+WITH long AS (
+  SELECT * FROM (UNPIVOT (SELECT patient_id, row_seq, charttime, {", ".join(r[0] for r in VITAL_RULES)}
+                          FROM bedside_vitals WHERE charttime IS NOT NULL)
+                 ON {", ".join(r[0] for r in VITAL_RULES)} INTO NAME rule_id VALUE value)
+  WHERE value IS NOT NULL AND NOT isnan(value)),
+flagged AS (SELECT *, {out_of_range_sql("rule_id")} AS fires FROM long),
+begun AS (SELECT *, fires AND NOT coalesce(lag(fires) OVER w, false) AS begins FROM flagged
+          WINDOW w AS (PARTITION BY patient_id, rule_id ORDER BY charttime, row_seq, value)),
+numbered AS (SELECT *, count_if(begins) OVER (PARTITION BY patient_id, rule_id ORDER BY charttime, row_seq, value
+                                              ROWS UNBOUNDED PRECEDING) AS seq FROM begun)
+SELECT patient_id, rule_id, CAST(seq AS BIGINT) AS episode_seq, min(charttime) AS start_time,
+       max(charttime) AS end_time, count(*) AS readings, min(value) AS min_value, max(value) AS max_value
+FROM numbered WHERE fires GROUP BY patient_id, rule_id, seq
+"""
+
 PRESCRIPTION_VOLUME_ALERTS_SQL = f"""
 SELECT subject_id AS patient_id, 'prescription_volume' AS rule_id, 'prescriptions' AS category,
        'medium' AS severity, count(*) AS prescription_count,

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardscreen.functions.exprs import DOSE_PATTERN, dose_number, is_iv, nulls_last_bucket, time_bucket
-from wardscreen.functions.ordering import lag_in_order
+from wardscreen.functions.exprs import (DOSE_PATTERN, MICROS_PER_HOUR, dose_number, is_iv, nulls_last_bucket,
+                                         time_bucket)
+from wardscreen.functions.ordering import lag_in_order, running_in_order
+from wardscreen.operators.alerts import PRESCRIPTION_VOLUME_MIN
 
 PRESCRIPTION_FEATURES = ["total_prescriptions", "unique_drugs", "iv_prescriptions", "avg_dose",
                          "max_dose", "dose_change_count", "route_change_count"]
@@ -127,6 +129,33 @@ def patient_prescription_features(prescriptions: DataFrame, count_route_changes:
     return flagged.groupBy("patient_id").agg(*_summary(count_route_changes, all_rows=True))
 
 
+def simultaneous_prescriptions(prescriptions: DataFrame, limit: int = PRESCRIPTION_VOLUME_MIN) -> DataFrame:
+    """How many orders each patient has running at once: the peak, its first moment, and the hours at ``limit``.
+
+    An order runs from its start up to, not including, its stop; orders without both times or that stop before
+    they start are left out. Orders that start or stop together are added up first, so copies cost nothing.
+    """
+    runs = prescriptions.where(F.col("stoptime") > F.col("starttime"))
+    one = F.lit(1).cast("long")
+    events = runs.select(F.col("subject_id").alias("patient_id"), F.inline(F.array(
+        F.struct(F.col("starttime").alias("time"), one.alias("change")),
+        F.struct(F.col("stoptime").alias("time"), (-one).alias("change")))))
+    changes = events.groupBy("patient_id", "time").agg(F.sum("change").alias("change"))
+    running = running_in_order(changes, ["patient_id"], [F.col("time")], time_bucket("time", ORDER_HOURS),
+                               "running", F.col("change"))
+    at_limit, was_at_limit = F.col("running") >= limit, F.col("running") - F.col("change") >= limit
+    # The time spent at the limit is the sum of the moments it is left less those it is reached. Moments
+    # are large numbers, hence decimals.
+    moment = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("time")) \
+        .cast("decimal(20,0)")
+    signed = F.when(was_at_limit & ~at_limit, moment).when(at_limit & ~was_at_limit, -moment)
+    return running.groupBy("patient_id").agg(
+        F.min(F.struct((-F.col("running")).alias("below"), "time")).alias("peak"),
+        F.coalesce(F.sum(signed).cast("double") / MICROS_PER_HOUR, F.lit(0.0)).alias("hours_at_limit")).select(
+        "patient_id", (-F.col("peak.below")).alias("peak_count"), F.col("peak.time").alias("peak_start"),
+        "hours_at_limit")
+
+
 _DOSE_SQL = f"TRY_CAST(NULLIF(regexp_extract(dose_val_rx, '{DOSE_PATTERN}', 0), '') AS DOUBLE)"
 _IV_SQL = "contains(upper(coalesce(route, '')), 'IV')"
 
@@ -176,3 +205,17 @@ FROM (SELECT *, drug IS NOT NULL AND coalesce(abs(dose - lag(dose) OVER w) > 0,
                    ORDER BY starttime NULLS LAST, pharmacy_id NULLS LAST, dose NULLS LAST))
 GROUP BY subject_id
 """
+
+SIMULTANEOUS_PRESCRIPTIONS_SQL = f"""
+WITH runs AS (SELECT subject_id AS patient_id, starttime, stoptime FROM prescriptions WHERE stoptime > starttime),
+changes AS (
+  SELECT patient_id, t, sum(c) AS c
+  FROM (SELECT patient_id, starttime AS t, 1 AS c FROM runs UNION ALL SELECT patient_id, stoptime, -1 FROM runs)
+  GROUP BY ALL),
+stretches AS (SELECT patient_id, t, sum(c) OVER w AS n, lead(t) OVER w AS until FROM changes
+              WINDOW w AS (PARTITION BY patient_id ORDER BY t))
+SELECT patient_id, CAST(max(n) AS BIGINT) AS peak_count, first(t ORDER BY n DESC, t) AS peak_start,
+       coalesce(sum(date_diff('microsecond', t, until)) FILTER (WHERE n >= {PRESCRIPTION_VOLUME_MIN}), 0)
+         / {MICROS_PER_HOUR} AS hours_at_limit
+FROM stretches GROUP BY patient_id
+"""

@@ -72,6 +72,25 @@ def patient_report(patients: DataFrame, feed: DataFrame, category_scores: DataFr
     return joined.select(*cols)
 
 
+def patient_review_queue(scores: DataFrame, rule_rows: DataFrame) -> DataFrame:
+    """All scored patients ranked by their most isolated record, which is named, with their alert counts.
+
+    Equal scores of a patient go to the earlier domain, then the lowest ``entity_id``; equal patients rank by
+    id. The ranking is cut into ranges of scores, so no task sorts all patients.
+    """
+    place = F.array_position(F.array(*[F.lit(d) for d in DOMAINS]), F.col("domain"))
+    worst = scores.groupBy("patient_id").agg(
+        F.min(F.struct("score", place.alias("place"), "entity_id", "domain")).alias("worst"),
+        F.count(F.lit(1)).alias("scored_rows"), F.count_if(F.col("label") == -1).alias("anomalous_rows"))
+    rules = rule_rows.groupBy("patient_id").agg(F.count(F.lit(1)).alias("rule_alerts"),
+                                                F.count_if(F.col("severity") == "high").alias("high_rule_alerts"))
+    queue = worst.join(rules, "patient_id", "left").select(
+        "patient_id", "worst.score", "worst.domain", "worst.entity_id", "scored_rows", "anomalous_rows",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rule_alerts", "high_rule_alerts")])
+    ranked = number_in_order(queue, [], [F.col("score"), F.col("patient_id")], bucket=None, name="review_rank")
+    return ranked.select(F.col("review_rank").cast("long").alias("review_rank"), *queue.columns)
+
+
 def vital_timeline(bedside_vitals: DataFrame) -> DataFrame:
     """Timed heart rate, SpO2 and systolic points per patient, numbered per metric in time order."""
     readings = conform_bedside(bedside_vitals)

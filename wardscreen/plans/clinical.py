@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardscreen.operators import alerts, prescriptions as rx, transfers as tr, vitals
+from wardscreen.operators import alerts, care_units, prescriptions as rx, transfers as tr, vitals
+from wardscreen.session import run_folder
 from wardscreen.sources.tables import read_table
 
 
@@ -90,3 +91,15 @@ def frequent_transfer_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def icu_passage_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.icu_passage_alerts(_t(spark, tables_dir, "transfers"))
+
+
+def vital_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alerts.vital_episodes(_t(spark, tables_dir, "bedside_vitals"), run_folder(spark, "vital_episodes"))
+
+
+def simultaneous_prescriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rx.simultaneous_prescriptions(_t(spark, tables_dir, "prescriptions"))
+
+
+def care_unit_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return care_units.care_unit_vitals(_t(spark, tables_dir, "chartevents"), _t(spark, tables_dir, "transfers"))

@@ -9,13 +9,16 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardscreen.operators import alerts, models as m
+from wardscreen.operators import alerts, models as m, prescriptions as rx
 from wardscreen.session import run_folder, shared_root
 from wardscreen.sources.tables import read_table
 from wardscreen.sources.writes import write_and_read
 
 _CACHE: dict[tuple, dict] = {}
 
+#: Version of the prescription model that counts real route changes.
+ROUTE_MODEL_VERSION = f"{m.MODEL_VERSION}-routes"
+
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
@@ -34,12 +37,16 @@ def model_folder(spark: SparkSession, tables_dir: str, version: str = m.MODEL_VE
     return os.path.join(shared_root(spark), "models", f"{digest}-{version}")
 
 
-def fitted_models(spark: SparkSession, tables_dir: str, version: str = m.MODEL_VERSION):
-    """Load the cohort's saved models or fit and save them; cached for the session."""
+def fitted_models(spark: SparkSession, tables_dir: str, version: str = m.MODEL_VERSION, sets_factory=None, **fit_args):
+    """Load the cohort's saved models or fit and save them; cached for the session.
+
+    Models fitted on other training sets or with other arguments need a ``version`` of their own.
+    """
     folder = model_folder(spark, tables_dir, version)
     key = (id(spark), folder)
     if key not in _CACHE:
-        models, _ = m.load_or_fit(spark, folder, lambda: cohort_training_sets(spark, tables_dir), version)
+        sets_factory = sets_factory or (lambda: cohort_training_sets(spark, tables_dir))
+        models, _ = m.load_or_fit(spark, folder, sets_factory, version, **fit_args)
         _CACHE[key] = models
     return _CACHE[key]
 
@@ -159,3 +166,15 @@ def category_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.model_alerts(scored_patients(spark, tables_dir)).drop("order_time")
+
+
+def prescription_route_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients' prescriptions scored by a model that learns from and scores real route changes."""
+    orders = _t(spark, tables_dir, "prescriptions")
+    models = fitted_models(spark, tables_dir, ROUTE_MODEL_VERSION,
+                           lambda: {"prescriptions": rx.daily_prescription_features(orders, count_route_changes=True)},
+                           count_route_changes=True)
+    feature = m.MATRIX_COLUMNS[rx.PRESCRIPTION_FEATURES.index("route_change_count")]
+    matrix = m.scoring_matrix(None, orders, None, models).withColumn("route_change_count", F.col(feature).cast("long"))
+    raw = m.score_matrix(matrix, models, id_cols=["patient_id", "route_change_count"])
+    return m.label_scores(raw, models).select("patient_id", "route_change_count", "score", "label")

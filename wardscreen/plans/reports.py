@@ -50,6 +50,13 @@ def patient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_and_read(report, f"{folder}/report")
 
 
+def patient_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All screened patients in the order in which a professional should review them."""
+    rules = alerts.rule_alert_rows(_t(spark, tables_dir, "bedside_vitals"), _t(spark, tables_dir, "prescriptions"),
+                                   _t(spark, tables_dir, "transfers"))
+    return reports.patient_review_queue(scored_patients(spark, tables_dir), rules)
+
+
 def vital_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.vital_timeline(_t(spark, tables_dir, "bedside_vitals"))
 

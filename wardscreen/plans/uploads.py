@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardscreen.operators import alerts, models as m, reports
+from wardscreen.operators import alerts, interviews as iv, models as m, reports, video
 from wardscreen.plans.models import fitted_models
 from wardscreen.session import run_folder
 from wardscreen.sources import archives as ar, workbooks as wb
@@ -76,6 +76,16 @@ def workbook_patient_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workbook_alerts(wb.record_cleaning(wb.workbook_rows(reads)))
 
 
+def typed_members(members: DataFrame) -> DataFrame:
+    """Members of readable archives with their file type and what their first bytes say."""
+    head = F.coalesce(F.col("head"), F.lit(b"").cast("binary"))
+    return members.where(F.col("archive_status") == "ok").select(
+        "upload_id", "archive_path", "member_path", "damaged", ar.file_type(F.col("member_path")).alias("file_type"),
+        ar.video_signature_ok(head).alias("video_ok"), ar.is_ooxml(head).alias("ooxml"),
+        ar.is_legacy_workbook(head).alias("legacy"),
+        F.concat_ws("/", "upload_id", "member_path").alias("patient_key"))
+
+
 def ingest(archives: DataFrame, folder: str) -> DataFrame:
     """Ingest archives into ``folder``: patient inputs per sheet and the outcome table.
 
@@ -89,14 +99,7 @@ def ingest(archives: DataFrame, folder: str) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{folder}/patient_inputs/{name}")
 
     readable = reads.where(F.col("sheet").isNull()).select("patient_key", "readable")
-    ok = members.where(F.col("archive_status") == "ok")
-    content = F.coalesce(F.col("head"), F.lit(b"").cast("binary"))
-    typed = ok.select("upload_id", "archive_path", "member_path", "damaged",
-                      ar.file_type(F.col("member_path")).alias("file_type"),
-                      ar.video_signature_ok(content).alias("video_ok"), ar.is_ooxml(content).alias("ooxml"),
-                      ar.is_legacy_workbook(content).alias("legacy"),
-                      F.concat_ws("/", "upload_id", "member_path").alias("patient_key"))
-    typed = typed.join(readable, "patient_key", "left")
+    typed = typed_members(members).join(readable, "patient_key", "left")
     kind = F.col("file_type")
 
     def result(outcome: str, reason: str | None):
@@ -152,3 +155,55 @@ def workbook_patient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = wb.record_cleaning(wb.workbook_rows(reads))
     report = workbook_report(cleaned, patients, fitted_models(spark, tables_dir), staging=folder)
     return write_and_read(report, f"{folder}/report")
+
+
+def linked_media(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Valid video and audio members with the recording or interview they became, null where not known."""
+    kind = F.col("file_type")
+    media = typed_members(members).where(~F.col("damaged") & ((kind == "audio") | ((kind == "video") & F.col("video_ok"))))
+    keys = ["archive_path", "member_path"]
+    # Repeated links of a file count once.
+    known = links.groupBy(*keys).agg(F.max("video_id").alias("video"), F.max("interview_id").alias("interview"))
+    return media.join(known, keys, "left").select(
+        *keys, "file_type", F.when(kind == "video", F.col("video")).alias("video_id"),
+        F.when(kind == "audio", F.col("interview")).alias("interview_id"))
+
+
+def media_results(media: DataFrame, evaluations: DataFrame, transcripts: DataFrame, analyses: DataFrame) -> DataFrame:
+    """Each media file with its recording's evaluation or its interview's transcript and analysis.
+
+    A file whose recording has no evaluation, or whose interview has no transcript, stays pending.
+    """
+    videos = evaluations.select("video_id", F.col("status").alias("video_status"),
+                                F.transform("findings", lambda f: f["finding_type"]).alias("finding_types"))
+    lines = F.transform("possible_conditions", lambda c: F.concat(
+        c["condition"], F.lit(" ("), c["confidence"], F.lit("): "), c["rationale"]))
+    interviews = transcripts.select("interview_id", "transcript").join(
+        analyses.select("interview_id", "chief_complaint", lines.alias("condition_lines")), "interview_id", "left")
+    joined = media.join(videos, "video_id", "left").join(interviews, "interview_id", "left")
+    done = F.col("video_status").isNotNull() | F.col("transcript").isNotNull()
+    return joined.select(
+        "archive_path", "member_path", "file_type",
+        F.when(done, F.lit("processed")).otherwise(F.lit("pending")).alias("outcome"),
+        F.when(done, F.col("video_id")).alias("video_id"), "video_status", "finding_types",
+        F.when(done, F.col("interview_id")).alias("interview_id"), "transcript", "chief_complaint", "condition_lines")
+
+
+def uploaded_media_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results of uploaded video and audio files; only the recordings and interviews they name are evaluated."""
+    folder = run_folder(spark, "uploaded_media")
+    media = write_and_read(linked_media(expanded(spark, tables_dir), read_table(spark, tables_dir, "media_links")),
+                           f"{folder}/media")
+
+    def named(table: str, key: str) -> DataFrame:
+        return read_table(spark, tables_dir, table).join(media.select(key), key, "left_semi")
+
+    frames = named("frames", "video_id")
+    records = write_and_read(
+        video.detection_records(named("detections", "video_id"), frames, read_table(spark, tables_dir, "object_classes")),
+        f"{folder}/records")
+    recordings = named("videos", "video_id").join(frames.select("video_id"), "video_id", "left_semi")
+    evaluations = video.evaluation_of(recordings, video.frame_sampling(frames), records)
+    responses = iv.latest_responses(named("model_responses", "interview_id"))
+    return media_results(media, evaluations, iv.transcript_assembly(named("utterances", "interview_id")),
+                         iv.analysis_records(iv.response_recovery(responses)))

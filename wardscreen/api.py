@@ -6,6 +6,9 @@ prepare model requests for interviews and read the model's answers back, and ing
 archives. Patient inputs are tables keyed by patient: ``vitals`` with ``patient_id, row_seq,
 charttime`` and the five measures; ``prescriptions`` and ``transfers`` with ``subject_id`` as the
 patient column.
+
+What a call reads more than once, such as model scores, it first writes under ``staging``: by default a new
+folder of the shared storage that ``spark.checkpoint.dir`` names.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardscreen.operators import alerts, interviews, models as m, reports, video
 from wardscreen.plans import uploads
+from wardscreen.session import run_folder
 from wardscreen.sources.writes import write_and_read
 
 
@@ -39,31 +43,29 @@ def anomaly_scores(vitals: DataFrame | None, prescriptions: DataFrame | None, tr
     return m.anomaly_scores(m.scoring_matrix(vitals, prescriptions, transfers, models), models)
 
 
-def _scores(vitals, prescriptions, transfers, models, staging: str | None) -> DataFrame:
-    scores = anomaly_scores(vitals, prescriptions, transfers, models)
-    return write_and_read(scores, f"{staging}/scores") if staging else scores
+def _written_scores(vitals, prescriptions, transfers, models, staging: str) -> DataFrame:
+    return write_and_read(anomaly_scores(vitals, prescriptions, transfers, models), f"{staging}/scores")
+
+
+def _folder(staging: str | None, *tables: DataFrame | None) -> str:
+    return staging or run_folder(next(t for t in tables if t is not None).sparkSession, "screening")
 
 
 def alert_feed(vitals: DataFrame | None, prescriptions: DataFrame | None, transfers: DataFrame | None,
                models: dict[str, m.DomainModel] | None = None, staging: str | None = None) -> DataFrame:
-    """Every patient's rule alerts, then model alerts when models are given, numbered in order.
-
-    The numbering reads the scores twice; with a ``staging`` folder they are written there once.
-    """
+    """Every patient's rule alerts, then model alerts when models are given, numbered in order."""
+    staging = _folder(staging, vitals, prescriptions, transfers)
     rules = alerts.rule_alert_rows(vitals, prescriptions, transfers)
-    scores = _scores(vitals, prescriptions, transfers, models, staging) if models else None
+    scores = _written_scores(vitals, prescriptions, transfers, models, staging) if models else None
     return reports.alert_feed(rules, scores, staging)
 
 
 def patient_report(patients: DataFrame, vitals: DataFrame | None, prescriptions: DataFrame | None,
                    transfers: DataFrame | None, models: dict[str, m.DomainModel],
                    staging: str | None = None) -> DataFrame:
-    """One review row per patient of ``patients`` (column ``subject_id``): alerts and domain scores.
-
-    The scores feed both the alerts and the domain means; with a ``staging`` folder they are
-    written there once.
-    """
-    scores = _scores(vitals, prescriptions, transfers, models, staging)
+    """One review row per patient of ``patients`` (column ``subject_id``): alerts and domain scores."""
+    staging = _folder(staging, patients)
+    scores = _written_scores(vitals, prescriptions, transfers, models, staging)
     feed = reports.alert_feed(alerts.rule_alert_rows(vitals, prescriptions, transfers), scores, staging)
     return reports.patient_report(patients, feed, m.category_scores(patients, scores))
 

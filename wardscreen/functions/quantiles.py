@@ -8,8 +8,8 @@ sub-range holding the rank becomes the next range, bounded by its actual smalles
 value. Once a range holds at most ``local_limit`` rows, or a single value, a window over just
 those rows picks the exact value. Only histograms and the final values reach Spark's driver.
 
-The values are read several times, so they are written once to the shared folder: every pass sees
-the same values, also after an executor is lost.
+The values are read several times, so unless they come from written tables they are written once to the
+shared folder: every pass sees the same values, also after an executor is lost.
 
 Quantile ``p`` of ``n`` values is ``v[f] + (h - f) * (v[f + 1] - v[f])`` with ``h = (n - 1) p``
 and ``f = floor(h)``, the default of NumPy and pandas and DuckDB's ``quantile_cont``.
@@ -36,16 +36,17 @@ def _target_frame(spark: SparkSession, group_cols: Sequence[str], group_types, r
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float],
-                    local_limit: int = 100_000, buckets: int = 1024) -> DataFrame:
+                    local_limit: int = 100_000, buckets: int = 1024, written: bool = False) -> DataFrame:
     """Return ``group_cols..., prob, quantile, n`` for every group with a non-null value.
 
-    NaN values are treated as missing.
+    NaN values are treated as missing. ``written`` says that ``df`` only selects from written tables, so that
+    its values can be read anew in every pass and need no copy.
     """
     spark = df.sparkSession
     group_cols = list(group_cols)
     present = (df.select(*group_cols, F.col(value_col).cast("double").alias("_v"))
                .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
-    vals = write_and_read(present, run_folder(spark, "quantiles"))
+    vals = present if written else write_and_read(present, run_folder(spark, "quantiles"))
     group_types = [vals.schema[c].dataType for c in group_cols]
     stats = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"),
                                           F.max("_v").alias("_max")).collect()

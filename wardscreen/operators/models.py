@@ -7,13 +7,13 @@ feature statistics, a sample pool of at most ``trees * 256`` rows and the forest
 
 from __future__ import annotations
 
-import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +21,9 @@ from pyspark.sql import types as T
 from wardscreen.functions.quantiles import approx_quantiles, exact_quantiles
 from wardscreen.operators import prescriptions as rx, transfers as tr, vitals
 from wardscreen.operators.forest import Forest, grow_trees
-from wardscreen.session import ship_package
+from wardscreen.session import run_folder, ship_package
 from wardscreen.sources.tables import path_exists
+from wardscreen.sources.writes import write_and_read
 
 DOMAINS = ["vital_signs", "prescriptions", "transfers"]
 DOMAIN_FEATURES = {
@@ -107,11 +108,22 @@ def _feature_list(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "domain string, ordinal int, feature string")
 
 
+def written_sets(sets: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write the training sets under ``folder``, side by side, and read them back, cutting their lineage."""
+    with ThreadPoolExecutor(max_workers=len(sets)) as threads:
+        tables = threads.map(lambda domain: write_and_read(sets[domain], f"{folder}/{domain}"), sets)
+        return dict(zip(sets, tables))
+
+
 def training_medians(sets: dict[str, DataFrame], approximate: bool = False) -> DataFrame:
-    """``domain, feature, median, non_null_rows`` for every feature of every domain."""
+    """``domain, feature, median, non_null_rows`` for every feature of every domain.
+
+    Exact medians read the sets several times: pass :func:`written_sets`.
+    """
     spark = next(iter(sets.values())).sparkSession
-    long = _long_features(sets)
-    q = (approx_quantiles if approximate else exact_quantiles)(long, ["domain", "feature"], "value", [0.5])
+    long, by = _long_features(sets), ["domain", "feature"]
+    q = (approx_quantiles(long, by, "value", [0.5]) if approximate
+         else exact_quantiles(long, by, "value", [0.5], written=True))
     q = q.select("domain", "feature", F.col("quantile").alias("median"), F.col("n").alias("non_null_rows"))
     return (_feature_list(spark).join(F.broadcast(q), ["domain", "feature"], "left")
             .select("domain", "feature", "median",
@@ -145,14 +157,6 @@ def _grow(spark: SparkSession, pool: np.ndarray, sample_size: int, trees: int, s
     return sorted((r.tree_id, r.node_id, r.feature, r.split, r.left, r.right, r.size, r.value) for r in rows)
 
 
-def _stage(df: DataFrame, folder: str | None) -> DataFrame:
-    """Write a reused intermediate to the shared folder and read it back, cutting its lineage."""
-    if folder is None:
-        return df
-    df.write.mode("overwrite").parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def _hash_pool(hashed: DataFrame, keys: list[str], values: list, n: int, size: int) -> list:
     """The ``size`` rows with the lowest ``_h`` (ties broken by the keys), sorted.
 
@@ -204,14 +208,15 @@ def fit_models(sets: dict[str, DataFrame], version: str = MODEL_VERSION, seed: i
     """Fit the three domain models. An empty training set fails the fit.
 
     The domains are independent, so their Spark jobs are submitted from one thread each and
-    share the cluster; every step inside a domain is itself a distributed job.
+    share the cluster; every step inside a domain is itself a distributed job. The training sets and their
+    raw scores are written under ``staging``, by default a new folder of the shared storage.
     """
     spark = next(iter(sets.values())).sparkSession
     ship_package(spark)
     domains = [d for d in DOMAINS if d in sets]
+    staging = staging or run_folder(spark, "fit")
+    sets = written_sets({d: sets[d] for d in domains}, staging)
     with ThreadPoolExecutor(max_workers=len(domains)) as threads:
-        staged = list(threads.map(lambda d: _stage(sets[d], staging and os.path.join(staging, d)), domains))
-        sets = dict(zip(domains, staged))
         counts = dict(zip(domains, threads.map(lambda d: sets[d].count(), domains)))
     empty = [d for d, n in counts.items() if n == 0]
     if empty:
@@ -231,8 +236,8 @@ def fit_models(sets: dict[str, DataFrame], version: str = MODEL_VERSION, seed: i
         part = score_matrix(training_matrix(domain, sets[domain]), {domain: models[domain]}, id_cols=["entity_key"])
         raw = part if raw is None else raw.unionByName(part)
     # Scored once: the quantile search reads the scores several times.
-    raw = _stage(raw, staging and os.path.join(staging, "training_scores"))
-    offsets = exact_quantiles(raw, ["domain"], "raw_score", [contamination]).collect()
+    raw = write_and_read(raw, f"{staging}/training_scores")
+    offsets = exact_quantiles(raw, ["domain"], "raw_score", [contamination], written=True).collect()
     for r in offsets:
         models[r.domain].offset = float(r.quantile)
     return models
@@ -333,6 +338,12 @@ def category_scores(patients: DataFrame, scores: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- persistence
 
+def frame_of(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows held by Spark's driver as a DataFrame, handed over column by column."""
+    struct = T.StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(dict(zip(struct.names, map(pa.array, zip(*rows))))), struct)
+
+
 def new_fit_folder(folder: str) -> str:
     """Where a new fit is written under a model folder; nothing reads it before it is published."""
     return f"{folder}/fits/{uuid.uuid4().hex[:12]}"
@@ -346,7 +357,7 @@ def save_models(spark: SparkSession, models: dict[str, DomainModel], folder: str
     fit = fit or new_fit_folder(folder)
 
     def write(rows: list[tuple], schema: str, path: str) -> None:
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+        frame_of(spark, rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
 
     write([(d, m.version, m.training_rows, m.trees, m.seed, m.sample_size, m.offset, m.count_route_changes)
            for d, m in models.items()],

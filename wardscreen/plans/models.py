@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from wardscreen.operators import alerts, models as m, prescriptions as rx
 from wardscreen.session import run_folder, shared_root
 from wardscreen.sources.tables import read_table
-from wardscreen.sources.writes import write_and_read
 
 _CACHE: dict[tuple, dict] = {}
 
@@ -54,7 +53,8 @@ def fitted_models(spark: SparkSession, tables_dir: str, version: str = m.MODEL_V
 # ---------------------------------------------------------------- training statistics
 
 def median_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return m.training_medians(cohort_training_sets(spark, tables_dir)).drop("ordinal")
+    sets = m.written_sets(cohort_training_sets(spark, tables_dir), run_folder(spark, "median_imputation"))
+    return m.training_medians(sets).drop("ordinal")
 
 
 def approx_training_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,8 +66,7 @@ def standard_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The training sets are written once: the medians and then the statistics each read them.
     """
-    folder = run_folder(spark, "standard_scaling")
-    sets = {d: write_and_read(df, f"{folder}/{d}") for d, df in cohort_training_sets(spark, tables_dir).items()}
+    sets = m.written_sets(cohort_training_sets(spark, tables_dir), run_folder(spark, "standard_scaling"))
     medians = m.training_medians(sets).collect()
     out = None
     for domain, df in sets.items():
@@ -119,8 +118,8 @@ def isolation_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
             leaf = f < 0
             rows.append((d, t, i, None if leaf else x.features[f], None if leaf else s,
                          None if leaf else lft, None if leaf else rgt, size, v if leaf else None))
-    return spark.createDataFrame(rows, "domain string, tree_id int, node_id int, feature string, split double, "
-                                       "left_child int, right_child int, n_rows long, path_length double")
+    return m.frame_of(spark, rows, "domain string, tree_id int, node_id int, feature string, split double, "
+                                   "left_child int, right_child int, n_rows long, path_length double")
 
 
 def _training_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

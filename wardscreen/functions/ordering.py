@@ -85,31 +85,38 @@ def lag_in_order(df: DataFrame, partition_cols: Sequence[str], order: Sequence[C
     return out.drop(_BUCKET, "_seg_key", "_seg_rn", "_seg_n")
 
 
+#: How a running value of earlier buckets and one within the bucket combine, for each aggregate.
+_COMBINED = {
+    F.sum: lambda earlier, own: F.coalesce(earlier, F.lit(0)) + own,
+    F.bit_xor: lambda earlier, own: F.coalesce(earlier, F.lit(0)).bitwiseXOR(own),
+    F.max: F.greatest,
+}
+
+
 def running_in_order(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column], bucket: Column | None,
-                     name: str, value: Column, largest: bool = False) -> DataFrame:
-    """Add ``name``: the sum (or with ``largest`` the maximum) of ``value`` over the rows up to and including
-    this one along ``order`` within each partition.
+                     values: dict[str, Column], aggregate=F.sum) -> DataFrame:
+    """Add a column for each of ``values``: its ``aggregate`` (``F.sum``, ``F.max`` or ``F.bit_xor``) over the
+    rows up to and including this one along ``order`` within each partition.
 
     ``order`` and ``bucket`` are as in :func:`lag_in_order`. Each bucket's total is aggregated before it is
     shuffled; the totals of all earlier buckets are joined back on (partition, bucket).
     """
     parts = [*partition_cols, _BUCKET]
-    aggregate = F.max if largest else F.sum
-    d = _bucketed(df, partition_cols, order, bucket).withColumn("_seg_value", value)
-    totals = d.groupBy(*parts).agg(aggregate("_seg_value").alias("_seg_total"))
+    d = _bucketed(df, partition_cols, order, bucket).withColumns({f"_seg_{n}": v for n, v in values.items()})
+    totals = d.groupBy(*parts).agg(*[aggregate(f"_seg_{n}").alias(f"_seg_{n}") for n in values])
     before = Window.partitionBy(*partition_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*[F.col(c).alias(f"_seg_of_{c}") for c in parts],
-                            aggregate("_seg_total").over(before).alias("_seg_off"))
+    earlier = totals.select(*[F.col(c).alias(f"_seg_of_{c}") for c in parts],
+                            *[aggregate(f"_seg_{n}").over(before).alias(f"_seg_before_{n}") for n in values])
     within = Window.partitionBy(*parts).orderBy("_seg_key").rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumn("_seg_run", aggregate("_seg_value").over(within))
-    d = d.join(offsets, [F.col(c).eqNullSafe(F.col(f"_seg_of_{c}")) for c in parts])
-    run, off = F.col("_seg_run"), F.col("_seg_off")
-    d = d.withColumn(name, F.greatest(off, run) if largest else F.coalesce(off, F.lit(0)) + run)
-    return d.drop("_seg_key", "_seg_value", "_seg_run", "_seg_off", *parts[-1:], *[f"_seg_of_{c}" for c in parts])
+    d = d.withColumns({f"_seg_{n}": aggregate(f"_seg_{n}").over(within) for n in values})
+    d = d.join(earlier, [F.col(c).eqNullSafe(F.col(f"_seg_of_{c}")) for c in parts])
+    combine = _COMBINED[aggregate]
+    d = d.withColumns({n: combine(F.col(f"_seg_before_{n}"), F.col(f"_seg_{n}")) for n in values})
+    return d.drop(*[c for c in d.columns if c.startswith("_seg_")])
 
 
 def number_in_order(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column],
                     bucket: Column | None, name: str) -> DataFrame:
     """Add ``name`` = 1, 2, ... along ``order`` within each partition (a skew-safe row_number)."""
-    numbered = running_in_order(df, partition_cols, order, bucket, name, F.lit(1).cast("long"))
+    numbered = running_in_order(df, partition_cols, order, bucket, {name: F.lit(1).cast("long")})
     return numbered.withColumn(name, F.col(name).cast("int"))

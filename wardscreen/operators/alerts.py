@@ -78,7 +78,7 @@ def vital_episodes(bedside_vitals: DataFrame, staging: str | None = None) -> Dat
     values = values.withColumn("fires", out_of_range(F.col("rule_id"), F.col("value")))
     counted = running_in_order(values, ["patient_id", "rule_id"],
                                [F.col("charttime"), F.col("row_seq"), F.col("value")], time_bucket("charttime"),
-                               "in_range_before", (~F.col("fires")).cast("long"))
+                               {"in_range_before": (~F.col("fires")).cast("long")})
     episodes = counted.where("fires").groupBy("patient_id", "rule_id", "in_range_before").agg(
         F.min("charttime").alias("start_time"), F.max("charttime").alias("end_time"),
         F.count(F.lit(1)).alias("readings"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))

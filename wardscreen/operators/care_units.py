@@ -30,7 +30,7 @@ def care_unit_vitals(chartevents: DataFrame, transfers: DataFrame) -> DataFrame:
         F.struct("intime", "transfer_id", "outtime", "careunit").alias("movement"))
     line = readings.unionByName(movements, allowMissingColumns=True)
     placed = running_in_order(line, ["subject_id", "hadm_id"], [F.col("time"), F.col("movement").isNull()],
-                              time_bucket("time"), "latest", F.col("movement"), largest=True)
+                              time_bucket("time"), {"latest": F.col("movement")}, F.max)
     there = F.col("latest.outtime").isNull() | (F.col("latest.outtime") > F.col("time"))
     per_patient = placed.where(F.col("readings").isNotNull()).groupBy(
         F.when(there, F.col("latest.careunit")).alias("careunit"), "subject_id").agg(

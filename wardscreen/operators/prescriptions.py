@@ -142,7 +142,7 @@ def simultaneous_prescriptions(prescriptions: DataFrame, limit: int = PRESCRIPTI
         F.struct(F.col("stoptime").alias("time"), (-one).alias("change")))))
     changes = events.groupBy("patient_id", "time").agg(F.sum("change").alias("change"))
     running = running_in_order(changes, ["patient_id"], [F.col("time")], time_bucket("time", ORDER_HOURS),
-                               "running", F.col("change"))
+                               {"running": F.col("change")})
     at_limit, was_at_limit = F.col("running") >= limit, F.col("running") - F.col("change") >= limit
     # The time spent at the limit is the sum of the moments it is left less those it is reached. Moments
     # are large numbers, hence decimals.

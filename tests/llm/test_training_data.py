@@ -84,6 +84,19 @@ def test_only_maximal_conversations_stay(spark):
     assert got[6].text == "<|user|>\nhello\n<|end|>\n<|assistant|>\nother\n<|end|>"
 
 
+def test_long_conversations_are_compared_and_rendered_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(conversations, "PART_TURNS", 4)
+    # Made-up chat turns. The second log begins the first, the third leaves it at turn 6, the fourth has no numbers.
+    rows = [(c, t, "user", f"turn {t}" if c != 3 or t < 6 else "else") for c, n in ((1, 11), (2, 9), (3, 8)) for t in range(n)]
+    rows += [(4, None, None, None), (4, None, "user", "a"), (4, 0, "user", "b")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {(r.conv_id, r.part): r for r in conversations.maximal_conversations(turns).collect()}
+    assert {k: r.n_turns for k, r in got.items()} == {(1, 0): 11, (1, 1): 11, (1, 2): 11, (3, 0): 8, (3, 1): 8, (4, 0): 3}
+    assert [line for k in range(3) for line in got[1, k].text.split("\n") if line.startswith("turn")] == [
+        f"turn {t}" for t in range(11)]
+    assert conversations.maximal_conversations(turns.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("tile", [4_096, 20])
 def test_near_vectors_equal_brute_force(spark, monkeypatch, tile):
     monkeypatch.setattr(embedding_dedup, "TILE", tile)

@@ -92,6 +92,27 @@ def test_similar_documents_equal_all_pairs(docs, rows, monkeypatch, tile):
     assert got == {i: (len(sets[i]), want[i]) for i in sets}
 
 
+def test_templated_pages_meet_two_tiles_at_a_time(spark, monkeypatch):
+    """Made-up pages that share half of their text hang together in one block, but hardly any are near copies."""
+    rng = random.Random(6)
+    template = [f"t{i}" for i in range(60)]
+    pages = [" ".join([*template, *(f"p{i}w{j}" for j in range(20))]) for i in range(300)]
+    pages += [f"{pages[i]} end" for i in rng.sample(range(300), 40)]
+    ids = rng.sample(range(1_000), len(pages))
+    monkeypatch.setattr(ngram_join, "TILE_SHINGLES", 2_000)
+    dealt, by_tile = [], ngram_join._by_tile
+    monkeypatch.setattr(ngram_join, "_by_tile", lambda rows, percent: dealt.append(rows) or by_tile(rows, percent))
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(
+        spark.createDataFrame(list(zip(ids, pages)), "doc_id long, text string")).collect()}
+    sets = dict(zip(ids, map(_shingles, pages)))
+    assert got == _components(ids, [(a, b) for a, b in itertools.combinations(ids, 2)
+                                    if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])])
+    assert len(dealt) == 2
+    for rows in dealt:
+        task = [c for c in rows.columns if c not in ("doc_id", "text", "leads", "asks")]
+        assert rows.groupBy(task).count().agg(F.max("count")).first()[0] < 100
+
+
 @pytest.mark.parametrize("length,crowded", [(100, 5_000), (100, 3), (40, 5_000)])
 def test_repeats_equal_a_search_for_every_string(docs, rows, monkeypatch, length, crowded):
     monkeypatch.setattr(suffix_dedup, "CROWDED", crowded)

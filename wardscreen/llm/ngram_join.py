@@ -13,8 +13,9 @@ product is never formed as a whole:
    component are not multiplied with each other again, so a family of near copies costs one row of
    the product instead of all pairs.
 4. A block too large for a task is cut into tiles. Every tile is first multiplied with itself and
-   with the block's leading row; only rows that this leaves outside the leader's component are then
-   multiplied with the other tiles.
+   with the block's leading row. Rows that this leaves outside the leader's component are dealt to
+   tiles of their own, which are multiplied with each other and with the tiles of the remaining rows,
+   two tiles to a task.
 
 Links come back as spanning edges, and connected components close them over all blocks.
 """
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardscreen.llm.components import connected_components
@@ -39,6 +40,9 @@ BANDS, BAND_ROWS = 48, 6
 #: Shingles in one tile of a block: about 100 MB of task memory while it is multiplied.
 TILE_SHINGLES = 2_000_000
 
+#: What is multiplied at a time: a tile of a block with itself, or two tiles.
+_TASK = ["component", "first", "second"]
+
 _SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
@@ -65,15 +69,16 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def overlap_components(sets: list[np.ndarray], percent: int, asking: np.ndarray | None = None) -> np.ndarray:
-    """Multiply rows of a block with the whole block; for each row, the first row of its component.
+    """Multiply rows of a block with each other; for each row, the first row of its component.
 
-    With ``asking`` those rows are multiplied, and no others. Without it, rows are multiplied until
-    every row outside the largest component has been: a product of two rows of that component could
-    not change the result.
+    With ``asking`` those rows are multiplied with all others, but not among themselves. Without it,
+    rows are multiplied with the whole block until every row outside the largest component has been: a
+    product of two rows of that component could not change the result.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
-    columns = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), sizes)
+    asked = np.arange(len(sets)) if asking is None else np.flatnonzero(~asking)
+    columns = np.concatenate([sets[i] for i in asked])
+    owner = np.repeat(asked, sizes[asked])
     order = np.argsort(columns, kind="stable")
     columns, owner = columns[order], owner[order]
     component = np.arange(len(sets))
@@ -94,6 +99,7 @@ def overlap_components(sets: list[np.ndarray], percent: int, asking: np.ndarray
             ends = np.cumsum(length)
             entries = np.arange(ends[-1]) + np.repeat(first - (ends - length), length)
             overlap = np.bincount(owner[entries], minlength=len(sets))
+            overlap[row] = sizes[row]
             joined = np.unique(component[100 * overlap >= percent * (sizes + sizes[row] - overlap)])
             component[np.isin(component, joined)] = joined[0]
         step = 64
@@ -104,7 +110,7 @@ def _multiply(percent: int):
     marked ``alone``: they may still link with rows in other tiles of their block."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in whole_groups(batches, ["component", "tile"]):
+        for table, bounds in whole_groups(batches, _TASK):
             data, offsets = text_buffer(table["text"])
             sets = [s for a, b in slices(offsets)
                     for s in shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], WIDTH)]
@@ -120,10 +126,32 @@ def _multiply(percent: int):
 
 
 def _by_tile(rows: DataFrame, percent: int) -> DataFrame:
-    sorted_rows = rows.repartition("component", "tile").sortWithinPartitions("component", "tile", F.desc("leads"))
+    sorted_rows = rows.repartition(*_TASK).sortWithinPartitions(*_TASK, F.desc("leads"))
     return sorted_rows.mapInArrow(_multiply(percent), "doc_id long, other long, alone boolean")
 
 
+def _tile_pairs(members: DataFrame, alone: DataFrame) -> DataFrame:
+    """Deal blocks anew so that each row of ``alone`` meets every other row of its block in one pair of tiles.
+
+    Tiles hold either rows of ``alone`` (these come first) or others; two tiles of others never meet.
+    """
+    members = members.drop("tiles", "tile").join(alone.withColumn("alone", F.lit(True)), "doc_id", "left")
+    members = members.withColumn("alone", F.coalesce("alone", F.lit(False)))
+
+    def tiles(of: Column) -> Column:
+        return F.ceil(F.coalesce(F.sum(F.when(of, F.col("n_shingles"))), F.lit(0)) / TILE_SHINGLES).cast("int")
+
+    dealt = members.groupBy("component").agg(tiles(F.col("alone")).alias("asking"), tiles(~F.col("alone")).alias("asked"))
+    number = F.xxhash64("doc_id")
+    tile = F.when(F.col("alone"), F.pmod(number, "asking")).otherwise(F.col("asking") + F.pmod(number, "asked"))
+    others = F.sequence(F.lit(0), F.col("asking") + F.when(F.col("alone"), F.col("asked")).otherwise(0) - 1)
+    rows = (members.join(dealt.where("asking > 0"), "component").withColumn("tile", tile.cast("int"))
+            .withColumn("other", F.explode(others)))
+    first = F.least("tile", "other")
+    return rows.select("component", "doc_id", "text", F.lit(False).alias("leads"), (F.col("tile") == first).alias("asks"),
+                       first.alias("first"), F.greatest("tile", "other").alias("second"))
+
+
 def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every document of ``docs`` (``doc_id``, ``text``).
 
@@ -149,27 +177,23 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     near = bands.join(shared, "band").where("doc_id != first").select("doc_id", "first")
     blocks = connected_components(near, "doc_id", "first").withColumnRenamed("id", "doc_id")
 
-    sized = blocks.join(rows.select("doc_id", "n_shingles"), "doc_id")
+    sized = blocks.join(rows.select("doc_id", "n_shingles").dropDuplicates(["doc_id"]), "doc_id")
     tiles = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("tiles"))
-    members = (blocks.join(tiles, "component")
+    members = (sized.join(tiles, "component")
                .withColumn("tile", F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")))
     members = write_and_read(members.join(docs, "doc_id"), f"{folder}/members")
 
     every_tile = F.sequence(F.lit(0), F.col("tiles") - 1)
     leads = F.col("doc_id") == F.col("component")
-    columns = ["component", "doc_id", "text"]
-    own = members.select(*columns, leads.alias("leads"), F.lit(True).alias("asks"),
-                         F.explode(F.when(leads, every_tile).otherwise(F.array("tile"))).alias("tile"))
-    multiplied = write_and_read(_by_tile(own, percent), f"{folder}/own-tiles")
+    own = members.select("component", "doc_id", "text", leads.alias("leads"), F.lit(True).alias("asks"),
+                         F.explode(F.when(leads, every_tile).otherwise(F.array("tile"))).alias("first"))
+    multiplied = write_and_read(_by_tile(own.withColumn("second", F.col("first")), percent), f"{folder}/own-tiles")
     links = copies.unionByName(multiplied.select("doc_id", "other"))
 
     split = members.where("tiles > 1")
     if not split.isEmpty():
-        alone = split.join(multiplied.where("alone").select("doc_id").distinct(), "doc_id", "left_semi")
-        asking = (alone.withColumnRenamed("tile", "own").withColumn("tile", F.explode(every_tile)).where("tile != own")
-                  .select(*columns, F.lit(False).alias("leads"), F.lit(True).alias("asks"), "tile"))
-        asked = split.select(*columns, F.lit(False).alias("leads"), F.lit(False).alias("asks"), "tile")
-        links = links.unionByName(_by_tile(asked.unionByName(asking), percent).select("doc_id", "other"))
+        alone = multiplied.where("alone").select("doc_id").distinct()
+        links = links.unionByName(_by_tile(_tile_pairs(split, alone), percent).select("doc_id", "other"))
 
     reached = connected_components(links, "doc_id", "other").withColumnRenamed("id", "doc_id")
     return (signed.select("doc_id", "n_shingles").dropDuplicates(["doc_id"]).join(reached, "doc_id", "left")

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wardscreen.llm import byte_bpe, components, ngram_join, packing, pretokens, sketches, suffix_dedup
 
 SCHEMA = "doc_id long, text string, doc string, n_shingles string"
@@ -133,6 +134,18 @@ def test_repeats_equal_a_search_for_every_string(docs, rows, monkeypatch, length
         bytes(row.kept).decode("utf-8")
 
 
+def test_repeated_rows_count_as_one_document(spark):
+    # Made-up texts: document 1 stands in two equal rows, document 3 in rows with different texts.
+    text = {i: " ".join(f"d{i}w{j}" for j in range(60)) for i in (1, 2, 3)}
+    rows = [(1, "en", text[1], 1), (1, "en", text[1], 1), (2, "en", text[2], 2), (3, "de", text[3], 3), (3, "en", "a", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string, n_chars long").repartition(3)
+    got = suffix_dedup.without_repeats(docs).collect()
+    assert sorted((r.doc_id, r.n_removed, bytes(r.kept).decode()) for r in got) == [(i, 0, text[i]) for i in text]
+    for stage in (corpus_pipeline.one_of_near_copies, corpus_pipeline.without_repeated_passages):
+        assert sorted((r.doc_id, r.lang, r.text) for r in stage(spark, docs, "").collect()) == [
+            (1, "en", text[1]), (2, "en", text[2]), (3, "de", text[3])]
+
+
 def test_very_long_text_is_sampled_in_overlapping_parts(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "SLICE_BYTES", 500)
     rng = random.Random(2)

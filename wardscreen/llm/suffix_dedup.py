@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardscreen.llm.grouping import whole_groups
+from wardscreen.llm.identity import one_row_per_document
 from wardscreen.llm.textbatch import SLICE_BYTES, mix, powers, prefix_sums, slices, text_buffer, with_text
 
 GRAM = 24
@@ -273,10 +274,11 @@ def without_repeats(docs: DataFrame, length: int = 100, characters: bool = False
     ``kept`` holds the UTF-8 bytes that remain, ``n_spans`` counts the maximal removed runs. With
     ``characters`` what remains is whole characters, so that ``kept`` is text again. Null and
     empty texts keep nothing and lose nothing; of equal texts the one with the smallest id stays whole.
-    ``doc_id`` identifies a document: rows with a null id are left out. Other columns are ignored.
+    ``doc_id`` identifies a document: rows with a null id are left out, and a repeated id gives one row,
+    for the greatest of its texts. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    docs = docs.where("doc_id is not null")
+    docs = one_row_per_document(docs.where("doc_id is not null"))
     # A copy of a whole earlier text holds nothing new: it is marked at once and kept out of the sort.
     digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"),
                           F.octet_length("text").cast("long").alias("end")).where(F.col("end") >= length)

@@ -230,6 +230,16 @@ def test_packing_places_every_id_once(docs, rows):
     assert sum(p.length for p in pieces) > 0.9 * 64 * len(by_sequence)
 
 
+def test_left_over_sequences_stay_if_packing_anew_needs_more():
+    windows = packing.Windows(0, 2_048)
+    for doc, length in enumerate([1_000, 600, 440, 900, 700, 440]):
+        windows.place(doc, np.zeros(length, "<u4"))
+    for window in list(windows.open):
+        windows.emit(window)
+    assert len({p[5] for p in windows.done}) == 2
+    assert sorted(packing.merge_pieces(windows.done, 2_048)) == sorted(windows.done)
+
+
 def test_fingerprints_follow_the_texts(docs, rows):
     got = {r.doc_id: r for r in sketches.edited_fingerprints(docs).collect()}
     texts = [(i, t or "") for i, t in sorted((r[0], r[1]) for r in rows)]

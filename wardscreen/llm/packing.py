@@ -82,7 +82,8 @@ class Windows:
 def merge_pieces(pieces: list[tuple], length: int) -> list[tuple]:
     """Pack the pieces of left-over sequences anew, the longest first, each where it fits best.
 
-    The result uses no more sequences than before, and their ids.
+    The result uses no more sequences than before, and their ids: if packing anew would need more, the
+    pieces stay where they stood.
     """
     names = iter(sorted({p[5] for p in pieces}))
     windows: list[list[int]] = []
@@ -90,7 +91,10 @@ def merge_pieces(pieces: list[tuple], length: int) -> list[tuple]:
     for piece in sorted(pieces, key=lambda p: (-p[2], p[0], p[1])):
         held = max((w for w in windows if w[0] + piece[2] <= length), default=None)
         if held is None:
-            held = [0, next(names)]
+            name = next(names, None)
+            if name is None:
+                return pieces
+            held = [0, name]
             windows.append(held)
         out.append((*piece[:5], held[1], held[0]))
         held[0] += piece[2]

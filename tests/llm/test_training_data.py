@@ -97,6 +97,21 @@ def test_long_conversations_are_compared_and_rendered_in_parts(spark, monkeypatc
     assert conversations.maximal_conversations(turns.limit(0)).count() == 0
 
 
+def test_codes_of_wide_vectors_are_learned(spark):
+    rng = np.random.default_rng(5)
+    spread = rng.normal(size=(256, 256)) * np.linspace(1, 0.05, 256)
+    centres = rng.normal(size=(300, 256))
+    vectors = np.array([c + rng.normal(size=256) * rng.uniform(0, 0.4) for c in centres for _ in range(4)]) @ spread.T
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    learned, start = (np.abs(unit @ embedding_dedup.learn_rotation(unit, n)).sum() for n in (30, 0))
+    assert learned > 1.01 * start
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicates(
+        spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")).collect()}
+    found = np.array([got[i] for i in range(len(unit))])
+    assert (found <= links).all() and links.sum() > 1_000 and found.sum() >= 0.98 * links.sum()
+
+
 @pytest.mark.parametrize("tile", [4_096, 20])
 def test_near_vectors_equal_brute_force(spark, monkeypatch, tile):
     monkeypatch.setattr(embedding_dedup, "TILE", tile)

@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by iterative quantisation and multi-index Hamming tables.
 
 A rotation learned on a bounded sample turns each vector into a balanced binary code whose Hamming
-distances follow the angles (iterative quantisation). Several tables file every code under different
+distances follow the angles (iterative quantisation); vectors of more components than the code has bits
+are first projected on their leading principal components. Several tables file every code under different
 subsets of its bits, so that near codes meet in at least one of them. Vectors that meet are compared by
 Hamming distance first and then, exactly, by the cosine of the original vectors. A pair counts in the
 first table in which it meets; only link counts and spanning edges leave a task, never pairs.
@@ -35,10 +36,16 @@ TILE = 4_096
 
 
 def learn_rotation(vectors: np.ndarray, passes: int = PASSES) -> np.ndarray:
-    """The rotation of unit vectors (rows) that loses least when only signs are kept."""
+    """The rotation of unit vectors (rows) that loses least when only signs are kept.
+
+    Wider vectors than ``BITS`` are rotated within their ``BITS`` leading principal components.
+    """
     size = vectors.shape[1]
+    if size > BITS:
+        leading = np.linalg.eigh(vectors.T @ vectors)[1][:, -BITS:]
+        return leading @ learn_rotation(vectors @ leading, passes)
     rotation = np.linalg.qr(np.random.default_rng(7).normal(size=(size, max(size, BITS))).T)[0].T
-    for _ in range(passes if size <= BITS else 0):
+    for _ in range(passes):
         left, _, right = np.linalg.svd(np.where(vectors @ rotation >= 0, 1.0, -1.0).T @ vectors, full_matrices=False)
         rotation = (left @ right).T
     return rotation[:, :BITS]

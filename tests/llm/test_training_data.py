@@ -7,7 +7,9 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from wardscreen.llm import conversations, embedding_dedup, language_id, quality, toxicity
+from wardscreen.sources.tables import read_table
 
 SYLLABLES = {"en": ["the", "ing", "and", "ly", "wh", "er"], "de": ["sch", "ung", "ein", "ß", "pf", "ich"]}
 
@@ -25,12 +27,29 @@ def test_languages_on_held_out_texts(spark):
     got = {r.doc_id: r for r in language_id.predict_languages(docs, model).collect()}
     assert all(got[i].lang_pred == lang for i, _, lang in rows[150:])
     assert [got[i].lang_pred for i in (1000, 1001, 1002)] == ["und"] * 3 and got[1003].lang_pred in ("en", "de")
-    kept = language_id.documents_in_known_languages(docs, model, 0.3)
+    least = language_id.least_margins(docs.where("doc_id >= 150"), model)
+    kept = language_id.documents_in_known_languages(docs, model, least)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {*range(300), 1003}
     none = language_id.fit_languages(docs.where("false"))
     assert {r.lang_pred for r in language_id.predict_languages(docs, none).collect()} == {"und"}
 
 
+def test_texts_in_unlearnt_languages_go(spark, tables_dir):
+    # Sentences made up for the test; the corpus is labelled with English, French, German and Spanish.
+    unlearnt = [
+        "Сегодня утром жители города собрались на площади, чтобы обсудить новые правила движения.",
+        "Dzisiaj rano mieszkańcy miasta zebrali się na rynku, aby omówić nowe zasady ruchu drogowego.",
+        "Tänä aamuna kaupungin asukkaat kokoontuivat torille keskustelemaan uusista liikennesäännöistä.",
+        "今天早上，市民们聚集在广场上，讨论新的交通规则，并提出了自己的意见。",
+        "Bu sabah şehir sakinleri yeni trafik kurallarını tartışmak için meydanda toplandı."]
+    short = ["Yes.", "Good morning", "Guten Tag", "Bonjour", "Gracias"]
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    added = spark.createDataFrame([(-1 - i, None, t) for i, t in enumerate([*unlearnt, *short])], docs.schema)
+    kept = corpus_pipeline.known_language(spark, docs.unionByName(added), tables_dir)
+    assert {r.text for r in kept.where("doc_id < 0").collect()} == set(short)
+    assert kept.where("doc_id >= 0").count() >= 0.99 * docs.where(r"text rlike '\\p{L}'").count()
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(2)
     rows = []

@@ -24,6 +24,12 @@ SIZES = (1, 2, 3, 4)
 #: N-grams are told apart by this many hash values.
 WIDTH = 8_192
 RIDGE = 1e-3
+#: The share of labelled texts that may fall below the least margins, and how many a margin is set from.
+LOST, ENOUGH = 0.002, 50
+#: Bytes at which labelled texts are cut, to see how margins grow with a text's size.
+CUTS = [round(8 * 2 ** (i / 2)) for i in range(18)]
+#: Texts with fewer than 2**5 different n-grams, about ten letters, are too short to tell.
+SHORT = 5
 UNKNOWN = "und"
 
 #: Bytes that may belong to a word: letters, and all bytes of characters outside ASCII.
@@ -73,15 +79,20 @@ class LanguageModel:
     weights: np.ndarray
 
     def margins(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        kernel = presence(data, offsets) @ self.landmarks.T
-        return kernel @ self.weights[:-1] + self.weights[-1]
+        return self._of(presence(data, offsets))
 
+    def _of(self, seen: np.ndarray) -> np.ndarray:
+        return (seen @ self.landmarks.T) @ self.weights[:-1] + self.weights[-1]
 
-def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Fit on at most ``per_language`` texts of each ``lang``, those with the lowest hashes of their ids.
+    def best_margins(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every text's size, the whole binary logarithm of its number of n-grams, and its greatest margin."""
+        seen = presence(data, offsets)
+        sizes = np.log2(np.maximum(1, np.count_nonzero(seen, axis=1))).astype(np.int64)
+        return sizes, self._of(seen).max(axis=1, initial=-np.inf)
 
-    Rows without a text or a language are passed over. Without any there is no language to predict.
-    """
+
+def _labelled(docs: DataFrame, per_language: int) -> DataFrame:
+    """``(lang, h, text)`` of the texts of each ``lang`` with the lowest hashes of their ids."""
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("h", "doc_id"))
     docs = docs.select(F.col("lang").cast("string").alias("lang"), F.col("doc_id").cast("long").alias("doc_id"),
                        F.xxhash64("doc_id").alias("h"), F.col("text").cast("string").alias("text"))
@@ -89,8 +100,15 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Language
     # Spark applies the limit to each partition before the shuffle, and only ids are ranked. What is
     # broadcast is ``per_language`` ids of each language.
     ids = known.select("lang", "doc_id", "h").withColumn("r", rank).where(F.col("r") <= per_language)
-    chosen = known.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id").select("lang", "h", "text")
-    rows = chosen.mapInArrow(_packed_presence, "lang string, h long, bits binary").toPandas()
+    return known.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id").select("lang", "h", "text")
+
+
+def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
+    """Fit on at most ``per_language`` texts of each ``lang``, those with the lowest hashes of their ids.
+
+    Rows without a text or a language are passed over. Without any there is no language to predict.
+    """
+    rows = _labelled(docs, per_language).mapInArrow(_packed_presence, "lang string, h long, bits binary").toPandas()
     rows = rows.sort_values(["h", "lang"], ignore_index=True)
     languages = sorted(rows["lang"].unique())
     if not languages:
@@ -147,15 +165,47 @@ def _predictions(batches: Iterator[pa.RecordBatch], model: LanguageModel
             yield batch, pa.array(names[best], pa.string()), pa.array(score)
 
 
-def documents_in_known_languages(docs: DataFrame, model: LanguageModel, least: float) -> DataFrame:
-    """The rows of ``docs``, all columns as they are, whose language is predicted with ``least`` or more.
+def least_margins(docs: DataFrame, model: LanguageModel, per_language: int = PER_LANGUAGE) -> np.ndarray:
+    """For every size of text, the margin that all but ``LOST`` of the labelled texts reach.
+
+    ``docs`` are labelled texts that the model was not fitted on; their beginnings stand for shorter texts.
+    Margins grow with the size, so the next smaller size counts too, which spares the smallest texts of a
+    size. Where texts are too few, the margin for the next smaller size holds. Any will do for short texts.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in with_text(batches):
+            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+                ends = np.array([*(n for n in CUTS if n < b - a), b - a])
+                parts = np.concatenate([data[a:a + n] for n in ends])
+                sizes, margins = model.best_margins(parts, np.concatenate(([0], np.cumsum(ends))))
+                yield pa.RecordBatch.from_arrays([pa.array(sizes), pa.array(margins.astype(np.float64))],
+                                                 names=["size", "margin"])
+
+    least = np.full(WIDTH.bit_length(), -np.inf)
+    if not model.languages:
+        return least
+    texts = _labelled(docs, per_language).where(_has_letter()).select("text")
+    found = texts.mapInArrow(measure, "size long, margin double").toPandas()
+    for size in range(SHORT, len(least)):
+        margins = found["margin"][found["size"].isin([size - 1, size])]
+        least[size] = np.quantile(margins, LOST, method="lower") if len(margins) >= ENOUGH else least[size - 1]
+    return least
+
+
+def documents_in_known_languages(docs: DataFrame, model: LanguageModel, least: np.ndarray) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, that reach the ``least`` margin for their size in a language.
 
     Texts without a letter go, as they have no language.
     """
     columns = list(range(len(docs.columns)))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, _, scores in _predictions(batches, model):
-            yield batch.select(columns).filter(pa.array(scores.to_numpy() >= least))
+        for whole, data, offsets in with_text(batches):
+            for at in range(0, whole.num_rows, 512):
+                batch, own = whole.slice(at, 512), offsets[at:at + 513]
+                letters = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False) & bool(model.languages)
+                sizes, margins = model.best_margins(data[own[0]:own[-1]], own - own[0])
+                yield batch.select(columns).filter(pa.array(letters & (margins >= least[sizes])))
 
     return docs.select("*", _has_letter().alias("_letters")).mapInArrow(keep, docs.schema)

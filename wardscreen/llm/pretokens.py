@@ -71,10 +71,11 @@ def split(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class TokenCache:
-    """Ids of distinct pre-tokens; ``encode`` is asked for those not met before."""
+    """Ids of distinct pre-tokens; ``encode`` is asked for those not met before. ``cut`` says where they begin."""
 
-    def __init__(self, encode: Callable[[list[bytes], np.ndarray], list[list[int]]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[bytes], np.ndarray], list[list[int]]],
+                 cut: Callable[[np.ndarray, np.ndarray], np.ndarray] = split):
+        self.encode, self.cut = encode, cut
         self.clear()
 
     def clear(self) -> None:
@@ -95,7 +96,7 @@ class TokenCache:
 
     def texts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of each text's ids."""
-        starts = split(data, offsets)
+        starts = self.cut(data, offsets)
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         ends = np.append(starts[1:], len(data))

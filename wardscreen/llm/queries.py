@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardscreen.llm import (byte_bpe, conversations, embedding_dedup, language_id, ngram_join, packing, quality,
-                            sketches, suffix_dedup, toxicity)
+                            piece_bpe, sketches, suffix_dedup, token_alignment, toxicity)
 from wardscreen.sources.tables import read_table
 
 #: Scores from which a document counts as toxic, or as good.
@@ -83,3 +83,14 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's ids stand in training sequences of 2048."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), _tokenizer_file("byte_bpe_50k.json"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies align in every document, weighed by the whole corpus."""
+    return token_alignment.align_documents(read_table(spark, tables_dir, "documents"),
+                                           _tokenizer_file("byte_bpe_50k.tiktoken"), _tokenizer_file("piece_bpe_32k.model"))
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece token counts of every document, with digests of its ids and of what they decode to."""
+    return piece_bpe.round_trip(read_table(spark, tables_dir, "documents"), _tokenizer_file("piece_bpe_32k.model"))

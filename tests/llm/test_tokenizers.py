@@ -157,3 +157,17 @@ def test_incidence_product():
     rows, columns, values = left.times(right.transposed())
     product[rows, columns] = values
     assert (product == dense[0].astype(int) @ dense[1].T.astype(int)).all()
+
+
+def test_overlaps_do_not_depend_on_blocks(monkeypatch):
+    rng = np.random.default_rng(6)
+    ends = [np.append(np.flatnonzero(rng.random(999) < 0.3), 999) + 1 for _ in range(2)]
+    closes = [np.isin(own, other) for own, other in (ends, ends[::-1])]
+    nothing = np.zeros(0, np.int64)
+    found = token_alignment.Alignment(np.array([0, 1_000]), nothing, nothing, ends[0], closes[0], nothing, nothing, ends[1],
+                                      closes[1])
+    pairs = []
+    for size in (10**6, 50):
+        monkeypatch.setattr(token_alignment, "BLOCK", size)
+        pairs.append([tuple(x) for block in found.overlaps() for x in np.stack(block, axis=1).tolist()])
+    assert pairs[0] == pairs[1] and sum(shared for _, _, shared in pairs[0]) == 1_000

@@ -45,12 +45,12 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def with_text(batches: Iterable[pa.RecordBatch], column: str = "text"
+def with_text(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
               ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Each batch in slices, with the bytes and row offsets of its text column."""
+    """Each batch in slices of about ``limit`` bytes, with the bytes and row offsets of its text column."""
     for batch in batches:
         data, offsets = text_buffer(batch.column(column))
-        for a, b in slices(offsets):
+        for a, b in slices(offsets, limit):
             yield batch.slice(a, b - a), data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
 
 

@@ -27,9 +27,12 @@ from wardscreen.llm.textbatch import with_text
 from wardscreen.session import run_folder
 from wardscreen.sources.writes import write_and_read
 
+#: Bytes of text that are aligned at a time, and those whose matrices are multiplied at a time.
+SLICE, BLOCK = 1_000_000, 100_000
+
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_overlaps"]
 _ALIGNED = ("doc_id long, " + ", ".join(f"{c} long" for c in _COUNTS)
-            + ", groups_sha256 string, linked_a array<int>, linked_b array<int>")
+            + ", groups_sha256 string, linked_a binary, linked_b binary")
 
 
 @dataclass
@@ -64,10 +67,10 @@ def covered_bytes(ends: np.ndarray, size: int) -> Incidence:
     return Incidence(np.concatenate(([0], ends)), np.arange(size), size)
 
 
-def closed_groups(ends: np.ndarray, group_ends: np.ndarray) -> Incidence:
+def closed_groups(closes: np.ndarray) -> Incidence:
     """Which group each token closes, if any."""
-    closes = np.isin(ends, group_ends, assume_unique=True)
-    return Incidence(np.concatenate(([0], np.cumsum(closes))), np.searchsorted(group_ends, ends[closes]), len(group_ends))
+    ends = np.concatenate(([0], np.cumsum(closes)))
+    return Incidence(ends, np.arange(ends[-1]), int(ends[-1]))
 
 
 class Aligner:
@@ -75,6 +78,7 @@ class Aligner:
 
     def __init__(self, ranks: str, model: str):
         self.a, self.b = vocabulary(ranks), pieces(model)
+        self.id_type = np.min_scalar_type(max(len(self.a.spelling.length), len(self.b.spelling.length)))
         # Tokens as they stand in a written group: after another group, the other side, or a token of their own.
         self.size_a, self.size_b = len(self.a.spelling.length), len(self.b.spelling.length)
         self.written = Spelling([b"%s%d" % (mark, i) for mark, size in
@@ -85,41 +89,55 @@ class Aligner:
         """Align the tokens of texts that begin with a blank and hold no blank mark."""
         (ids_a, at_a), (ids_b, at_b) = (words.cache.texts(data, offsets) for words in (self.a, self.b))
         ends_a, ends_b = np.cumsum(self.a.spelling.length[ids_a]), np.cumsum(self.b.spelling.length[ids_b])
-        return Alignment(offsets, ids_a, at_a, ends_a, ids_b, at_b, ends_b,
-                         np.intersect1d(ends_a, ends_b, assume_unique=True))
+        both = np.zeros((2, len(data) + 1), bool)
+        both[0, ends_a] = both[1, ends_b] = True
+        both = both[0] & both[1]
+        return Alignment(offsets, ids_a, at_a, ends_a, both[ends_a], ids_b, at_b, ends_b, both[ends_b])
 
     def write(self, found: Alignment) -> tuple[bytes, np.ndarray]:
         """Every text's groups as ``;a1,a2|b1;a3|b2,b3`` in decimal ids, and where each text begins in them."""
-        group_a, group_b = (np.searchsorted(found.groups, ends) for ends in (found.ends_a, found.ends_b))
-        first_a, first_b = (np.diff(group, prepend=-1) > 0 for group in (group_a, group_b))
-        numbers = np.zeros(len(group_a) + len(group_b), np.int64)
-        numbers[np.arange(len(group_a)) + np.searchsorted(group_b, group_a)] = found.ids_a + np.where(first_a, 0, self.size_a)
-        numbers[np.arange(len(group_b)) + np.searchsorted(group_a, group_b, "right")] = (
-            found.ids_b + 2 * self.size_a + np.where(first_b, 0, self.size_b))
+        last_a, last_b = np.flatnonzero(found.closes_a), np.flatnonzero(found.closes_b)
+        length_a, length_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        mark_a, mark_b = np.full(len(found.ids_a), self.size_a), np.full(len(found.ids_b), 2 * self.size_a + self.size_b)
+        mark_a[last_a - length_a + 1] = 0
+        mark_b[last_b - length_b + 1] = 2 * self.size_a
+        numbers = np.zeros(len(found.ids_a) + len(found.ids_b), np.int64)
+        # A group's ids of a follow all ids of b in the groups before, its ids of b those of a up to here.
+        numbers[np.arange(len(mark_a)) + np.repeat(last_b - length_b + 1, length_a)] = found.ids_a + mark_a
+        numbers[np.arange(len(mark_b)) + np.repeat(last_a + 1, length_b)] = found.ids_b + mark_b
         return self.written.join(numbers, found.at_a + found.at_b)
 
 
 @dataclass
 class Alignment:
-    """Ids of both tokenizers, where each text's begin, the bytes at which tokens end, and those where groups do."""
+    """For both tokenizers the ids, where each text's begin, and where each ends and whether it closes a group."""
 
     offsets: np.ndarray
     ids_a: np.ndarray
     at_a: np.ndarray
     ends_a: np.ndarray
+    closes_a: np.ndarray
     ids_b: np.ndarray
     at_b: np.ndarray
     ends_b: np.ndarray
-    groups: np.ndarray
+    closes_b: np.ndarray
 
-    def overlaps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pairs of tokens that share bytes, and how many."""
+    def overlaps(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Pairs of tokens that share bytes, and how many, in blocks of whole groups."""
+        groups = self.ends_a[self.closes_a]
         size = int(self.offsets[-1])
-        return covered_bytes(self.ends_a, size).times(covered_bytes(self.ends_b, size).transposed())
+        cuts = groups[np.unique(np.searchsorted(groups, np.append(np.arange(BLOCK, size, BLOCK), size)))] if size else []
+        begin = first_a = first_b = 0
+        for end in np.asarray(cuts).tolist():
+            last_a, last_b = (int(np.searchsorted(ends, end, "right")) for ends in (self.ends_a, self.ends_b))
+            a, b, shared = covered_bytes(self.ends_a[first_a:last_a] - begin, end - begin).times(
+                covered_bytes(self.ends_b[first_b:last_b] - begin, end - begin).transposed())
+            yield a + first_a, b + first_b, shared
+            begin, first_a, first_b = end, last_a, last_b
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of tokens that close a group together."""
-        a, b, _ = closed_groups(self.ends_a, self.groups).times(closed_groups(self.ends_b, self.groups).transposed())
+        a, b, _ = closed_groups(self.closes_a).times(closed_groups(self.closes_b).transposed())
         return a, b
 
     def by_text(self, ends: np.ndarray) -> np.ndarray:
@@ -147,26 +165,28 @@ def _without_marks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 def _aligned(ranks: str, model: str):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = aligner(ranks, model)
-        for batch, data, offsets in with_text(batches):
+        for batch, data, offsets in with_text(batches, limit=SLICE):
             rows = batch.num_rows
             counts, written = np.zeros((len(_COUNTS), rows), np.int64), [hashlib.sha256() for _ in range(rows)]
-            linked, ends = [], np.zeros(rows + 1, np.int64)
-            for text, at in parts(*with_blanks(*_without_marks(data, offsets))):
+            linked = [[b""] * rows for _ in range(2)]
+            for text, at in parts(*with_blanks(*_without_marks(data, offsets)), limit=SLICE):
                 found = words.align(text, at)
-                (a, b), (covering, _, _) = found.links(), found.overlaps()
+                a, b = found.links()
                 link_at = found.by_text(found.ends_a[a])
                 groups, group_at = words.write(found)
                 skip = (counts[0] == 0).astype(np.int64)
                 for row, (x, y) in enumerate(zip((group_at[:-1] + skip).tolist(), group_at[1:].tolist())):
                     written[row].update(groups[x:y])
-                counts += [np.diff(x) for x in (found.at_a, found.at_b, found.by_text(found.groups), link_at,
-                                                found.by_text(found.ends_a[covering]))]
-                linked.append((found.ids_a[a], found.ids_b[b]))
-                ends += link_at
-            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
-                     for ids in zip(*linked)]
+                counts[:4] += [np.diff(x) for x in (found.at_a, found.at_b, found.by_text(found.ends_a[found.closes_a]), link_at)]
+                for covering, _, _ in found.overlaps():
+                    counts[4] += np.diff(found.by_text(found.ends_a[covering]))
+                for column, ids in zip(linked, (found.ids_a[a], found.ids_b[b])):
+                    packed, width = ids.astype(words.id_type).tobytes(), words.id_type.itemsize
+                    for row, (x, y) in enumerate(zip((link_at[:-1] * width).tolist(), (link_at[1:] * width).tolist())):
+                        column[row] += packed[x:y]
             digests = pa.array([s.hexdigest() if n else "" for s, n in zip(written, counts[0].tolist())])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, counts), digests, *lists],
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, counts), digests,
+                                              *(pa.array(x, pa.binary()) for x in linked)],
                                              names=["doc_id", *_COUNTS, "groups_sha256", "linked_a", "linked_b"])
 
     return align
@@ -174,8 +194,10 @@ def _aligned(ranks: str, model: str):
 
 def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The linked ids of a batch, each pair as one number, and where each row's begin."""
-    a, b = (batch.column(c).flatten().to_numpy().astype(np.int64) for c in ("linked_a", "linked_b"))
-    return a << 32 | b, np.concatenate(([0], np.cumsum(batch.column("n_links").to_numpy())))
+    at = np.concatenate(([0], np.cumsum(batch.column("n_links").to_numpy())))
+    packed = (b"".join(batch.column(c).to_pylist()) for c in ("linked_a", "linked_b"))
+    a, b = (np.frombuffer(x, f"u{len(x) // max(1, int(at[-1])) or 1}").astype(np.int64) for x in packed)
+    return a << 32 | b, at
 
 
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,14 +249,15 @@ def align_documents(docs: DataFrame, rank_file: str, model_file: str) -> DataFra
 def _groups(ranks: str, model: str):
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = aligner(ranks, model)
-        for batch, data, offsets in with_text(batches):
+        for batch, data, offsets in with_text(batches, limit=SLICE):
             number = np.zeros(batch.num_rows, np.int64)
-            for text, at in parts(*with_blanks(*_without_marks(data, offsets))):
+            for text, at in parts(*with_blanks(*_without_marks(data, offsets)), limit=SLICE):
                 found = words.align(text, at)
-                bounds = found.by_text(found.groups)
+                groups = found.ends_a[found.closes_a]
+                bounds = found.by_text(groups)
                 owner = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
                 lists = [pa.ListArray.from_arrays(
-                    pa.array(np.concatenate(([0], np.searchsorted(ends, found.groups, "right"))), pa.int32()),
+                    pa.array(np.concatenate(([0], np.searchsorted(ends, groups, "right"))), pa.int32()),
                     pa.array(ids, pa.int32())) for ids, ends in ((found.ids_a, found.ends_a), (found.ids_b, found.ends_b))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(owner)),

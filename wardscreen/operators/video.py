@@ -49,19 +49,24 @@ def frame_sampling(frames: DataFrame, sample_rate: int = SAMPLE_RATE) -> DataFra
     return frames.where(F.col("frame_index") % F.lit(sample_rate) == 0).select("video_id", "frame_index")
 
 
-def detection_records(detections: DataFrame, frames: DataFrame, classes: DataFrame,
-                      sample_rate: int = SAMPLE_RATE, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Detections on analysed frames at or above the confidence, named, with integer boxes and centres."""
+def named_detections(detections: DataFrame, frames: DataFrame, classes: DataFrame,
+                     sample_rate: int = SAMPLE_RATE, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Detections on analysed frames at or above the confidence, with their class name and as detected."""
     analysed = frame_sampling(frames, sample_rate)
     kept = detections.where((F.col("confidence") >= F.lit(min_confidence))
                             & (F.col("frame_index") % F.lit(sample_rate) == 0))
     on_frames = kept.join(analysed, ["video_id", "frame_index"], "left_semi")
     names = classes.select("class_id", "class_name")
     named = on_frames.join(names, "class_id", "left")
-    return named.select(
-        "video_id", "frame_index", "det_seq", "class_id",
-        F.coalesce(F.col("class_name"), F.concat(F.lit("class_"), F.col("class_id").cast("string"))).alias("class_name"),
-        "confidence",
+    return named.withColumn("class_name", F.coalesce(
+        F.col("class_name"), F.concat(F.lit("class_"), F.col("class_id").cast("string"))))
+
+
+def detection_records(detections: DataFrame, frames: DataFrame, classes: DataFrame,
+                      sample_rate: int = SAMPLE_RATE, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Detections on analysed frames at or above the confidence, named, with integer boxes and centres."""
+    return named_detections(detections, frames, classes, sample_rate, min_confidence).select(
+        "video_id", "frame_index", "det_seq", "class_id", "class_name", "confidence",
         *[F.col(c).cast("long").alias(f"b{c}") for c in ["x1", "y1", "x2", "y2"]],
         ((F.col("x1") + F.col("x2")) / 2).alias("center_x"), ((F.col("y1") + F.col("y2")) / 2).alias("center_y"))
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardscreen.operators import video
+from wardscreen.operators import tracks, video
 from wardscreen.session import run_folder
 from wardscreen.sources.tables import read_table
 from wardscreen.sources.writes import write_and_read
@@ -82,3 +82,17 @@ def video_report_sink(spark: SparkSession, tables_dir: str, run_time: str | None
     digest = write_and_read(video.video_digest(evaluated), f"{folder}/digest")
     digest.select(video.digest_text(digest).alias("value")).write.mode("overwrite").text(f"{folder}/text")
     return digest
+
+
+def object_tracks(spark: SparkSession, tables_dir: str, min_overlap: float = tracks.MIN_OVERLAP,
+                  folder: str | None = None) -> DataFrame:
+    """Follow each detected object over the analysed frames of its recording, one row per track.
+
+    Every track's path is written to ``paths`` under ``folder``: its boxes as rows, in frame order in each file.
+    """
+    folder = folder or run_folder(spark, "object_tracks")
+    _, frames, detections, classes = _inputs(spark, tables_dir)
+    paths = tracks.track_paths(detections, frames, classes, folder, min_overlap)
+    order = ["video_id", "start_frame", "start_det_seq", "frame_index"]
+    paths = write_and_read(paths.repartitionByRange(*order).sortWithinPartitions(*order), f"{folder}/paths")
+    return tracks.object_tracks(paths)

@@ -122,6 +122,21 @@ def test_redaction_masks_identifiers_and_keeps_clinical_text(spark):
     assert got[5].text is None and got[5].phone_count == 0
 
 
+def test_redaction_of_written_dates_and_spaced_numbers(spark):
+    """Identifiers made up for the test, in the forms that people say them, and clinical numbers that look alike."""
+    secrets = ["3/4/80", "March 3, 1980", "3rd of March 1980", "1980/03/04", "1980-03-04", "3 de março de 1980", "12 out. 1975",
+               "Sept. 9 1961", "03.04.1980", "123 45 6789", "123-45-6789"]
+    clinical = ["pressure 120/80", "120/80/95", "pain 8/10, then 5/10", "took 1/2 of 500 mg", "at 08:30 and 14.15", "38.5 degrees",
+                "doses of 10-20 mg", "in March 2020 and May 1980", "3 times in 2019", "room 12/3", "pulse 80 90 110"]
+    rows = [(1, i, "Patient", f"It is {t}, I think") for i, t in enumerate(secrets + clinical)]
+    got = {r.turn: r for r in iv.transcript_redaction(
+        spark.createDataFrame(rows, "interview_id long, turn long, speaker string, text string")).collect()}
+    for i, secret in enumerate(secrets):
+        assert got[i].text == "It is ####, I think", secret
+        assert got[i].birth_date_count + got[i].ssn_count == 1
+    assert [got[len(secrets) + i].text for i in range(len(clinical))] == [f"It is {t}, I think" for t in clinical]
+
+
 def test_redaction_leaves_no_long_number(spark):
     """No masked text keeps five digits in a row or a phone's area code, whatever the patterns say."""
     import re

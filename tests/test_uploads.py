@@ -195,3 +195,39 @@ def test_workbook_report_matches_rules_and_brute_force_scores(spark):
     expected = float(model.forest().raw_scores(x)[0]) - model.offset
     assert report["k1"].transfers_score == pytest.approx(expected, abs=1e-12)
     assert report["k1"].transfers_class == ("anomalous" if expected < 0 else "normal")
+
+
+def _packed_workbook(sheet: bytes) -> bytes:
+    """A made-up workbook whose vitals sheet is the given XML, compressed."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        with zipfile.ZipFile(io.BytesIO(workbook({"vitals": []}))) as plain:
+            for name in plain.namelist():
+                zf.writestr(name, sheet if name.endswith("sheet1.xml") else plain.read(name))
+    return out.getvalue()
+
+
+def _numbered(*numbers: int) -> bytes:
+    rows = "".join(f'<row r="{n}"><c r="A{n}" t="inlineStr"><is><t>{v}</t></is></c></row>'
+                   for n, v in zip(numbers, ["heart_rate", "130", "131"]))
+    return f"<worksheet><sheetData>{rows}</sheetData></worksheet>".encode()
+
+
+def test_hostile_workbooks_leave_the_others_alone(spark, tmp_path):
+    """Made-up hostile files: absurd row numbers, a sheet that unpacks beyond the limit, one element too often."""
+    huge = b"<worksheet><!--" + b" " * 600_000_000 + b"--></worksheet>"
+    files = {"sound.xlsx": _packed_workbook(_numbered(1, 3, 1_048_576)), "absurd.xlsx": _packed_workbook(_numbered(1, 10**12)),
+             "backwards.xlsx": _packed_workbook(_numbered(2, 1)), "huge.xlsx": _packed_workbook(huge),
+             "wide.xlsx": _packed_workbook(b"<worksheet><sheetData><row>" + b"<c/>" * 1_100_000 + b"</row></sheetData></worksheet>")}
+    out = uploads.ingest(_archives(spark, {"up.zip": _zip(files)}), str(tmp_path / "ingest")).collect()
+    assert {r.member_path: (r.outcome, r.reason) for r in out} == {
+        name: ("processed", None) if name == "sound.xlsx" else ("error", "unreadable_workbook") for name in files}
+    vitals = spark.read.parquet(str(tmp_path / "ingest" / "patient_inputs" / "vitals")).collect()
+    assert {(v.row_seq, v.heart_rate) for v in vitals} == {(2, 130.0), (1_048_575, 131.0)}
+
+
+def test_oversized_workbook_is_an_error(monkeypatch):
+    monkeypatch.setattr(ar, "WORKBOOK_BYTES", 1_000)
+    rows = ar.expand_archive("up.zip", _zip({"big.xlsx": b"PK" + b"x" * 2_000, "small.xlsx": b"PK", "a.mp4": b"x" * 2_000}))
+    assert [(r[1], r[4] is None, r[5], r[6]) for r in rows] == [
+        ("big.xlsx", True, False, True), ("small.xlsx", False, False, False), ("a.mp4", True, False, False)]

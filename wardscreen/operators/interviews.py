@@ -38,12 +38,24 @@ PROMPT_TAIL = "\n\nAnswer with the JSON object only."
 
 CONDITION_TYPE = "array<struct<condition:string,rationale:string,confidence:string>>"
 
+# Month names and their short forms, English and Portuguese.
+MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october", "november",
+          "december", "jan", "feb", "mar", "apr", "jun", "jul", "aug", "sept", "sep", "oct", "nov", "dec",
+          "janeiro", "fevereiro", "março", "abril", "maio", "junho", "julho", "agosto", "setembro", "outubro", "novembro",
+          "dezembro", "fev", "abr", "mai", "ago", "set", "out", "dez"]
+_MONTH, _YEAR = rf"(?:{'|'.join(MONTHS)})\b\.?", r"(?:19|20)\d{2}"
+_DAY = r"(?:0?[1-9]|[12]\d|3[01])"
+# A date with a two-digit year needs slashes and numbers that can be a day and a month, so that readings such as
+# 120/80 and ratings such as 8/10 stay.
+DATES = [rf"\d{{1,2}}[/.-]\d{{1,2}}[/.-]{_YEAR}", rf"{_YEAR}([/.-])\d{{1,2}}\1\d{{1,2}}", rf"{_DAY}/{_DAY}/\d{{2}}",
+         rf"{_MONTH} {_DAY}(?:st|nd|rd|th)?,? {_YEAR}", rf"{_DAY}(?:st|nd|rd|th|º)?(?: of| de)? {_MONTH},?(?: de)? {_YEAR}"]
+
 # Identifier patterns masked by the redaction job (Java regex), in this order: each looks at what the
 # ones before it have left. Names and places are not covered.
 REDACTION_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}",
-    "ssn": r"\b\d{3}-\d{2}-\d{4}\b",
-    "birth_date": r"\b(?:\d{1,2}[/.-]\d{1,2}[/.-](?:19|20)\d{2}|(?:19|20)\d{2}-\d{2}-\d{2})\b",
+    "ssn": r"\b\d{3}([- ])\d{2}\1\d{4}\b",
+    "birth_date": rf"(?iu)(?<![\w/])(?:{'|'.join(DATES)})(?![\w/])",
     "banking": r"\b(?:[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|\d{4}(?:[ -]\d{4}){2,4}|\d{8,19})\b",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:(?:\(\d{2,4}\)|\b\d{2,4})[ .-]?){0,2}\b\d{3,5}[ .-]\d{4}\b",
 }

@@ -80,7 +80,7 @@ def typed_members(members: DataFrame) -> DataFrame:
     """Members of readable archives with their file type and what their first bytes say."""
     head = F.coalesce(F.col("head"), F.lit(b"").cast("binary"))
     return members.where(F.col("archive_status") == "ok").select(
-        "upload_id", "archive_path", "member_path", "damaged", ar.file_type(F.col("member_path")).alias("file_type"),
+        "upload_id", "archive_path", "member_path", "damaged", "oversized", ar.file_type(F.col("member_path")).alias("file_type"),
         ar.video_signature_ok(head).alias("video_ok"), ar.is_ooxml(head).alias("ooxml"),
         ar.is_legacy_workbook(head).alias("legacy"),
         F.concat_ws("/", "upload_id", "member_path").alias("patient_key"))
@@ -110,6 +110,7 @@ def ingest(archives: DataFrame, folder: str) -> DataFrame:
                .when((kind == "video") & ~F.col("video_ok"), result("rejected", "bad_signature"))
                .when((kind == "xls") & ~(F.col("ooxml") | F.col("legacy")), result("rejected", "bad_signature"))
                .when((kind == "xls") & F.col("legacy"), result("error", "legacy_workbook"))
+               .when(F.col("oversized"), result("error", "oversized_workbook"))
                .when((kind == "xls") & F.coalesce(F.col("readable"), F.lit(False)), result("processed", None))
                .when(kind == "xls", result("error", "unreadable_workbook"))
                .when(kind == "video", result("pending", "awaiting_detections"))

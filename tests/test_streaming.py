@@ -107,9 +107,10 @@ def test_latest_analysis_upsert_keeps_latest_in_any_order(spark):
     assert not by_id[9].parsed
 
 
-def test_video_evaluation_stream_adds_changes_per_batch(spark):
+def test_video_evaluation_stream_replaces_rows_per_batch(spark, monkeypatch):
     from wardscreen.operators import video
 
+    monkeypatch.setattr(jobs, "STRETCH_FRAMES", 30)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     frames_in, dets_in = os.path.join(root, "frames"), os.path.join(root, "detections")
     sink, ckpt = os.path.join(root, "sink"), os.path.join(root, "checkpoint")
@@ -139,9 +140,11 @@ def test_video_evaluation_stream_adds_changes_per_batch(spark):
         all_dets += d
         got = jobs.video_evaluation_stream(table_stream(spark, frames_in, frame_schema),
                                            table_stream(spark, dets_in, det_schema), videos, classes, sink, ckpt)
-    expected = video.video_evaluation(videos, spark.createDataFrame(all_frames, frame_schema),
-                                      spark.createDataFrame(all_dets, det_schema), classes).select(*got.columns)
-    assert _sorted(got, ["video_id"]) == _sorted(expected, ["video_id"])
+        # Each run restarts the stream; its table then has one current row for every recording.
+        expected = video.video_evaluation(videos, spark.createDataFrame(all_frames, frame_schema),
+                                          spark.createDataFrame(all_dets, det_schema), classes).select(*got.columns)
+        table = jobs.current_video_evaluations(spark, sink)
+        assert _sorted(table, ["video_id"]) == _sorted(got, ["video_id"]) == _sorted(expected, ["video_id"])
     long = got.where("video_id = 1").first()
     assert (long.frames_analyzed, long.total_detections) == (5, 7)
     assert got.where("video_id = 3").first().status == "critical"

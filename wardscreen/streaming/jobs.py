@@ -9,8 +9,8 @@ checkpoint it continues with the new input only. Results equal the batch jobs ov
   watermark, because late measurements must still update their row; each batch upserts the keys
   it changed into a keyed table.
 - The latest analysis per interview is a running maximum of (received_at, response).
-- Recording evaluations keep running counts per frame; each batch upserts the frames it touched, and
-  the counts are summed per recording when the evaluations are read.
+- Recording evaluations keep the counts of each stretch of frames in streaming state; each batch adds up the
+  stretches of the recordings it touched and upserts their evaluations.
 - Archive ingestion runs the batch ingest on each micro-batch and upserts its outcomes and patient
   inputs.
 """
@@ -18,13 +18,17 @@ checkpoint it continues with the new input only. Results equal the batch jobs ov
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardscreen.functions.exprs import ratio_half_up_4
 from wardscreen.operators import alerts, interviews as iv, video, vitals
 from wardscreen.plans import uploads
+from wardscreen.session import ship_package
 from wardscreen.streaming.keyed_table import read_current, write_batch
 
 PIVOT_KEYS = ["subject_id", "hadm_id", "stay_id", "charttime"]
@@ -107,20 +111,26 @@ def _frame_facts(frames: DataFrame, detections: DataFrame, classes: DataFrame,
     return f.unionByName(d)
 
 
-FRAME_KEYS = ["video_id", "frame_index"]
-FRAME_COUNTS = ["frame_rows", "dets", "people", "events"]
+#: Frames of a recording whose counts are one state value, so that a long recording is many.
+STRETCH_FRAMES = 15_000
 # Per-video counts the evaluation needs.
 TOTAL_COLUMNS = ["frames_analyzed", "total_detections", "with_patient", "crowded", "unexpected_frames"]
+_FACTS = ["frame_rows", "dets", "people", "events"]
 
 
-def video_totals(frames: DataFrame) -> DataFrame:
-    """Each recording's counts from those of its frames; a frame counts once its own row has arrived."""
-    rows, people = F.col("frame_rows"), F.col("people")
-    return frames.where(rows > 0).groupBy("video_id").agg(
-        F.sum(rows).alias("frames_analyzed"), F.sum("dets").alias("total_detections"),
-        F.sum(F.when(people >= 1, rows)).alias("with_patient"),
-        F.sum(F.when(people >= video.CROWD_MIN_PEOPLE, rows)).alias("crowded"),
-        F.count_if(F.col("events") > 0).alias("unexpected_frames"))
+def count_stretch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add arriving facts to the stretch's counts per frame; a frame counts once its own row has arrived."""
+    rows = [batch[["frame_index", *_FACTS]] for batch in batches]
+    if state.exists:
+        frames, *counts = state.get
+        rows.append(pd.DataFrame(dict(zip(["frame_index", *_FACTS], [frames, *counts])), dtype="int64"))
+    frames = pd.concat(rows).groupby("frame_index", as_index=False).sum()
+    state.update(tuple(frames[c].tolist() for c in ["frame_index", *_FACTS]))
+    seen = frames[frames["frame_rows"] > 0]
+    yield pd.DataFrame([[*key, seen["frame_rows"].sum(), seen["dets"].sum(),
+                         seen["frame_rows"][seen["people"] >= 1].sum(),
+                         seen["frame_rows"][seen["people"] >= video.CROWD_MIN_PEOPLE].sum(), (seen["events"] > 0).sum()]],
+                       columns=["video_id", "stretch", *TOTAL_COLUMNS])
 
 
 def evaluate_totals(totals: DataFrame, videos: DataFrame) -> DataFrame:
@@ -142,25 +152,37 @@ def evaluate_totals(totals: DataFrame, videos: DataFrame) -> DataFrame:
 def video_evaluation_stream(frames: DataFrame, detections: DataFrame, videos: DataFrame, classes: DataFrame,
                             sink: str, checkpoint: str, sample_rate: int = video.SAMPLE_RATE,
                             min_confidence: float = video.MIN_CONFIDENCE) -> DataFrame:
-    """Keep recording evaluations current while frame and detection rows stream in.
+    """Keep a table of recording evaluations, one row a recording, current while frames and detections stream in.
 
-    A batch costs what the frames it touches cost, whatever the length of their recordings.
+    The first batch writes a row for every recording, each later one replaces those that it has new rows for.
     """
-    counts = _frame_facts(frames, detections, classes, sample_rate, min_confidence).groupBy(*FRAME_KEYS).agg(
-        *[F.sum(c).alias(c) for c in FRAME_COUNTS])
-    table = os.path.join(sink, "frame_counts")
+    spark = videos.sparkSession
+    ship_package(spark)
+    facts = _frame_facts(frames, detections, classes, sample_rate, min_confidence)
+    facts = facts.withColumn("stretch", F.floor(F.col("frame_index") / STRETCH_FRAMES))
+    counts = facts.groupBy("video_id", "stretch").applyInPandasWithState(
+        count_stretch, f"video_id long, stretch long, {', '.join(f'{c} long' for c in TOTAL_COLUMNS)}",
+        ", ".join(f"{c} array<long>" for c in ["frame_index", *_FACTS]), "update", GroupStateTimeout.NoTimeout)
+    stretches, evaluations = os.path.join(sink, "stretches"), os.path.join(sink, "evaluations")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id, FRAME_KEYS)
+        batch.persist()
+        write_batch(batch, stretches, batch_id, ["video_id", "stretch"])
+        touched = videos if batch_id == 0 else videos.join(batch.select("video_id"), "video_id", "left_semi")
+        totals = read_current(spark, stretches, ["video_id", "stretch"]).join(touched.select("video_id"), "video_id", "left_semi")
+        totals = totals.groupBy("video_id").agg(*(F.sum(c).alias(c) for c in TOTAL_COLUMNS))
+        write_batch(evaluate_totals(totals, touched), evaluations, batch_id, ["video_id"])
+        batch.unpersist()
 
     _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return current_video_evaluations(videos.sparkSession, table, videos)
+    return current_video_evaluations(spark, sink)
 
 
-def current_video_evaluations(spark: SparkSession, table: str, videos: DataFrame) -> DataFrame:
-    """Every recording's evaluation from the latest counts of its frames."""
-    frames = read_current(spark, table, FRAME_KEYS, ", ".join(f"{c} long" for c in FRAME_KEYS + FRAME_COUNTS))
-    return evaluate_totals(video_totals(frames), videos)
+def current_video_evaluations(spark: SparkSession, sink: str) -> DataFrame:
+    """The evaluation table that :func:`video_evaluation_stream` keeps."""
+    return read_current(spark, os.path.join(sink, "evaluations"), ["video_id"], (
+        "video_id long, frames_analyzed long, total_detections long, anomaly_rate double, patient_presence_rate double, "
+        "crowd_rate double, status string"))
 
 
 # ---------------------------------------------------------------- archive ingestion

@@ -90,13 +90,14 @@ _COMBINED = {
     F.sum: lambda earlier, own: F.coalesce(earlier, F.lit(0)) + own,
     F.bit_xor: lambda earlier, own: F.coalesce(earlier, F.lit(0)).bitwiseXOR(own),
     F.max: F.greatest,
+    F.product: lambda earlier, own: F.coalesce(earlier, F.lit(1.0)) * own,
 }
 
 
 def running_in_order(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column], bucket: Column | None,
                      values: dict[str, Column], aggregate=F.sum) -> DataFrame:
-    """Add a column for each of ``values``: its ``aggregate`` (``F.sum``, ``F.max`` or ``F.bit_xor``) over the
-    rows up to and including this one along ``order`` within each partition.
+    """Add a column for each of ``values``: its ``aggregate`` (``F.sum``, ``F.max``, ``F.product`` or
+    ``F.bit_xor``) over the rows up to and including this one along ``order`` within each partition.
 
     ``order`` and ``bucket`` are as in :func:`lag_in_order`. Each bucket's total is aggregated before it is
     shuffled; the totals of all earlier buckets are joined back on (partition, bucket).

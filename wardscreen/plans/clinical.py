@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardscreen.operators import alerts, care_units, prescriptions as rx, transfers as tr, vitals
+from wardscreen.operators import (alerts, care_units, drug_names, level_shifts, prescriptions as rx, survival,
+                                  transfers as tr, vitals)
 from wardscreen.session import run_folder
 from wardscreen.sources.tables import read_table
 
@@ -103,3 +104,18 @@ def simultaneous_prescriptions(spark: SparkSession, tables_dir: str) -> DataFram
 
 def care_unit_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return care_units.care_unit_vitals(_t(spark, tables_dir, "chartevents"), _t(spark, tables_dir, "transfers"))
+
+
+def drug_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of a drug name in the orders, with the name that it stands for."""
+    return drug_names.drug_name_groups(_t(spark, tables_dir, "prescriptions"), run_folder(spark, "drug_names"))
+
+
+def stay_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each care unit, the share of patients still there after each length of stay."""
+    return survival.stay_survival(_t(spark, tables_dir, "transfers"), run_folder(spark, "stay_survival"))
+
+
+def vital_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lasting changes in the level of each charted vital sign within a stay."""
+    return level_shifts.vital_level_shifts(vital_pivot(spark, tables_dir))

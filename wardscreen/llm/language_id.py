@@ -27,9 +27,7 @@ RIDGE = 1e-3
 #: The share of labelled texts that may fall below the least margins, and how many a margin is set from.
 LOST, ENOUGH = 0.002, 50
 #: Bytes at which labelled texts are cut, to see how margins grow with a text's size.
-CUTS = [round(8 * 2 ** (i / 2)) for i in range(18)]
-#: Texts with fewer than 2**5 different n-grams, about ten letters, are too short to tell.
-SHORT = 5
+CUTS = [1, 2, 3, 4, 6, *(round(8 * 2 ** (i / 2)) for i in range(18))]
 UNKNOWN = "und"
 
 #: Bytes that may belong to a word: letters, and all bytes of characters outside ASCII.
@@ -170,7 +168,7 @@ def least_margins(docs: DataFrame, model: LanguageModel, per_language: int = PER
 
     ``docs`` are labelled texts that the model was not fitted on; their beginnings stand for shorter texts.
     Margins grow with the size, so the next smaller size counts too, which spares the smallest texts of a
-    size. Where texts are too few, the margin for the next smaller size holds. Any will do for short texts.
+    size. Where texts are too few, the margin for the next smaller size holds.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +185,7 @@ def least_margins(docs: DataFrame, model: LanguageModel, per_language: int = PER
         return least
     texts = _labelled(docs, per_language).where(_has_letter()).select("text")
     found = texts.mapInArrow(measure, "size long, margin double").toPandas()
-    for size in range(SHORT, len(least)):
+    for size in range(len(least)):
         margins = found["margin"][found["size"].isin([size - 1, size])]
         least[size] = np.quantile(margins, LOST, method="lower") if len(margins) >= ENOUGH else least[size - 1]
     return least

@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 
 from wardscreen.llm.samples import labelled_sample
 from wardscreen.llm.textbatch import mix, with_text
+from wardscreen.session import run_folder
+from wardscreen.sources.writes import write_and_read
 
-#: Labelled documents of each class that a fit uses at most, and the excerpts it takes from each.
-PER_CLASS, EXCERPTS, EXCERPT_BYTES = 4_000, 2, 1_500
+#: Labelled documents of each class that a fit uses at most.
+PER_CLASS = 4_000
+#: Bytes of each class that a dictionary learns from at most, in excerpts spread evenly over all of its texts.
+LEARNT_BYTES, EXCERPT_BYTES = 12_000_000, 1_500
 DICTIONARY_BYTES = 112_640
 #: Text is compressed in blocks, so that a long one cannot outgrow the dictionaries.
 BLOCK = 4_096
@@ -41,18 +45,21 @@ class QualityModel:
         return np.interp(difference, self.differences, self.scores)
 
 
-def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A few stretches of each text, at places that its id decides."""
-    for batch, data, offsets in with_text(batches):
-        labels, parts, out = batch.column("label").to_pylist(), [], []
-        for row, doc in enumerate(batch.column("doc_id").to_pylist()):
-            room = max(1, int(offsets[row + 1] - offsets[row]) - EXCERPT_BYTES)
-            for at in set((mix(np.arange(EXCERPTS, dtype=np.uint64) + np.uint64(doc % 2**63)) % np.uint64(room)).tolist()):
-                begin = int(offsets[row]) + at
-                parts.append(data[begin:min(begin + EXCERPT_BYTES, offsets[row + 1])].tobytes())
-                out.append(labels[row])
-        yield pa.RecordBatch.from_arrays([pa.array(out, pa.int32()), pa.array(parts, pa.binary())],
-                                         names=["label", "excerpt"])
+def _excerpts(apart: dict[int, int]):
+    """Stretches of text that begin ``apart[label]`` bytes after one another, from a place that the document's id decides."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in with_text(batches):
+            parts, out = [], []
+            places = mix(batch.column("doc_id").to_numpy().view(np.uint64)).tolist()
+            for place, label, a, b in zip(places, batch.column("label").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
+                for at in range(a - place % apart[label], b, apart[label]):
+                    if at + EXCERPT_BYTES > a:
+                        parts.append(data[max(a, at):min(at + EXCERPT_BYTES, b)].tobytes())
+                        out.append(label)
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.int32()), pa.array(parts, pa.binary())],
+                                             names=["label", "excerpt"])
+
+    return cut
 
 
 def _differences(good: bytes, bad: bytes, keep: list[str]):
@@ -103,7 +110,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS)
     """
     labels = labels.where("quality in (0, 1)")
     sample = labelled_sample(docs, labels, "quality", per_class)
-    excerpts = sample.mapInArrow(_excerpts, "label int, excerpt binary").toPandas()
+    sample = write_and_read(sample, run_folder(docs.sparkSession, "quality-sample"))
+    size = {r["label"]: r["size"] for r in sample.groupBy("label").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
+    apart = {label: max(EXCERPT_BYTES, -(-n * EXCERPT_BYTES // LEARNT_BYTES)) for label, n in size.items()}
+    excerpts = sample.mapInArrow(_excerpts(apart), "label int, excerpt binary").toPandas()
     texts = [excerpts["excerpt"][excerpts["label"] == value].map(bytes).tolist() for value in (0, 1)]
     if not texts[0] or not texts[1]:
         share = 0.5 if texts[0] == texts[1] else float(bool(texts[1]))

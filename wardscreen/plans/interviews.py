@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardscreen.operators import interviews as iv
+from wardscreen.operators import interviews as iv, search
 from wardscreen.session import run_folder
 from wardscreen.sources.tables import read_table
 from wardscreen.sources.writes import write_and_read
@@ -74,3 +76,10 @@ def interview_report_sink(spark: SparkSession, tables_dir: str, folder: str | No
     digest = write_and_read(iv.interview_digest(analyses, utterances), f"{folder}/digest")
     iv.digest_text(digest, analyses).select("value").write.mode("overwrite").text(f"{folder}/text")
     return digest
+
+
+def interview_search(spark: SparkSession, tables_dir: str, terms: Sequence[str] = ("chest", "dizzy", "febre")) -> DataFrame:
+    """Index everything that was said, then rank the interviews that mention any of the clinical ``terms``."""
+    folder = run_folder(spark, "interview_search")
+    search.index_interviews(_utterances(spark, tables_dir), folder)
+    return search.search_interviews(spark, folder, terms)

@@ -10,8 +10,10 @@ A series is what one stay charts of one vital sign. It is followed in one task,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ MIN_READINGS, PRICE = 5, 3.0
 #: Totals that differ by less than this share of the whole are equal; sums of doubles are no more exact.
 EQUAL = 1e-10
 
+_SERIES = ["subject_id", "hadm_id", "stay_id", "metric"]
 _SHIFT = ("subject_id long, hadm_id long, stay_id long, metric string, shift_seq long, shift_time timestamp_ntz, "
           "level_before double, level_after double")
 
@@ -72,20 +75,33 @@ def best_cuts(values: np.ndarray, min_readings: int = MIN_READINGS) -> list[int]
     return path(n)
 
 
-def shifts_of(series: pd.DataFrame, min_readings: int = MIN_READINGS) -> pd.DataFrame:
-    """The level shifts of one series, in time order."""
-    series = series.sort_values("charttime")
-    values = series["value"].to_numpy(np.float64)
-    cuts = best_cuts(values, min_readings)
-    levels = [run.mean() for run in np.split(values, cuts)]
-    keys = {c: series[c].iloc[0] for c in ("subject_id", "hadm_id", "stay_id", "metric")}
-    return pd.DataFrame({**keys, "shift_seq": np.arange(1, len(cuts) + 1), "shift_time": series["charttime"].iloc[cuts].array,
-                         "level_before": levels[:-1], "level_after": levels[1:]})
+def _shifts(min_readings: int):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = batch.column("points")
+            times, values = points.flatten().flatten()
+            numbers = values.to_numpy()
+            ends = np.cumsum(points.value_lengths().to_numpy())
+            row, number, place, before, after = [], [], [], [], []
+            for i, (begin, end) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())):
+                cuts = best_cuts(numbers[begin:end], min_readings)
+                levels = [float(run.mean()) for run in np.split(numbers[begin:end], cuts)]
+                row += [i] * len(cuts)
+                number += range(1, len(cuts) + 1)
+                place += [begin + cut for cut in cuts]
+                before += levels[:-1]
+                after += levels[1:]
+            keys = [batch.column(c).take(pa.array(row, pa.int64())) for c in _SERIES]
+            yield pa.RecordBatch.from_arrays(
+                [*keys, pa.array(number, pa.int64()), times.take(pa.array(place, pa.int64())), pa.array(before, pa.float64()),
+                 pa.array(after, pa.float64())], names=[c.split()[0] for c in _SHIFT.split(", ")])
+
+    return find
 
 
 def vital_level_shifts(wide: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
     """One row per shift of a vital sign's level, from the wide vital table (one row per stay and time)."""
     ship_package(wide.sparkSession)
-    keys = ["subject_id", "hadm_id", "stay_id"]
-    series = wide.unpivot([*keys, "charttime"], VITAL_METRICS, "metric", "value").where("value is not null")
-    return series.groupBy(*keys, "metric").applyInPandas(lambda rows: shifts_of(rows, min_readings), _SHIFT)
+    values = wide.unpivot([*_SERIES[:-1], "charttime"], VITAL_METRICS, "metric", "value").where("value is not null")
+    series = values.groupBy(*_SERIES).agg(F.sort_array(F.collect_list(F.struct("charttime", "value"))).alias("points"))
+    return series.where(F.size("points") >= 2 * min_readings).mapInArrow(_shifts(min_readings), _SHIFT)

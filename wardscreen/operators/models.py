@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,14 +80,18 @@ def training_sets(chartevents: DataFrame, prescriptions: DataFrame, transfers: D
     }
 
 
+def aligned_features(domain: str) -> list[Column]:
+    """The domain's features as ``f1..f8`` in model order; columns that it does not fill are null."""
+    feats = DOMAIN_FEATURES[domain]
+    cols = [F.col(f).cast("double").alias(MATRIX_COLUMNS[i]) for i, f in enumerate(feats)]
+    return cols + [F.lit(None).cast("double").alias(c) for c in MATRIX_COLUMNS[len(feats):]]
+
+
 def training_matrix(domain: str, training: DataFrame) -> DataFrame:
     """``domain, entity_key, f1..f8``: the training features in model order, keys folded to text."""
     keys = TRAINING_KEYS[domain]
-    feats = DOMAIN_FEATURES[domain]
     entity_key = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
-    cols = [F.col(f).cast("double").alias(MATRIX_COLUMNS[i]) for i, f in enumerate(feats)]
-    cols += [F.lit(None).cast("double").alias(c) for c in MATRIX_COLUMNS[len(feats):]]
-    return training.select(F.lit(domain).alias("domain"), entity_key.alias("entity_key"), *cols)
+    return training.select(F.lit(domain).alias("domain"), entity_key.alias("entity_key"), *aligned_features(domain))
 
 
 def _long_features(sets: dict[str, DataFrame]) -> DataFrame:
@@ -103,7 +107,8 @@ def _long_features(sets: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _feature_list(spark: SparkSession) -> DataFrame:
+def feature_list(spark: SparkSession) -> DataFrame:
+    """``domain, ordinal, feature`` of every feature that the models know."""
     rows = [(d, i, f) for d in DOMAINS for i, f in enumerate(DOMAIN_FEATURES[d])]
     return spark.createDataFrame(rows, "domain string, ordinal int, feature string")
 
@@ -125,7 +130,7 @@ def training_medians(sets: dict[str, DataFrame], approximate: bool = False) -> D
     q = (approx_quantiles(long, by, "value", [0.5]) if approximate
          else exact_quantiles(long, by, "value", [0.5], written=True))
     q = q.select("domain", "feature", F.col("quantile").alias("median"), F.col("n").alias("non_null_rows"))
-    return (_feature_list(spark).join(F.broadcast(q), ["domain", "feature"], "left")
+    return (feature_list(spark).join(F.broadcast(q), ["domain", "feature"], "left")
             .select("domain", "feature", "median",
                     F.coalesce("non_null_rows", F.lit(0)).cast("long").alias("non_null_rows"), "ordinal"))
 
@@ -309,14 +314,11 @@ def scoring_matrix(bedside_vitals: DataFrame | None, prescriptions: DataFrame |
                       .withColumn("order_time", F.lit(None).cast("timestamp_ntz"))))
     out = None
     for domain, df in parts:
-        feats = DOMAIN_FEATURES[domain]
-        cols = [F.col(f).cast("double").alias(MATRIX_COLUMNS[i]) for i, f in enumerate(feats)]
-        cols += [F.lit(None).cast("double").alias(c) for c in MATRIX_COLUMNS[len(feats):]]
         # Patients keyed by text (such as uploaded workbooks) keep their key in patient_id only.
         numeric_entity = isinstance(df.schema["entity_id"].dataType, T.IntegralType)
         entity = F.col("entity_id") if numeric_entity else F.lit(None)
         part = df.select(F.lit(domain).alias("domain"), "patient_id",
-                         entity.cast("long").alias("entity_id"), "order_time", *cols)
+                         entity.cast("long").alias("entity_id"), "order_time", *aligned_features(domain))
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -149,3 +149,22 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch, tile):
     assert (found <= links).all() and found.sum() >= 0.98 * links.sum()
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _ in odd)
     assert embedding_dedup.near_duplicates(spark.createDataFrame(odd[:2], "vec_id long, embedding array<double>")).count() == 2
+
+
+def test_equal_vectors_are_compared_as_one(spark):
+    """Made-up vectors: 30,000 copies of one and 3 of a near one; all pairs would be hundreds of millions."""
+    base = np.random.default_rng(2).normal(size=16)
+    near = base + 0.05
+    rows = [(i, (near if i % 10_001 == 5 else base).tolist()) for i in range(30_003)]
+    rows += [(40_000, [1.0, 2.0]), (40_001, [1.0, 2.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = embedding_dedup.near_duplicates(vectors).groupBy("n_links", "component_id").count().collect()
+    assert {tuple(r) for r in got} == {(30_002, 0, 30_003), (0, 40_000, 1), (0, 40_001, 1)}
+
+
+def test_repeated_vector_ids_and_clashing_columns_do_not_matter(spark):
+    rows = [(1, [1.0, 0.0], 5), (1, [0.0, 1.0], 6), (2, [0.1, 1.0], 7), (3, [1.0, 0.1], 8), (None, [1.0, 0.1], 9)]
+    for order in (rows, rows[::-1]):
+        vectors = spark.createDataFrame(order, "vec_id long, embedding array<float>, copies long")
+        got = embedding_dedup.near_duplicates(vectors).orderBy("vec_id").collect()
+        assert [tuple(r) for r in got] == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]

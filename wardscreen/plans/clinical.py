@@ -8,6 +8,7 @@ from wardscreen.operators import (alerts, care_units, drug_names, level_shifts,
                                   transfers as tr, vitals)
 from wardscreen.session import run_folder
 from wardscreen.sources.tables import read_table
+from wardscreen.sources.writes import write_and_read
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -106,6 +107,13 @@ def care_unit_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return care_units.care_unit_vitals(_t(spark, tables_dir, "chartevents"), _t(spark, tables_dir, "transfers"))
 
 
+def vital_quantile_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantiles of each vital sign per care unit and day with all totals, merged from written sketches."""
+    sketches = care_units.vital_sketches(_t(spark, tables_dir, "chartevents"), _t(spark, tables_dir, "transfers"))
+    return care_units.vital_quantile_rollup(
+        write_and_read(sketches, f"{run_folder(spark, 'vital_quantile_rollup')}/sketches"))
+
+
 def drug_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every spelling of a drug name in the orders, with the name that it stands for."""
     return drug_names.drug_name_groups(_t(spark, tables_dir, "prescriptions"), run_folder(spark, "drug_names"))

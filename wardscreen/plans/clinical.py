@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardscreen.operators import (alerts, care_units, drug_names, level_shifts, prescriptions as rx, survival,
+from wardscreen.operators import (alerts, care_units, drug_names, level_shifts, pathways, prescriptions as rx, survival,
                                   transfers as tr, vitals)
 from wardscreen.session import run_folder
 from wardscreen.sources.tables import read_table
@@ -124,6 +124,11 @@ def stay_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survival.stay_survival(_t(spark, tables_dir, "transfers"), run_folder(spark, "stay_survival"))
 
 
+def ward_pathways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of successive care units, how many admissions took them and how often each leads on to its last unit."""
+    return pathways.ward_pathways(_t(spark, tables_dir, "transfers"), run_folder(spark, "ward_pathways"))
+
+
 def vital_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lasting changes in the level of each charted vital sign within a stay."""
     return level_shifts.vital_level_shifts(vital_pivot(spark, tables_dir))

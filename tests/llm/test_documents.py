@@ -134,6 +134,15 @@ def test_repeats_equal_a_search_for_every_string(docs, rows, monkeypatch, length
         bytes(row.kept).decode("utf-8")
 
 
+def test_a_repeated_id_links_with_one_of_its_texts(spark):
+    """Made-up texts: document 2 stands twice, once as a copy of 1 and once, greater, as a copy of 3."""
+    one, three = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "az")
+    rows = [(1, one), (2, one + " end"), (2, three), (3, three + " end"), (3, three + " end"), (None, one)]
+    for order in (rows, rows[::-1]):
+        got = ngram_join.similar_documents(spark.createDataFrame(order, "doc_id long, text string"))
+        assert sorted(map(tuple, got.collect())) == [(1, 36, 1), (2, 36, 2), (3, 37, 2)]
+
+
 def test_repeated_rows_count_as_one_document(spark):
     # Made-up texts: document 1 stands in two equal rows, document 3 in rows with different texts.
     text = {i: " ".join(f"d{i}w{j}" for j in range(60)) for i in (1, 2, 3)}

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from wardscreen.llm.components import connected_components
 from wardscreen.llm.grouping import whole_groups
+from wardscreen.llm.identity import one_row_per_document
 from wardscreen.llm.textbatch import mix, shingle_sets, slices, text_buffer, with_text
 from wardscreen.session import run_folder
 from wardscreen.sources.writes import write_and_read
@@ -158,10 +159,10 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     ``component_id`` is the smallest doc_id reachable over links. Null and empty texts and texts of
     white space have no shingles and link with nothing; texts with fewer than five words have their
     word sequence as the only shingle. Other columns are ignored, rows with a null doc_id are left
-    out, and a repeated doc_id gives one row.
+    out, and a repeated doc_id gives one row, for the greatest of its texts.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    docs = docs.where("doc_id is not null")
+    docs = one_row_per_document(docs.where("doc_id is not null"))
     spark = docs.sparkSession
     folder = run_folder(spark, "ngram-join")
     signed = write_and_read(docs.mapInArrow(_signatures, _SIGNATURE), f"{folder}/signatures")

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from wardscreen.llm import conversations, embedding_dedup, language_id, quality, toxicity
@@ -34,6 +35,32 @@ def test_languages_on_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.predict_languages(docs, none).collect()} == {"und"}
 
 
+def test_margins_come_from_all_labelled_texts(spark):
+    rng = random.Random(3)
+    learnt = [(i, _text(rng, lang, 40), lang) for i in range(200) for lang in [("en", "de")[i % 2]]]
+    columns = "doc_id long, text string, lang string"
+    model = language_id.fit_languages(spark.createDataFrame(learnt, columns))
+    ids = [r.id for r in spark.range(1000, 2000).orderBy(F.xxhash64("id")).collect()]
+    # Made up for the test: texts whose ids have high hashes are partly in the other language.
+    rows = [(i, _text(rng, "en", 40) if n < 700 else _text(rng, "en", 24) + " " + _text(rng, "de", 16), "en")
+            for n, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows, columns)
+    kept = language_id.documents_in_known_languages(docs, model, language_id.least_margins(docs, model))
+    assert kept.count() >= 980
+
+
+def test_languages_are_learnt_from_all_labelled_texts(spark):
+    rng = random.Random(4)
+    ids = [r.id for r in spark.range(0, 1600).orderBy(F.xxhash64("id")).collect()]
+    # Made up for the test: German texts whose ids have high hashes are written with other syllables.
+    rows = [(i, "".join(rng.choice(["ä", "ö", "qu", "zz"]) for _ in range(60)) if n % 2 and n >= 1300
+             else _text(rng, ("en", "de")[n % 2], 30), ("en", "de")[n % 2]) for n, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.predict_languages(docs, language_id.fit_languages(docs)).join(docs, "doc_id")
+    assert found.where("lang_pred = lang").count() == 1600
+    assert found.where("text rlike 'zz'").agg(F.min("score")).first()[0] > 0.9
+
+
 def test_texts_in_unlearnt_languages_go(spark, tables_dir):
     # Sentences made up for the test; the corpus is labelled with English, French, German and Spanish.
     unlearnt = [

@@ -14,6 +14,7 @@ import datetime as dt
 import math
 import os
 import tempfile
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -24,7 +25,32 @@ from wardscreen.functions.exprs import nulls_last_bucket, time_bucket
 from wardscreen.functions.ordering import lag_in_order, number_in_order
 from wardscreen.functions.quantiles import exact_quantiles
 from wardscreen.operators import models as m
-from wardscreen.operators.forest import Forest, average_path_length
+from wardscreen.operators.forest import Forest, average_path_length, grow_trees
+
+
+def test_forest_scores_equal_a_walk_in_bounded_memory():
+    rng = np.random.default_rng(7)
+    pool = rng.normal(size=(2_000, 3)).round(2)
+    trees = dict(grow_trees(pool, range(50), 256, 50, seed=1))
+    nodes = [(t, i, *(n[k][i].item() for k in ("feature", "split", "left", "right", "value")))
+             for t, n in trees.items() for i in range(len(n["value"]))]
+    x = rng.normal(size=(50_000, 3)).round(2)
+    x[:2] = [[np.nan, 0, 0], [np.inf, -np.inf, 0]]
+    x[2] = trees[0]["split"][0]
+
+    def walk(row, n, node=0):
+        while n["feature"][node] >= 0:
+            node = n["left" if row[n["feature"][node]] <= n["split"][node] else "right"][node]
+        return n["value"][node]
+
+    forest = Forest.from_nodes(nodes, 256)
+    tracemalloc.start()
+    got = forest.raw_scores(x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    paths = np.array([np.mean([walk(row, n) for n in trees.values()]) for row in x[:200]])
+    assert np.allclose(got[:200], -2 ** (-paths / average_path_length([256])[0]), rtol=1e-12)
+    assert peak < 20_000_000
 
 
 def test_exact_quantiles_match_numpy(spark):

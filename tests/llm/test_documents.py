@@ -82,6 +82,25 @@ def test_connected_components(spark):
     assert {r.id: r.component for r in got.collect()} == want
 
 
+def test_connected_components_take_few_tasks(spark):
+    links, sizes = spark.range(0, 300, 3).selectExpr("id a", "id + 1 b").coalesce(1), {
+        "spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("few-tasks", "components")
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        components.connected_components(links, "a", "b")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("few-tasks")]
+    stages = {s: tracker.getStageInfo(s) for job in jobs for s in job.stageIds}
+    assert 0 < sum(s.numCompletedTasks for s in stages.values() if s) < 200
+
+
 @pytest.mark.parametrize("tile", [2_000_000, 700])
 def test_similar_documents_equal_all_pairs(docs, rows, monkeypatch, tile):
     monkeypatch.setattr(ngram_join, "TILE_SHINGLES", tile)

@@ -6,6 +6,7 @@ import collections
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -171,3 +172,26 @@ def test_overlaps_do_not_depend_on_blocks(monkeypatch):
         monkeypatch.setattr(token_alignment, "BLOCK", size)
         pairs.append([tuple(x) for block in found.overlaps() for x in np.stack(block, axis=1).tolist()])
     assert pairs[0] == pairs[1] and sum(shared for _, _, shared in pairs[0]) == 1_000
+
+
+def test_links_are_counted_and_weighed_in_little_memory():
+    rng = np.random.default_rng(7)
+    rows = np.array([2_700_000, 0, 1_299_000, 1_000])
+    a, b = rng.integers(0, 50, (2, rows.sum()), np.uint16)
+    at = np.concatenate(([0], np.cumsum(rows)))
+    linked = [pa.array([ids[x:y].tobytes() for x, y in zip(at[:-1], at[1:])], pa.binary()) for ids in (a, b)]
+    batch = pa.RecordBatch.from_arrays([pa.array(rows), *linked], names=["n_links", "linked_a", "linked_b"])
+    expected = np.bincount(a.astype(int) * 50 + b, minlength=2_500)
+    of_row = [np.bincount(a[x:y].astype(int) * 50 + b[x:y], minlength=2_500) for x, y in zip(at[:-1], at[1:])]
+    best = expected == np.tile(expected.reshape(50, 50).max(axis=0), 50)
+
+    tracemalloc.start()
+    counted = pa.Table.from_batches(token_alignment._pair_counts(iter([batch]))).to_pydict()
+    pairs, counts = np.array(counted["pair"]), np.array(counted["n"])
+    weighed, = token_alignment._weighed(pairs, counts, best[(pairs >> 32) * 50 + (pairs & 0xFFFFFFFF)].astype(int))(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert dict(zip(((pairs >> 32) * 50 + (pairs & 0xFFFFFFFF)).tolist(), counts.tolist())) == dict(enumerate(expected.tolist()))
+    assert weighed.to_pydict() == {"n_links": rows.tolist(), "n_best": [int(n @ best) for n in of_row],
+                                   "count_sum": [int(n @ expected) for n in of_row]}
+    assert peak < 16 * rows.sum()

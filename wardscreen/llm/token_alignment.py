@@ -29,6 +29,8 @@ from wardscreen.sources.writes import write_and_read
 
 #: Bytes of text that are aligned at a time, and those whose matrices are multiplied at a time.
 SLICE, BLOCK = 1_000_000, 100_000
+#: Links that are counted or weighed at a time.
+LINKS = 500_000
 
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_overlaps"]
 _ALIGNED = ("doc_id long, " + ", ".join(f"{c} long" for c in _COUNTS)
@@ -192,27 +194,43 @@ def _aligned(ranks: str, model: str):
     return align
 
 
-def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The linked ids of a batch, each pair as one number, and where each row's begin."""
-    at = np.concatenate(([0], np.cumsum(batch.column("n_links").to_numpy())))
-    packed = (b"".join(batch.column(c).to_pylist()) for c in ("linked_a", "linked_b"))
-    a, b = (np.frombuffer(x, f"u{len(x) // max(1, int(at[-1])) or 1}").astype(np.int64) for x in packed)
-    return a << 32 | b, at
+def _packed(column: pa.Array, links: int) -> np.ndarray:
+    """The ids of ``links`` links, as a binary column's rows hold them one after the other."""
+    column = column.cast(pa.large_binary())
+    ends = np.frombuffer(column.buffers()[1], np.int64)[[column.offset, column.offset + len(column)]]
+    return np.frombuffer(column.buffers()[2], np.uint8)[slice(*ends)].view(f"u{np.diff(ends)[0] // links}")
+
+
+def _pairs(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """The linked ids of a batch, each pair as one number, in stretches with the number of links before them."""
+    links = int(batch.column("n_links").to_numpy().sum())
+    if links:
+        a, b = (_packed(batch.column(c), links) for c in ("linked_a", "linked_b"))
+        for first in range(0, links, LINKS):
+            yield first, a[first:first + LINKS].astype(np.int64) << 32 | b[first:first + LINKS]
 
 
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = counts = np.zeros(0, np.int64)
     for batch in batches:
-        pairs, counts = np.unique(_pairs(batch)[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "n"])
+        for _, found in _pairs(batch):
+            new, n = np.unique(found, return_counts=True)
+            pairs, slot = np.unique(np.concatenate((pairs, new)), return_inverse=True)
+            before, counts = counts, np.zeros(len(pairs), np.int64)
+            counts[slot[:len(before)]] = before
+            counts[slot[len(before):]] += n
+    yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "n"])
 
 
 def _weighed(pairs: np.ndarray, counts: np.ndarray, best: np.ndarray):
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, at = _pairs(batch)
-            slot = np.searchsorted(pairs, found)
-            sums = [pa.array(np.diff(np.concatenate(([0], np.cumsum(x[slot])))[at])) for x in (best, counts)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *sums],
+            at = np.concatenate(([0], np.cumsum(batch.column("n_links").to_numpy())))
+            sums = np.zeros((2, batch.num_rows), np.int64)
+            for first, found in _pairs(batch):
+                slot, bounds = np.searchsorted(pairs, found), np.clip(at - first, 0, len(found))
+                sums += [np.diff(np.concatenate(([0], np.cumsum(x[slot])))[bounds]) for x in (best, counts)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *map(pa.array, sums)],
                                              names=[*batch.schema.names[:-2], "n_best", "count_sum"])
 
     return weigh

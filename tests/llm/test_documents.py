@@ -8,9 +8,11 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,6 +185,36 @@ def test_very_long_text_is_sampled_in_overlapping_parts(spark, monkeypatch):
     assert (row.n_removed, row.n_spans, bytes(row.kept).decode()) == (400, 1, text)
 
 
+def _traced(step, batch: pa.RecordBatch) -> tuple[pa.Table, float]:
+    """What a step makes of a batch, and the MB that it took at most beside Arrow's own memory."""
+    tracemalloc.start()
+    try:
+        return pa.Table.from_batches(list(step(iter([batch])))).combine_chunks(), tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_search_for_repeats_takes_little_memory_beside_the_text(crowded):
+    """Four MB of made-up text, the second half a copy of the first with other beginnings."""
+    letters = np.random.default_rng(4).integers(97, 123, (1_000, 2_000), np.uint8)
+    texts = [row.tobytes().decode() for row in letters]
+    texts += [f"{i:04}{t[4:]}" for i, t in enumerate(texts)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(2_000), "text": texts})
+    filed, most = _traced(suffix_dedup._stretch_rows(100), batch)
+    assert most < 60
+    ends = np.searchsorted(filed["doc_id"].to_numpy(), np.arange(2_001))
+    columns = [filed[c].chunk(0) for c in ("gram", "start", "strings", "again")]
+    found = pa.StructArray.from_arrays([*columns, pa.array(np.full(len(filed), crowded))],
+                                       ["gram", "start", "strings", "again", "crowded"])
+    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
+    cut, most = _traced(suffix_dedup._cut_stretches(100), batch.append_column("found", lists))
+    assert most < (200 if crowded else 60)
+    spans, most = _traced(suffix_dedup._mark_repeats(100), cut.sort_by("gram").to_batches()[0])
+    assert most < 250
+    assert set(spans["doc_id"].to_pylist()) == set(range(1_000, 2_000))
+
+
 # Made-up texts for the split rules.
 ODD = ["it's I'll 's 'S ''s a'b they've're 'sabc l'rex x'v", " 's  'll\n's \n\n  a\t b  x　　y  ", "a  ",
        " <|endoftext|> 12 345x½²Ⅷ 中文字 ñé́ 🎉🎉!! -- \r\n\r\n z", "don't'd 'd'", "'", "a'", "'l", "👩‍👧 \x00\x1c\x1d a\x85b  c"]

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from wardscreen.llm.byte_bpe import Spelling, share_file
-from wardscreen.llm.pretokens import TokenCache
-from wardscreen.llm.textbatch import SLICE_BYTES, with_text
+from wardscreen.llm.pretokens import LOOKUP_BYTES, TokenCache
+from wardscreen.llm.textbatch import with_text
 
 #: The mark that stands for a blank inside pieces.
 BLANK = "▁"
@@ -143,7 +143,7 @@ def marks_as_blanks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return data[keep], offsets - 2 * np.searchsorted(mark, offsets)
 
 
-def parts(data: np.ndarray, offsets: np.ndarray, limit: int = SLICE_BYTES
+def parts(data: np.ndarray, offsets: np.ndarray, limit: int = LOOKUP_BYTES
           ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """A slice of texts that begin with a blank, cut if it is one long text, so that work on it needs little memory.
 
@@ -181,7 +181,7 @@ def _as_library(library: SentencePieceProcessor, text: bytes, at: np.ndarray, id
 def _digests(name: str):
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = pieces(name)
-        for batch, data, offsets in with_text(batches):
+        for batch, data, offsets in with_text(batches, limit=LOOKUP_BYTES):
             rows = batch.num_rows
             count, same = np.zeros(rows, np.int64), np.ones(rows, bool)
             encoded, decoded = ([hashlib.sha256() for _ in range(rows)] for _ in range(2))
@@ -206,7 +206,7 @@ def _digests(name: str):
 def _encode(name: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = pieces(name)
-        for batch, data, offsets in with_text(batches):
+        for batch, data, offsets in with_text(batches, limit=LOOKUP_BYTES):
             found = [words.cache.texts(*marks_as_blanks(text, at)) for text, at in parts(*with_blanks(data, offsets))]
             ends = found[0][1] if len(found) == 1 else np.array([0, sum(len(ids) for ids, _ in found)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),

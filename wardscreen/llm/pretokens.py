@@ -23,6 +23,8 @@ from wardscreen.llm.textbatch import prefix_sums, segment_hashes, with_text
 _SPACE, _WHITE, _LETTER, _NUMBER, _OTHER = range(5)
 #: Pre-tokens that a task keeps at most: about 150 MB.
 CACHED = 1_500_000
+#: Text looked up at a time; every look passes over all that is kept.
+LOOKUP_BYTES = 2_000_000
 
 
 @lru_cache(maxsize=1)
@@ -119,5 +121,5 @@ class TokenCache:
 def token_ids(batches: Iterable[pa.RecordBatch], cache: TokenCache
               ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Batches in slices of bounded text, with the ids of their texts and each text's id offsets."""
-    for batch, data, offsets in with_text(batches):
+    for batch, data, offsets in with_text(batches, limit=LOOKUP_BYTES):
         yield batch, *cache.texts(data, offsets)

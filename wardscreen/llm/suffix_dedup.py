@@ -34,6 +34,10 @@ GRAM = 24
 SHALLOW = 32
 #: Stretches under one gram above which they are cut into single strings, filed by their own content.
 CROWDED = 5_000
+#: Stretches among which equal ones are combined before they travel, and the bytes of text that they come from.
+COMBINED, COMBINED_BYTES = 50_000, 2_000_000
+#: Strings whose suffixes are sorted at a time; a larger group is sorted as a whole.
+SORTED_STRINGS = 250_000
 
 
 def _pieces(offsets: np.ndarray, length: int) -> Iterator[tuple[int, int, int, int]]:
@@ -130,8 +134,8 @@ def equal_suffixes(data: np.ndarray, starts: np.ndarray, group: np.ndarray, leng
         heads = np.flatnonzero(np.concatenate(([True], label[live][1:] != label[live][:-1])))
         member = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(live))))
         branch = np.full(len(heads), length)
-        for at in range(0, len(live), 100_000):
-            part = slice(at, at + 100_000)
+        for at in range(0, len(live), 10_000):
+            part = slice(at, at + 10_000)
             columns = np.arange(depth, length)
             differs = (data[starts[live[part]][:, None] + columns]
                        != data[starts[live[heads[member[part]]]][:, None] + columns])
@@ -152,6 +156,29 @@ def _first_of(code: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarr
     return first
 
 
+def _string_hashes(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """64-bit hashes of the strings of ``length`` bytes that start at ``at``."""
+    out, piece = np.zeros(len(at), np.uint64), at // SLICE_BYTES
+    for number in np.unique(piece).tolist():
+        own = piece == number
+        begin, end = int(at[own].min()), int(at[own].max()) + length
+        sums, here = prefix_sums(data[begin:end]), at[own] - begin
+        out[own] = mix((sums[here + length] - sums[here]) * powers(len(sums))[1][here])
+    return out
+
+
+def _joined(data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` that begin at ``begin``, as one column."""
+    ends = np.concatenate(([0], np.cumsum(size)))
+    taken = np.empty(ends[-1], np.uint8)
+    for a, b in slices(ends):
+        if b - a == 1:
+            taken[ends[a]:ends[b]] = data[begin[a]:begin[a] + size[a]]
+        else:
+            taken[ends[a]:ends[b]] = data[np.arange(ends[a], ends[b]) + np.repeat(begin[a:b] - ends[a:b], size[a:b])]
+    return pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(taken)])
+
+
 def _cut_stretches(length: int):
     """Attach the bytes of each document's remaining stretches.
 
@@ -160,36 +187,32 @@ def _cut_stretches(length: int):
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in with_text(batches):
+        for batch, data, offsets in with_text(batches, limit=COMBINED_BYTES):
             found = batch.column("found")
-            per = found.value_lengths().to_numpy()
-            row = np.repeat(np.arange(len(per)), per)
-            gram, start, strings, again, crowded = (x.to_numpy(zero_copy_only=False) for x in found.flatten().flatten())
-            if crowded.any():
-                times = np.where(crowded, strings, 1)
-                pick = np.repeat(np.arange(len(gram)), times)
-                step = np.arange(len(pick)) - np.repeat(np.cumsum(times) - times, times)
-                single = crowded[pick]
-                row, gram, again = row[pick], gram[pick].copy(), again[pick] & ~single
-                start, strings = start[pick] + step, np.where(single, 1, strings[pick])
-                sums, down = prefix_sums(data), powers(len(data) + 1)[1]
-                at = (offsets[row] + start)[single]
-                gram[single] = mix((sums[at + length] - sums[at]) * down[at]).view(np.int64)
-            ids = batch.column("doc_id").to_numpy()[row]
-            begin = offsets[row] + start
-            size = strings + length - 1
-            for a in range(0, len(gram), 50_000):
-                part = slice(a, a + 50_000)
-                ends = np.concatenate(([0], np.cumsum(size[part])))
-                taken = data[np.arange(ends[-1]) + np.repeat(begin[part] - ends[:-1], size[part])]
-                text = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1,
-                                             [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(taken)])
-                first = _first_of(text.dictionary_encode().indices.to_numpy(), ids[part], start[part])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.where(first, gram[part], mix(begin[part].astype(np.uint64)).view(np.int64))),
-                     pa.array(ids[part]), pa.array(start[part]), pa.array(strings[part].astype(np.int32)),
-                     pa.array(again[part]), text.take(pa.array(np.arange(len(first)), mask=~first))],
-                    names=["gram", "doc_id", "start", "strings", "again", "bytes"])
+            owner = np.repeat(np.arange(batch.num_rows), found.value_lengths().to_numpy())
+            columns = [x.to_numpy(zero_copy_only=False) for x in found.flatten().flatten()]
+            lone = np.where(columns[4], columns[2], 1)
+            for first_row, last_row in slices(np.concatenate(([0], np.cumsum(lone))), COMBINED):
+                row, (gram, start, strings, again, crowded) = owner[first_row:last_row], (x[first_row:last_row] for x in columns)
+                if crowded.any():
+                    times = lone[first_row:last_row]
+                    pick = np.repeat(np.arange(len(gram)), times)
+                    step = np.arange(len(pick)) - np.repeat(np.cumsum(times) - times, times)
+                    single = crowded[pick]
+                    row, gram, again = row[pick], gram[pick].copy(), again[pick] & ~single
+                    start, strings = start[pick] + step, np.where(single, 1, strings[pick])
+                    gram[single] = _string_hashes(data, (offsets[row] + start)[single], length).view(np.int64)
+                ids = batch.column("doc_id").to_numpy()[row]
+                begin = offsets[row] + start
+                for a in range(0, len(gram), COMBINED):
+                    part = slice(a, a + COMBINED)
+                    text = _joined(data, begin[part], strings[part] + length - 1)
+                    first = _first_of(text.dictionary_encode().indices.to_numpy(), ids[part], start[part])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.where(first, gram[part], mix(begin[part].astype(np.uint64)).view(np.int64))),
+                         pa.array(ids[part]), pa.array(start[part]), pa.array(strings[part].astype(np.int32)),
+                         pa.array(again[part]), text.take(pa.array(np.arange(len(first)), mask=~first))],
+                        names=["gram", "doc_id", "start", "strings", "again", "bytes"])
 
     return cut
 
@@ -216,8 +239,9 @@ def _mark_repeats(length: int):
                 offsets = np.frombuffer(data.buffers()[1], np.int64)[data.offset:data.offset + len(data) + 1]
                 data = np.frombuffer(data.buffers()[2], np.uint8)
                 totals = np.cumsum(strings[rows])
+                number = totals // SORTED_STRINGS
                 for part in np.split(rows, np.flatnonzero(
-                        (group[rows][1:] != group[rows][:-1]) & (totals[1:] // 2_000_000 != totals[:-1] // 2_000_000)) + 1):
+                        (group[rows][1:] != group[rows][:-1]) & (number[1:] != number[:-1])) + 1):
                     pick = np.repeat(part, strings[part])
                     step = np.arange(len(pick)) - np.repeat(np.cumsum(strings[part]) - strings[part], strings[part])
                     label = equal_suffixes(data, offsets[pick] + step, group[pick], length)

@@ -12,7 +12,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+#: Text worked on at a time. Its arrays hold eight bytes or more for each byte of text, and a worker keeps their memory.
+SLICE_BYTES = 500_000
 _BASE = 0x9E3779B97F4A7C15
 _MIX_A, _MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _powers: dict[str, np.ndarray] = {}
@@ -68,7 +69,7 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse modulo 2**64."""
     if len(_powers.get("up", ())) < n:
-        size = max(n, 2 * len(_powers.get("up", ())), 1_000)
+        size = -(-n // 2**17) * 2**17
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
             _powers[name] = np.concatenate(([np.uint64(1)], np.cumprod(np.full(size - 1, base, np.uint64))))
     return _powers["up"][:n], _powers["down"][:n]
